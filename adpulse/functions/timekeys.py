@@ -17,7 +17,7 @@ _TIME_SHAPE = r"^(\d{1,4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 def parse_event_time(c) -> Column:
     """``timestamp_ntz`` of the text, or null when it is not a real wall-clock time."""
     col = F.col(c) if isinstance(c, str) else c
-    part = [F.regexp_extract(col, _TIME_SHAPE, i).cast("int") for i in range(1, 7)]
+    part = [F.regexp_extract(col, _TIME_SHAPE, i).try_cast("int") for i in range(1, 7)]
     parsed = F.try_make_timestamp_ntz(*part)
     return F.when(col.rlike(_TIME_SHAPE), parsed)
 

@@ -62,10 +62,14 @@ def select_hour(table: DataFrame, hour: int, column: str = "log_hour") -> DataFr
     other text never match. Arguments outside 0-22 select hour 23.
     """
     h = hour_argument(hour)
-    col = F.col(column)
-    digits = F.regexp_extract(col, r"^\s*([0-9]+)\s*$", 1)
-    matches = digits.try_cast("long") == F.lit(h)
-    return table.where(F.coalesce(matches, F.lit(False)))
+    return table.where(F.coalesce(hour_of_day(column) == F.lit(h), F.lit(False)))
+
+
+def hour_of_day(column: str = "log_hour") -> Column:
+    """The integer an hour text spells (leading zeros and surrounding white space allowed),
+    or null for null, empty, signed or non-numeric text."""
+    digits = F.regexp_extract(F.col(column), r"^\s*([0-9]+)\s*$", 1)
+    return digits.try_cast("long")
 
 
 def _class_counts(classified: DataFrame, classes) -> DataFrame:

@@ -111,7 +111,10 @@ _EVENT_FIELDS_SQL = ",\n  ".join(f"json_extract_string(value, '$.{k}') AS {k}" f
 
 VALID_JSON_LINES_SQL = f"SELECT kafka_partition, kafka_offset, value FROM ({_OBJECT_ROWS_SQL})"
 
-PARSED_AD_EVENTS_SQL = f"""SELECT kafka_partition, kafka_offset,
+
+def parsed_events_sql(carry=MESSAGE_POSITION) -> str:
+    """DuckDB SQL of the parsed ad events with the ``carry`` message columns first."""
+    return f"""SELECT {', '.join(carry)},
   {_EVENT_FIELDS_SQL}
 FROM ({_OBJECT_ROWS_SQL})"""
 
@@ -120,9 +123,16 @@ def _all_nonblank_sql(cols) -> str:
     return " AND ".join(_nonblank_sql(c) for c in cols)
 
 
-COMPLETE_AD_EVENTS_SQL = f"""SELECT * FROM ({PARSED_AD_EVENTS_SQL})
+def complete_events_sql(carry=MESSAGE_POSITION) -> str:
+    """DuckDB SQL of the complete ad events with the ``carry`` message columns first."""
+    return f"""SELECT * FROM ({parsed_events_sql(carry)})
 WHERE {_all_nonblank_sql(validate.REPORT_FIELDS)}"""
 
+
+PARSED_AD_EVENTS_SQL = parsed_events_sql()
+
+COMPLETE_AD_EVENTS_SQL = complete_events_sql()
+
 DEVICE_EVENTS_SQL = f"""SELECT * FROM ({PARSED_AD_EVENTS_SQL})
 WHERE {_all_nonblank_sql(validate.DEVICE_FIELDS)}"""
 

@@ -223,17 +223,13 @@ REPORT_TOTALS_CHECK_SQL = f"""SELECT date AS log_date, hour AS log_hour,
   true AS consistent
 FROM ({COMPLETE_AD_EVENTS_SQL}) GROUP BY 1, 2"""
 
-_DIGEST_ITEMS_SQL = """SELECT p[2] AS log_data, p[3] AS log_time,
+DIGEST_ITEMS_SQL = """SELECT p[2] AS log_data, p[3] AS log_time,
          p[5] || '|' || p[7] || '|' || p[8] || '|' || p[6] || '|' || p[10] AS item
   FROM (SELECT string_split(value, '|') AS p FROM flume_lines)
   WHERE len(p) >= 10"""
 
-PLACEMENT_DIGEST_JOB_SQL = f"""SELECT log_data, log_time,
-  translate(string_agg(item, ', ' ORDER BY item COLLATE C), '[]', '') AS log_info
-FROM ({_DIGEST_ITEMS_SQL}) GROUP BY 1, 2"""
-
 PLACEMENT_DIGEST_CAPPED_SQL = f"""SELECT log_data, log_time,
   translate(string_agg(item, ', ' ORDER BY item COLLATE C), '[]', '') AS log_info
 FROM (SELECT *, row_number() OVER (PARTITION BY log_data, log_time ORDER BY item COLLATE C) AS n
-      FROM ({_DIGEST_ITEMS_SQL}))
+      FROM ({DIGEST_ITEMS_SQL}))
 WHERE n <= 1000 GROUP BY 1, 2"""
