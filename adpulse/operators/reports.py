@@ -205,17 +205,20 @@ def report_totals_check(events: DataFrame) -> DataFrame:
 
 
 def device_reach(events: DataFrame, keys, device: str = "device_fingerprint",
-                 approx_rsd: float | None = None, out: str = "device_reach") -> DataFrame:
+                 approx_lg_k: int | None = None, out: str = "device_reach") -> DataFrame:
     """Distinct non-blank ``device`` texts per group; 0 when a group has none.
 
     Exact mode counts distinct values with Spark's two-phase distinct aggregation (the
     values are shuffled by group *and* value, so a hot group is spread over many tasks).
-    Approximate mode uses HyperLogLog++ with relative standard deviation ``approx_rsd``.
+    Approximate mode merges HLL sketches with ``2**approx_lg_k`` buckets: small groups
+    keep a list of hash coupons and are counted exactly, large ones have a relative
+    standard error of about ``1.04 / sqrt(2**approx_lg_k)``. Sketches combine map-side,
+    so only one small sketch per task and group crosses the shuffle.
     """
     value = F.when(nonblank(device), F.col(device))
     key_cols = [_src(src).alias(name) for name, src in keys]
-    if approx_rsd is None:
+    if approx_lg_k is None:
         agg = F.count_distinct(value)
     else:
-        agg = F.approx_count_distinct(value, approx_rsd)
-    return events.groupBy(*key_cols).agg(agg.cast("bigint").alias(out))
+        agg = F.hll_sketch_estimate(F.hll_sketch_agg(value, approx_lg_k))
+    return events.groupBy(*key_cols).agg(F.coalesce(agg.cast("bigint"), F.lit(0)).alias(out))

@@ -124,14 +124,14 @@ def media_device_reach_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.device_reach(complete_events(spark, tables_dir), _MEDIA_HOUR)
 
 
-# HyperLogLog++ relative standard deviation of the approximate reach queries: 2% keeps
-# nearly all groups within 5% of the exact count and leaves ~3 KB of state per group.
-APPROX_RSD = 0.02
+# Buckets (log2) of the HLL sketches of the approximate reach queries: 2**12 buckets give a
+# relative standard error near 1.6% and at most a few KB of state per group.
+APPROX_LG_K = 12
 
 
 def media_device_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct devices per date, hour and media (HyperLogLog++)."""
-    return R.device_reach(complete_events(spark, tables_dir), _MEDIA_HOUR, approx_rsd=APPROX_RSD)
+    return R.device_reach(complete_events(spark, tables_dir), _MEDIA_HOUR, approx_lg_k=APPROX_LG_K)
 
 
 def ad_unique_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def ad_unique_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = events.withColumn("_user", F.when(nonblank("user_id") & (F.col("user_id") != F.lit("null")),
                                               F.col("user_id")))
     return R.device_reach(known, (("log_date", "date"), ("ad_id", "ad_id")), device="_user",
-                          approx_rsd=APPROX_RSD, out="user_reach")
+                          approx_lg_k=APPROX_LG_K, out="user_reach")
 
 
 def report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
