@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from adpulse.schemas import (
     DEVICE_FIELDS, DEVICE_FIELDS_WITH_MAC, PIPE_FIELDS, PIPE_POSITIONS, REPORT_FIELDS,
 )
 
+_log = logging.getLogger(__name__)
+
 JSON_CLASSES = ("blank", "malformed", "not_object", "incomplete", "complete")
 PIPE_CLASSES = ("short", "incomplete", "complete")
 
@@ -50,8 +53,12 @@ def keep_complete_pipe_events(events: DataFrame, fields=PIPE_FIELDS) -> DataFram
 
 
 def hour_argument(hour: int) -> int:
-    """The hour a job argument selects: 0-22 as given, anything else 23."""
-    return hour if 0 <= hour <= 22 else 23
+    """The hour a job argument selects: 0-22 as given, anything else 23 (with a warning)."""
+    if 0 <= hour <= 22:
+        return hour
+    if hour != 23:
+        _log.warning("hour argument %s is outside 0-22; selecting hour 23", hour)
+    return 23
 
 
 def select_hour(table: DataFrame, hour: int, column: str = "log_hour") -> DataFrame:

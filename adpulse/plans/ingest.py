@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import parse, validate
 from adpulse.schemas import EVENT_KEYS, MESSAGE_POSITION
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_table, spread_small_input
 
 AD_MESSAGES = "ad_messages"
 FLUME_LINES = "flume_lines"
@@ -15,7 +15,8 @@ WAREHOUSE_ADLOG = "warehouse_adlog"
 
 
 def ad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, AD_MESSAGES)
+    """The landed ad topic, spread over the cores first if it scans as too few partitions."""
+    return spread_small_input(read_table(spark, tables_dir, AD_MESSAGES), ("kafka_partition", "kafka_offset"))
 
 
 def parsed_events(spark: SparkSession, tables_dir: str, carry=MESSAGE_POSITION) -> DataFrame:

@@ -24,7 +24,7 @@ from adpulse.plans import warehouse
 from adpulse.plans.ingest import AD_MESSAGES, FLUME_LINES, WAREHOUSE_ADLOG
 from adpulse.plans.reports import DIGEST_ITEMS_SQL
 from adpulse.schemas import EVENT_KEYS, REPORT_FIELDS
-from adpulse.sources.sinks import overwrite_parquet
+from adpulse.sources.sinks import overwrite_parquet, write_all
 from adpulse.sources.tables import read_table
 from adpulse.workspace import new_run_dir
 
@@ -52,20 +52,13 @@ def json_batch_job(lines: DataFrame, out_dir: str, reports=R.JSON_HOURLY_REPORTS
     staged.write.mode("overwrite").parquet(stage)
     spark = lines.sparkSession
     parsed = spark.read.parquet(stage)
-    written = {}
-
-    def out(name: str, df: DataFrame) -> None:
-        path = f"{out_dir}/{name}"
-        overwrite_parquet(df, path)
-        written[name] = path
-
-    out("json_reject_counts", class_counts(parsed, JSON_CLASSES))
     events = parsed.where(F.col("_class").isin("incomplete", "complete"))
     complete = parsed.where(F.col("_class") == F.lit("complete"))
-    for spec in reports:
-        out(spec.name, R.build_report(complete, spec))
-    devices = device_behavior_distinct(events) if distinct_devices else device_behavior_log(events)
-    out("device_behavior", devices)
+    outputs = {"json_reject_counts": class_counts(parsed, JSON_CLASSES)}
+    outputs.update({spec.name: R.build_report(complete, spec) for spec in reports})
+    outputs["device_behavior"] = device_behavior_distinct(events) if distinct_devices else device_behavior_log(events)
+    written = {name: f"{out_dir}/{name}" for name in outputs}
+    write_all([lambda df=df, path=written[name]: overwrite_parquet(df, path) for name, df in outputs.items()])
     return written
 
 
@@ -73,8 +66,8 @@ def pipe_batch_job(lines: DataFrame, placement_table: str, serving_table: str, m
     """Collector lines -> placement and ad-serving counts inserted into existing catalog
     tables **by column position**."""
     events = split_pipe_events(lines, min_fields, carry=())
-    R.build_report(events, R.PIPE_PLACEMENT_HOURLY).write.insertInto(placement_table)
-    R.build_report(events, R.PIPE_AD_SERVING_HOURLY).write.insertInto(serving_table)
+    write_all([lambda: R.build_report(events, R.PIPE_PLACEMENT_HOURLY).write.insertInto(placement_table),
+               lambda: R.build_report(events, R.PIPE_AD_SERVING_HOURLY).write.insertInto(serving_table)])
 
 
 def placement_digest_job(lines: DataFrame, target: str, min_fields: int = 10) -> int:

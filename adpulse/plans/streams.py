@@ -25,7 +25,7 @@ from adpulse.streaming.outputs import ParquetBatchTables
 from adpulse.workspace import new_run_dir
 
 PROFILE_MESSAGES = "profile_messages"
-REPLAY_SLICES = 4
+REPLAY_SLICES = 2
 
 DEVICE_RECORD_DDL = ", ".join(f"{c} string" for c in H.DEVICE_RECORD_COLUMNS)
 REJECT_DDL = "reason string, lines bigint"

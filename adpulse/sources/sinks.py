@@ -41,3 +41,24 @@ def read_partitioned_text_table(spark: SparkSession, path: str, columns, partiti
     df = spark.read.schema(T.StructType(fields)).parquet(path)
     fixed = [F.coalesce(F.col(c), F.lit("")).alias(c) if c in partition_by else F.col(c) for c in columns]
     return df.select(*fixed)
+
+
+def write_all(writes, max_parallel: int = 8) -> None:
+    """Runs independent writes (zero-argument callables) as concurrent Spark jobs.
+
+    Several small outputs of one input (the reports of a batch) then share the cluster
+    instead of queueing one after another. The first failure is raised after all writes
+    have finished or failed.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    writes = list(writes)
+    if len(writes) <= 1 or max_parallel <= 1:
+        for w in writes:
+            w()
+        return
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]

@@ -18,6 +18,7 @@ from adpulse.operators.reports import build_report
 from adpulse.operators.validate import (
     JSON_CLASSES, PIPE_CLASSES, class_counts, json_class, all_nonempty,
 )
+from adpulse.sources.sinks import write_all
 from adpulse.schemas import (
     DEVICE_RECORD_COLUMNS, EVENT_KEYS, MESSAGE_POSITION, PIPE_FIELDS, PIPE_POSITIONS, REPORT_FIELDS,
 )
@@ -30,6 +31,18 @@ PROFILE_TABLE = "profiles"
 PROFILE_KEYS = ("name", "age", "sex")
 
 
+def _write_outputs(tables, outputs: dict, batch_id: int) -> None:
+    """Writes every output of one batch over the persisted batch.
+
+    The first output (the reject counts, which read every row) fills the persisted
+    batch; the others then run as concurrent jobs that share it.
+    """
+    items = list(outputs.items())
+    first_name, first_df = items[0]
+    tables.write(first_name, first_df, batch_id)
+    write_all([lambda n=name, df=df: tables.write(n, df, batch_id) for name, df in items[1:]])
+
+
 class JsonReportBatch:
     """JSON messages -> the chosen hourly reports, device records and reject counts."""
 
@@ -43,13 +56,13 @@ class JsonReportBatch:
         expanded = expand_json(batch, EVENT_KEYS, carry=[*MESSAGE_POSITION, "value"])
         classified = expanded.withColumn("_class", json_class(self.required)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.tables.write(JSON_REJECTS, class_counts(classified, JSON_CLASSES), batch_id)
             events = classified.where(F.col("_class").isin("incomplete", "complete"))
             complete = classified.where(F.col("_class") == F.lit("complete"))
-            for spec in self.reports:
-                self.tables.write(spec.name, build_report(complete, spec), batch_id)
+            outputs = {JSON_REJECTS: class_counts(classified, JSON_CLASSES)}
+            outputs.update({spec.name: build_report(complete, spec) for spec in self.reports})
             if self.device_records:
-                self.tables.write(DEVICE_TABLE, device_behavior_distinct(events), batch_id)
+                outputs[DEVICE_TABLE] = device_behavior_distinct(events)
+            _write_outputs(self.tables, outputs, batch_id)
         finally:
             classified.unpersist()
 
@@ -72,11 +85,11 @@ class PipeReportBatch:
                    .when(~all_nonempty(PIPE_FIELDS), F.lit("incomplete"))
                    .otherwise(F.lit("complete")))
             classified = named.withColumn("_class", cls)
-            self.tables.write(PIPE_REJECTS, class_counts(classified, PIPE_CLASSES), batch_id)
             kept = ("complete",) if self.complete_only else ("incomplete", "complete")
             events = classified.where(F.col("_class").isin(*kept))
-            for spec in self.reports:
-                self.tables.write(spec.name, build_report(events, spec), batch_id)
+            outputs = {PIPE_REJECTS: class_counts(classified, PIPE_CLASSES)}
+            outputs.update({spec.name: build_report(events, spec) for spec in self.reports})
+            _write_outputs(self.tables, outputs, batch_id)
         finally:
             parts.unpersist()
 
@@ -92,8 +105,10 @@ class ProfileExtractBatch:
         expanded = expand_json(batch, self.keys, carry=["value"])
         classified = expanded.withColumn("_class", json_class((), "value")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.tables.write(PROFILE_REJECTS, class_counts(classified, ("blank", "malformed", "not_object", "complete")), batch_id)
             kept = classified.where(F.col("_class") == F.lit("complete"))
-            self.tables.write(PROFILE_TABLE, kept.select(*[null_as_text(k).alias(k) for k in self.keys]), batch_id)
+            _write_outputs(self.tables, {
+                PROFILE_REJECTS: class_counts(classified, ("blank", "malformed", "not_object", "complete")),
+                PROFILE_TABLE: kept.select(*[null_as_text(k).alias(k) for k in self.keys]),
+            }, batch_id)
         finally:
             classified.unpersist()

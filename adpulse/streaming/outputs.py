@@ -9,10 +9,8 @@ if a batch is replayed).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adpulse.sources.jdbc import append_jdbc
-from adpulse.sources.sinks import write_replacing_partitions
 
 BATCH_COLUMN = "batch_id"
 
@@ -27,8 +25,8 @@ class ParquetBatchTables:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        keyed = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
-        write_replacing_partitions(keyed, self.path(name), [BATCH_COLUMN])
+        """Replaces the folder ``<table>/batch_id=<id>`` with ``df`` (one partition per batch)."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH_COLUMN}={int(batch_id)}")
 
     def read(self, spark: SparkSession, name: str, schema: str, with_batch: bool = False) -> DataFrame:
         """Rows of all batches; ``schema`` is the DDL of the written columns."""
