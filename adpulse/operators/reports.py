@@ -159,18 +159,36 @@ def ad_click_rate_daily(events: DataFrame) -> DataFrame:
     return daily.withColumn("click_rate", rate)
 
 
+def top_k_per_group(rows: DataFrame, group: str, order, k: int, item: str, buckets: int | None = None,
+                    rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each ``group`` by ``order``, ranked 1..k.
+
+    Ranking runs in two levels so that no task sorts a whole group: rows are first cut to
+    their top ``k`` within (group, hash bucket of ``item``), then the survivors (at most
+    ``buckets * k`` per group) are ranked per group. ``order`` must end in a unique
+    tie-breaker for the result to be deterministic.
+    """
+    n = buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(F.col(item)), F.lit(n))
+    local = Window.partitionBy(group, "_bucket").orderBy(*order)
+    kept = (rows.withColumn("_bucket", bucket)
+            .withColumn("_local", F.row_number().over(local))
+            .where(F.col("_local") <= k).drop("_bucket", "_local"))
+    final = Window.partitionBy(group).orderBy(*order)
+    return kept.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+
+
 def top_ads_daily(events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most exposed ads per event date, ties broken by ad id (code-point order).
 
     Events are first reduced to one row per date and ad (partial aggregation makes a hot
-    ad cheap); the ranking window then sees one row per ad and date, not per event.
+    ad cheap); the ranking then works on those rows in two levels (:func:`top_k_per_group`).
     """
     per_ad = events.groupBy(F.col("date").alias("log_date"), "ad_id").agg(
         F.count_if(F.col("action") == F.lit("expose")).alias("expose_count"))
-    w = Window.partitionBy("log_date").orderBy(F.col("expose_count").desc(), F.col("ad_id").asc())
-    ranked = per_ad.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k).select(
-        "log_date", F.col("rank").cast("int").alias("rank"), "ad_id", "expose_count")
+    order = [F.col("expose_count").desc(), F.col("ad_id").asc()]
+    ranked = top_k_per_group(per_ad, "log_date", order, k, item="ad_id")
+    return ranked.select("log_date", F.col("rank").cast("int").alias("rank"), "ad_id", "expose_count")
 
 
 def build_reports_together(events: DataFrame, specs) -> DataFrame:

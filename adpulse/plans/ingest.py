@@ -15,8 +15,11 @@ WAREHOUSE_ADLOG = "warehouse_adlog"
 
 
 def ad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed ad topic, spread over the cores first if it scans as too few partitions."""
-    return spread_small_input(read_table(spark, tables_dir, AD_MESSAGES), ("kafka_partition", "kafka_offset"))
+    """The landed ad topic, spread over the cores first if it scans as too few partitions.
+
+    Rows are spread by a hash of the message text, so the spread reads no extra columns.
+    """
+    return spread_small_input(read_table(spark, tables_dir, AD_MESSAGES), ("value",))
 
 
 def parsed_events(spark: SparkSession, tables_dir: str, carry=MESSAGE_POSITION) -> DataFrame:

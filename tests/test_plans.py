@@ -37,7 +37,16 @@ def test_report_aggregates_partially_before_one_shuffle(spark, small_dir):
     df = reports.ad_serving_hourly(spark, small_dir)
     plan = _plan(df)
     assert plan.count("HashAggregate") >= 2
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_small_input_spread_only_when_needed(spark, small_dir):
+    from adpulse.sources.tables import read_table, spread_small_input
+    table = read_table(spark, small_dir, "ad_messages")
+    wide = table.repartition(spark.sparkContext.defaultParallelism)
+    assert spread_small_input(wide) is wide
+    spread = spread_small_input(table, ("kafka_partition", "kafka_offset"))
+    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
