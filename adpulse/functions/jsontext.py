@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.functions.text import quoted, sql_text
+
 CORRUPT_COLUMN = "_corrupt_record"
 
 
@@ -43,8 +45,11 @@ def json_text_fields(value, keys) -> Column:
     Callers should expand it through a generator (``inline(array(...))``) so that filters
     on the fields cannot be pushed below the parse and make Spark parse the text again.
     """
-    col = F.col(value) if isinstance(value, str) else value
-    return F.from_json(col, text_schema(keys), strict_json_options())
+    if not isinstance(value, str):
+        return F.from_json(value, text_schema(keys), strict_json_options())
+    ddl = ", ".join(f"{quoted(k)}: STRING" for k in [*keys, CORRUPT_COLUMN])
+    options = ", ".join(f"{sql_text(k)}, {sql_text(v)}" for k, v in strict_json_options().items())
+    return F.expr(f"from_json({quoted(value)}, {sql_text('STRUCT<' + ddl + '>')}, map({options}))")
 
 
 def is_json_value(value) -> Column:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adpulse.functions.text import default_missing
+from adpulse.functions.text import default_missing_sql, quoted, select_sql
 from adpulse.operators.validate import keep_device_events, keep_device_events_with_mac
 from adpulse.schemas import DEVICE_RECORD, NOT_OBTAINED
 
@@ -14,11 +13,11 @@ _KEPT_AS_IS = 3  # log_date, log_hour and device_fingerprint are never defaulted
 
 def device_behavior_records(events: DataFrame, default: str = NOT_OBTAINED) -> DataFrame:
     """The 26 record columns; in all but the first three, null or empty becomes ``default``."""
-    cols = []
+    exprs = []
     for i, (out, src) in enumerate(DEVICE_RECORD):
-        col = F.col(src) if i < _KEPT_AS_IS else default_missing(src, default)
-        cols.append(col.alias(out))
-    return events.select(*cols)
+        expr = quoted(src) if i < _KEPT_AS_IS else default_missing_sql(src, default)
+        exprs.append(f"{expr} AS {quoted(out)}")
+    return select_sql(events, exprs)
 
 
 def device_behavior_projection(events: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def parse_json_events(messages: DataFrame, keys=EVENT_KEYS, carry=MESSAGE_POSITI
     """
     kept = messages.where(nonblank(value))
     expanded = expand_json(kept, keys, value, carry=list(carry))
-    return expanded.where(F.col(CORRUPT_COLUMN).isNull()).select(*carry, *keys)
+    return expanded.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
 
 
 def valid_json_lines(messages: DataFrame, carry=MESSAGE_POSITION, value: str = "value") -> DataFrame:
