@@ -46,6 +46,11 @@ def elapsed_seconds(end, start) -> F.Column:
     return F.coalesce(F.when(fits, secs.cast("int")), F.lit(0))
 
 
+def add_elapsed_seconds(events: DataFrame, end: str, start: str, out: str = "elapsed_seconds") -> DataFrame:
+    """Adds ``end - start`` in whole seconds (see :func:`elapsed_seconds`)."""
+    return events.withColumn(out, elapsed_seconds(F.col(end), F.col(start)))
+
+
 def select_day(events: DataFrame, day: str, as_of=None, ts: str = "event_ts") -> DataFrame:
     """Rows on one calendar day: ``today``, ``yesterday`` or a ``yyyyMMdd`` key.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adpulse.operators import timeops
 from adpulse.plans.ingest import complete_events, complete_events_sql, parsed_events, parsed_events_sql
@@ -32,9 +31,8 @@ def events_in_time_range(spark: SparkSession, tables_dir: str, after: str = "202
 
 def ingest_lag_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds from each event's time to its broker time (0 when unknown or out of range)."""
-    timed = _timed(spark, tables_dir)
-    return timed.select("kafka_partition", "kafka_offset", "time",
-                        timeops.elapsed_seconds(F.col("kafka_ts"), F.col("event_ts")).alias("lag_seconds"))
+    lagged = timeops.add_elapsed_seconds(_timed(spark, tables_dir), "kafka_ts", "event_ts", out="lag_seconds")
+    return lagged.select("kafka_partition", "kafka_offset", "time", "lag_seconds")
 
 
 def events_of_day(spark: SparkSession, tables_dir: str, day: str = "today",

@@ -54,7 +54,9 @@ class JsonReportBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         expanded = expand_json(batch, EVENT_KEYS, carry=[*MESSAGE_POSITION, "value"])
-        classified = expanded.withColumn("_class", json_class(self.required)).persist(StorageLevel.MEMORY_AND_DISK)
+        # The raw text is only needed to classify the row; the persisted batch keeps the fields.
+        classified = (expanded.withColumn("_class", json_class(self.required)).drop("value")
+                      .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             events = classified.where(F.col("_class").isin("incomplete", "complete"))
             complete = classified.where(F.col("_class") == F.lit("complete"))
@@ -103,7 +105,8 @@ class ProfileExtractBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         expanded = expand_json(batch, self.keys, carry=["value"])
-        classified = expanded.withColumn("_class", json_class((), "value")).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = (expanded.withColumn("_class", json_class((), "value")).drop("value")
+                      .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             kept = classified.where(F.col("_class") == F.lit("complete"))
             _write_outputs(self.tables, {
