@@ -1,7 +1,8 @@
 """Micro-batch handlers for ``foreachBatch``: parse a batch once, write every output.
 
 Each handler persists the parsed batch while it feeds several outputs and releases it
-afterwards; a lost executor only means that Spark recomputes the batch from its source
+afterwards. A batch that arrives in fewer partitions than there are cores is spread
+before its JSON is parsed; a lost executor only means that Spark recomputes the batch from its source
 offsets, which are fixed per batch id.
 """
 
@@ -19,6 +20,7 @@ from adpulse.operators.validate import (
     JSON_CLASSES, PIPE_CLASSES, class_counts, json_class, all_nonempty,
 )
 from adpulse.sources.sinks import write_all
+from adpulse.sources.tables import spread_small_input
 from adpulse.schemas import (
     DEVICE_RECORD_COLUMNS, EVENT_KEYS, MESSAGE_POSITION, PIPE_FIELDS, PIPE_POSITIONS, REPORT_FIELDS,
 )
@@ -53,6 +55,7 @@ class JsonReportBatch:
         self.required = tuple(required)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = spread_small_input(batch, ("value",))
         expanded = expand_json(batch, EVENT_KEYS, carry=[*MESSAGE_POSITION, "value"])
         # The raw text is only needed to classify the row; the persisted batch keeps the fields.
         classified = (expanded.withColumn("_class", json_class(self.required)).drop("value")
