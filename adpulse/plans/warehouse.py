@@ -45,9 +45,12 @@ def write_hour_partitions(report: DataFrame, path: str) -> None:
     """Writes a report partitioned by date and hour, replacing the partitions it holds.
 
     Rows are first gathered per (date, hour) so each partition is one file; reports are
-    already aggregated, so no partition is large.
+    already aggregated, so no partition is large. The shuffle has an explicit width (the
+    session's shuffle partitions) so that adaptive execution cannot fold a small report
+    into one task that would then write every partition folder in turn.
     """
-    write_replacing_partitions(report.repartition(*PARTITION_BY), path, PARTITION_BY)
+    width = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    write_replacing_partitions(report.repartition(width, *PARTITION_BY), path, PARTITION_BY)
 
 
 def read_hour_partitions(spark: SparkSession, path: str, spec: R.ReportSpec) -> DataFrame:
