@@ -25,7 +25,7 @@ from adpulse.plans.ingest import AD_MESSAGES, FLUME_LINES, WAREHOUSE_ADLOG
 from adpulse.plans.reports import DIGEST_ITEMS_SQL
 from adpulse.schemas import EVENT_KEYS, REPORT_FIELDS
 from adpulse.sources.sinks import overwrite_parquet, write_all
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_table, spread_small_input
 from adpulse.workspace import new_run_dir
 
 
@@ -47,7 +47,7 @@ def json_batch_job(lines: DataFrame, out_dir: str, reports=R.JSON_HOURLY_REPORTS
     over all device events with ``distinct_devices``. Returns ``{table: path}``.
     """
     stage = stage_dir or f"{out_dir}/_parsed"
-    expanded = expand_json(lines, EVENT_KEYS, carry=["value"])
+    expanded = expand_json(spread_small_input(lines, ("value",)), EVENT_KEYS, carry=["value"])
     staged = expanded.select(json_class(REPORT_FIELDS).alias("_class"), *EVENT_KEYS)
     staged.write.mode("overwrite").parquet(stage)
     spark = lines.sparkSession
