@@ -75,6 +75,6 @@ def late_event_counts(events: DataFrame, broker_ts: str = "kafka_ts", ts: str =
     """Per event hour, events and those that reached the broker over an hour late."""
     timed = events.where(F.col(ts).isNotNull())
     hour = F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz").alias("event_hour")
-    late = F.timestamp_diff("SECOND", F.col(ts), F.col(broker_ts)) > F.lit(late_after_seconds)
+    late = F.col(broker_ts) > F.col(ts) + F.make_dt_interval(secs=F.lit(late_after_seconds))
     return timed.groupBy(hour).agg(F.count(F.lit(1)).alias("events"),
                                    F.count_if(F.coalesce(late, F.lit(False))).alias("late_events"))

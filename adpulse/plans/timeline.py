@@ -80,16 +80,16 @@ WHERE event_ts > TIMESTAMP '2026-03-05 00:00:00' AND event_ts < TIMESTAMP '2026-
 
 INGEST_LAG_SECONDS_SQL = f"""SELECT kafka_partition, kafka_offset, time,
   CAST(CASE WHEN event_ts IS NULL THEN 0
-            WHEN date_diff('second', event_ts, kafka_ts) BETWEEN -2147483648 AND 2147483647
-            THEN date_diff('second', event_ts, kafka_ts) ELSE 0 END AS INTEGER) AS lag_seconds
-FROM ({_TIMED_SQL})"""
+            WHEN lag BETWEEN -2147483648 AND 2147483647 THEN lag ELSE 0 END AS INTEGER) AS lag_seconds
+FROM (SELECT *, CAST(trunc((epoch_us(kafka_ts) - epoch_us(event_ts)) / 1000000.0) AS BIGINT) AS lag
+      FROM ({_TIMED_SQL}))"""
 
 EVENTS_OF_DAY_SQL = f"""SELECT kafka_partition, kafka_offset, time, event_ts FROM ({_TIMED_SQL})
 WHERE CAST(event_ts AS DATE) = DATE '2026-03-08'"""
 
 LATE_EVENT_COUNTS_SQL = f"""SELECT date_trunc('hour', event_ts) AS event_hour,
   CAST(count(*) AS BIGINT) AS events,
-  CAST(count(*) FILTER (WHERE date_diff('second', event_ts, kafka_ts) > 3600) AS BIGINT) AS late_events
+  CAST(count(*) FILTER (WHERE kafka_ts > event_ts + INTERVAL 3600 SECOND) AS BIGINT) AS late_events
 FROM (SELECT kafka_ts, {_EVENT_TS_SQL} AS event_ts
       FROM ({complete_events_sql(_CARRY)}))
 WHERE event_ts IS NOT NULL GROUP BY 1"""

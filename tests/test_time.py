@@ -41,3 +41,16 @@ def test_range_day_and_lag(spark):
                                 "a timestamp_ntz, b timestamp_ntz")
     got = [r[0] for r in lag.select(elapsed_seconds(F.col("a"), F.col("b"))).collect()]
     assert got == [9, 0, 0]
+
+
+def test_late_means_strictly_more_than_an_hour(spark):
+    from adpulse.operators.timeops import late_event_counts
+    base = dt.datetime(2026, 3, 5, 10, 0, 0)
+    rows = [(base, base + dt.timedelta(seconds=3600)),
+            (base, base + dt.timedelta(seconds=3600, microseconds=500000)),
+            (base, base + dt.timedelta(seconds=3601)),
+            (base, base - dt.timedelta(hours=2)),
+            (None, base)]
+    df = spark.createDataFrame(rows, "event_ts timestamp_ntz, kafka_ts timestamp_ntz")
+    got = late_event_counts(df).collect()
+    assert [(r["event_hour"], r["events"], r["late_events"]) for r in got] == [(base, 4, 2)]
