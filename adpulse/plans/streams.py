@@ -26,6 +26,8 @@ from adpulse.workspace import new_run_dir
 
 PROFILE_MESSAGES = "profile_messages"
 REPLAY_SLICES = 2
+# The restart check stops after the first batch; more slices leave input for the second run.
+RESTART_SLICES = 4
 
 DEVICE_RECORD_DDL = ", ".join(f"{c} string" for c in H.DEVICE_RECORD_COLUMNS)
 REJECT_DDL = "reason string, lines bigint"
@@ -106,7 +108,7 @@ def ad_serving_stream_restart(spark: SparkSession, tables_dir: str, poll_seconds
     and replaces its own partial rows, so every message is counted once.
     """
     spec = R.AD_SERVING_HOURLY
-    replay = Replay(spark, tables_dir, AD_MESSAGES, "ad_serving_stream_restart")
+    replay = Replay(spark, tables_dir, AD_MESSAGES, "ad_serving_stream_restart", slices=RESTART_SLICES)
     first = json_stream_job(replay.stream(), replay.tables, replay.checkpoint, reports=[spec],
                             device_records=False, trigger="1 second")
     deadline = time.monotonic() + timeout_seconds
