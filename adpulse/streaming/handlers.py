@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import null_as_text
-from adpulse.operators.devices import device_behavior_distinct
+from adpulse.operators.devices import device_behavior_distinct, device_behavior_log
 from adpulse.operators.parse import expand_json, pipe_parts
 from adpulse.operators.reports import build_report
 from adpulse.operators.validate import (
@@ -46,9 +46,16 @@ def _write_outputs(tables, outputs: dict, batch_id: int) -> None:
 
 
 class JsonReportBatch:
-    """JSON messages -> the chosen hourly reports, device records and reject counts."""
+    """JSON messages -> the chosen hourly reports, device records and reject counts.
 
-    def __init__(self, tables, reports, device_records: bool = True, required=REPORT_FIELDS):
+    ``device_records`` picks the device table: ``True`` or ``"distinct"`` writes each
+    batch's distinct records of device events, ``"log"`` one record per device event that
+    carries a MAC address, ``False`` none.
+    """
+
+    def __init__(self, tables, reports, device_records=True, required=REPORT_FIELDS):
+        if device_records not in (True, False, "distinct", "log"):
+            raise ValueError(f"unknown device record mode {device_records!r}")
         self.tables = tables
         self.reports = tuple(reports)
         self.device_records = device_records
@@ -65,7 +72,9 @@ class JsonReportBatch:
             complete = classified.where(F.col("_class") == F.lit("complete"))
             outputs = {JSON_REJECTS: class_counts(classified, JSON_CLASSES)}
             outputs.update({spec.name: build_report(complete, spec) for spec in self.reports})
-            if self.device_records:
+            if self.device_records == "log":
+                outputs[DEVICE_TABLE] = device_behavior_log(events)
+            elif self.device_records:
                 outputs[DEVICE_TABLE] = device_behavior_distinct(events)
             _write_outputs(self.tables, outputs, batch_id)
         finally:

@@ -32,9 +32,13 @@ def start_micro_batches(stream: DataFrame, handler, checkpoint: str, trigger: st
 
 
 def json_stream_job(messages: DataFrame, tables, checkpoint: str, reports=JSON_HOURLY_REPORTS,
-                    device_records: bool = True, trigger: str = JSON_TRIGGER,
+                    device_records=True, trigger: str = JSON_TRIGGER,
                     available_now: bool = False) -> StreamingQuery:
-    """Five hourly click/expose reports, distinct device records and reject counts per batch."""
+    """Five hourly click/expose reports, device records and reject counts per batch.
+
+    ``device_records``: ``True``/``"distinct"`` (distinct records per batch), ``"log"`` (one
+    record per device event with a MAC address) or ``False``.
+    """
     handler = JsonReportBatch(tables, reports, device_records=device_records)
     return start_micro_batches(messages.select("kafka_partition", "kafka_offset", "value"),
                                handler, checkpoint, trigger, available_now)

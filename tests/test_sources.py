@@ -65,3 +65,12 @@ def test_cli_json_batch_on_text_files(spark, small_dir, tmp_path):
     # Text lines cannot hold a newline inside a value; the landed values hold none.
     assert not any(v is not None and "\n" in v for v in values)
     assert_same_rows(got, expected)
+
+
+def test_stream_handler_device_log_mode(spark, tmp_path):
+    from adpulse.streaming.handlers import DEVICE_TABLE, DEVICE_RECORD_COLUMNS
+    tables = ParquetBatchTables(str(tmp_path / "tables"))
+    handler = JsonReportBatch(tables, [], device_records="log")
+    handler(messages(spark, [event(), event(), event(device_mac=None)]), 0)
+    ddl = ", ".join(f"{c} string" for c in DEVICE_RECORD_COLUMNS)
+    assert tables.read(spark, DEVICE_TABLE, ddl).count() == 2
