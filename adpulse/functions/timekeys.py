@@ -19,7 +19,8 @@ def parse_event_time(c) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     part = [F.regexp_extract(col, _TIME_SHAPE, i).try_cast("int") for i in range(1, 7)]
     parsed = F.try_make_timestamp_ntz(*part)
-    return F.when(col.rlike(_TIME_SHAPE), parsed)
+    # make_timestamp rolls a second of 60 over into the next minute; as text it is impossible.
+    return F.when(col.rlike(_TIME_SHAPE) & (part[5] < F.lit(60)), parsed)
 
 
 def text_hour_key(c) -> Column:

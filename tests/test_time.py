@@ -16,13 +16,15 @@ def _keys(spark, texts):
 
 def test_parse_shapes(spark):
     got = _keys(spark, ["2026-03-05 03:04:05", "2026-3-5 9:7:1", "2026-02-30 01:00:00", "1773428595",
-                        "2026-03-05T03:04:05Z", "N/A", "2026-03-08 02:30:00"])
+                        "2026-03-05T03:04:05Z", "N/A", "2026-03-08 02:30:00", "2026-03-05 10:59:60",
+                        "2026-03-05 24:00:00", "2026-13-01 00:00:00"])
     assert got["2026-03-05 03:04:05"]["event_ts"] == dt.datetime(2026, 3, 5, 3, 4, 5)
     assert got["2026-3-5 9:7:1"]["event_ts"] == dt.datetime(2026, 3, 5, 9, 7, 1)
     assert got["2026-3-5 9:7:1"]["hour_key"] == "2026-3-5_9"
     assert got["2026-3-5 9:7:1"]["minute_key"] == "202603050907"
     assert got["2026-03-08 02:30:00"]["event_ts"] == dt.datetime(2026, 3, 8, 2, 30)
-    for bad in ("2026-02-30 01:00:00", "1773428595", "2026-03-05T03:04:05Z", "N/A"):
+    for bad in ("2026-02-30 01:00:00", "1773428595", "2026-03-05T03:04:05Z", "N/A", "2026-03-05 10:59:60",
+                "2026-03-05 24:00:00", "2026-13-01 00:00:00"):
         assert got[bad]["event_ts"] is None and got[bad]["day_key"] is None
     assert got["1773428595"]["hour_key"] is None
     assert got["2026-03-05T03:04:05Z"]["hour_key"] is None
