@@ -32,8 +32,11 @@ def spread_small_input(df: DataFrame, keys=(), min_partitions: int | None = None
     (hash of ``keys``, or round robin) before that step. Large inputs already scan as many
     partitions and pass through unchanged, without a shuffle.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access (Spark Connect) keep their input as it is
+    if current >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
