@@ -119,17 +119,22 @@ def json_reject_counts(messages: DataFrame, required=REPORT_FIELDS) -> DataFrame
     return _class_counts(classify_json_messages(messages, required), JSON_CLASSES)
 
 
-def classify_pipe_lines(lines: DataFrame, min_fields: int = 15, value: str = "value") -> DataFrame:
-    """Tags each collector line as short, incomplete or complete (``_class``)."""
-    parts = lines.select(pipe_parts(value).alias("_parts"))
-    named = [F.get(F.col("_parts"), pos) for _, pos in PIPE_POSITIONS]
+def pipe_class(parts: str = "_parts", min_fields: int = 15) -> Column:
+    """Validation class of a line split into the array column ``parts``: ``short`` (fewer
+    than ``min_fields`` fields), ``incomplete`` (a named field empty) or ``complete``."""
+    named = [F.get(F.col(parts), pos) for _, pos in PIPE_POSITIONS]
     nonempty = reduce(lambda a, b: a & b, [F.coalesce(F.length(c) > 0, F.lit(False)) for c in named])
-    reason = (
-        F.when(F.coalesce(F.size("_parts") < min_fields, F.lit(True)), F.lit("short"))
+    return (
+        F.when(F.coalesce(F.size(parts) < min_fields, F.lit(True)), F.lit("short"))
         .when(~nonempty, F.lit("incomplete"))
         .otherwise(F.lit("complete"))
     )
-    return parts.select(reason.alias("_class"))
+
+
+def classify_pipe_lines(lines: DataFrame, min_fields: int = 15, value: str = "value") -> DataFrame:
+    """Tags each collector line as short, incomplete or complete (``_class``)."""
+    parts = lines.select(pipe_parts(value).alias("_parts"))
+    return parts.select(pipe_class("_parts", min_fields).alias("_class"))
 
 
 def pipe_reject_counts(lines: DataFrame, min_fields: int = 15) -> DataFrame:

@@ -16,13 +16,11 @@ from adpulse.functions.text import null_as_text
 from adpulse.operators.devices import device_behavior_distinct, device_behavior_log
 from adpulse.operators.parse import expand_json, pipe_parts
 from adpulse.operators.reports import build_report
-from adpulse.operators.validate import (
-    JSON_CLASSES, PIPE_CLASSES, class_counts, json_class, all_nonempty,
-)
+from adpulse.operators.validate import JSON_CLASSES, PIPE_CLASSES, class_counts, json_class, pipe_class
 from adpulse.sources.sinks import write_all
 from adpulse.sources.tables import spread_small_input
 from adpulse.schemas import (
-    DEVICE_RECORD_COLUMNS, EVENT_KEYS, MESSAGE_POSITION, PIPE_FIELDS, PIPE_POSITIONS, REPORT_FIELDS,
+    DEVICE_RECORD_COLUMNS, EVENT_KEYS, MESSAGE_POSITION, PIPE_POSITIONS, REPORT_FIELDS,
 )
 
 JSON_REJECTS = "json_reject_counts"
@@ -93,12 +91,8 @@ class PipeReportBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parts = batch.select(pipe_parts("value").alias("_parts")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            named = parts.select(F.size("_parts").alias("_n"),
-                                 *[F.get(F.col("_parts"), pos).alias(n) for n, pos in PIPE_POSITIONS])
-            cls = (F.when(F.coalesce(F.col("_n") < self.min_fields, F.lit(True)), F.lit("short"))
-                   .when(~all_nonempty(PIPE_FIELDS), F.lit("incomplete"))
-                   .otherwise(F.lit("complete")))
-            classified = named.withColumn("_class", cls)
+            classified = parts.select(pipe_class("_parts", self.min_fields).alias("_class"),
+                                      *[F.get(F.col("_parts"), pos).alias(n) for n, pos in PIPE_POSITIONS])
             kept = ("complete",) if self.complete_only else ("incomplete", "complete")
             events = classified.where(F.col("_class").isin(*kept))
             outputs = {PIPE_REJECTS: class_counts(classified, PIPE_CLASSES)}
