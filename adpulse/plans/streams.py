@@ -28,6 +28,7 @@ PROFILE_MESSAGES = "profile_messages"
 REPLAY_SLICES = 2
 # The restart check stops after the first batch; more slices leave input for the second run.
 RESTART_SLICES = 4
+RESTART_TRIGGER = "60 seconds"
 
 DEVICE_RECORD_DDL = ", ".join(f"{c} string" for c in H.DEVICE_RECORD_COLUMNS)
 REJECT_DDL = "reason string, lines bigint"
@@ -103,14 +104,15 @@ def ad_serving_stream_restart(spark: SparkSession, tables_dir: str, poll_seconds
     """Stops the ad-serving stream after its first finished batch, restarts it on the same
     checkpoint, and returns everything both runs appended, summed per key.
 
-    The first run uses a short processing-time trigger so it can be stopped between
-    batches; a batch cut off by the stop is replayed on restart under the same batch id
-    and replaces its own partial rows, so every message is counted once.
+    The first run uses a processing-time trigger whose interval leaves an idle gap after
+    the first batch, and is stopped in that gap. Should a stop ever cut a batch off, the
+    restart replays it under the same batch id and it replaces its own partial rows, so
+    every message is counted once either way.
     """
     spec = R.AD_SERVING_HOURLY
     replay = Replay(spark, tables_dir, AD_MESSAGES, "ad_serving_stream_restart", slices=RESTART_SLICES)
     first = json_stream_job(replay.stream(), replay.tables, replay.checkpoint, reports=[spec],
-                            device_records=False, trigger="1 second")
+                            device_records=False, trigger=RESTART_TRIGGER)
     deadline = time.monotonic() + timeout_seconds
     while not any(p.get("numInputRows", 0) > 0 for p in first.recentProgress):
         if first.exception() is not None:

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.schemas import LANDED_TABLES
 
-def read_table(spark: SparkSession, folder: str, name: str, columns=None) -> DataFrame:
+
+def read_table(spark: SparkSession, folder: str, name: str, columns=None, schema: str | None = None) -> DataFrame:
     """The Parquet table ``name`` in ``folder`` (``<folder>/<name>.parquet``).
 
+    Landed tables of known layout (:data:`adpulse.schemas.LANDED_TABLES`) are read with their
+    declared schema, which skips footer-based schema discovery; ``schema`` overrides it.
     Selecting ``columns`` up front is optional; Catalyst prunes unread columns anyway.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    declared = schema or LANDED_TABLES.get(name)
+    if declared:
+        reader = reader.schema(declared)
+    df = reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
 
 
