@@ -48,6 +48,11 @@ class ReportSpec:
     def columns(self) -> list[str]:
         return self.key_names + self.measures
 
+    @property
+    def ddl(self) -> str:
+        """Schema of the report's rows: text keys and bigint measures."""
+        return ", ".join([f"{k} string" for k in self.key_names] + [f"{m} bigint" for m in self.measures])
+
 
 @dataclass(frozen=True)
 class NullAsText:

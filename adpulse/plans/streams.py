@@ -34,11 +34,6 @@ DEVICE_RECORD_DDL = ", ".join(f"{c} string" for c in H.DEVICE_RECORD_COLUMNS)
 REJECT_DDL = "reason string, lines bigint"
 
 
-def report_ddl(spec: R.ReportSpec) -> str:
-    """DDL of a report's columns: text keys and bigint measures."""
-    return ", ".join([f"{k} string" for k in spec.key_names] + [f"{m} bigint" for m in spec.measures])
-
-
 class Replay:
     """A landed table laid out for replay, with a checkpoint and output tables."""
 
@@ -63,7 +58,7 @@ def _json_report_stream(spark, tables_dir, spec: R.ReportSpec) -> DataFrame:
     replay = Replay(spark, tables_dir, AD_MESSAGES, f"{spec.name}_stream")
     json_stream_job(replay.stream(), replay.tables, replay.checkpoint, reports=[spec],
                     device_records=False, available_now=True).awaitTermination()
-    return R.sum_partial_counts(replay.read(spec.name, report_ddl(spec)), spec)
+    return replay.tables.totals(spark, spec)
 
 
 def placement_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,14 +119,14 @@ def ad_serving_stream_restart(spark: SparkSession, tables_dir: str, poll_seconds
     first.stop()
     json_stream_job(replay.stream(), replay.tables, replay.checkpoint, reports=[spec],
                     device_records=False, available_now=True).awaitTermination()
-    return R.sum_partial_counts(replay.read(spec.name, report_ddl(spec)), spec)
+    return replay.tables.totals(spark, spec)
 
 
 def json_stream_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full JSON stream job over the replayed topic; one summary row per table."""
     replay = Replay(spark, tables_dir, AD_MESSAGES, "json_stream_job")
     json_stream_job(replay.stream(), replay.tables, replay.checkpoint, available_now=True).awaitTermination()
-    tables = {spec.name: replay.read(spec.name, report_ddl(spec)) for spec in R.JSON_HOURLY_REPORTS}
+    tables = {spec.name: replay.read(spec.name, spec.ddl) for spec in R.JSON_HOURLY_REPORTS}
     tables[H.DEVICE_TABLE] = replay.read(H.DEVICE_TABLE, DEVICE_RECORD_DDL)
     tables[H.JSON_REJECTS] = replay.read(H.JSON_REJECTS, REJECT_DDL)
     return summarize_tables(tables)
@@ -141,7 +136,7 @@ def _pipe_report_stream(spark, tables_dir, spec: R.ReportSpec) -> DataFrame:
     replay = Replay(spark, tables_dir, FLUME_LINES, f"{spec.name}_stream", order=("line_id",))
     pipe_stream_job(replay.stream(), replay.tables, replay.checkpoint, reports=[spec],
                     available_now=True).awaitTermination()
-    return R.sum_partial_counts(replay.read(spec.name, report_ddl(spec)), spec)
+    return replay.tables.totals(spark, spec)
 
 
 def pipe_placement_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +153,7 @@ def pipe_stream_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full pipe stream job over the replayed lines; one summary row per table."""
     replay = Replay(spark, tables_dir, FLUME_LINES, "pipe_stream_job", order=("line_id",))
     pipe_stream_job(replay.stream(), replay.tables, replay.checkpoint, available_now=True).awaitTermination()
-    tables = {spec.name: replay.read(spec.name, report_ddl(spec)) for spec in R.PIPE_HOURLY_REPORTS}
+    tables = {spec.name: replay.read(spec.name, spec.ddl) for spec in R.PIPE_HOURLY_REPORTS}
     tables[H.PIPE_REJECTS] = replay.read(H.PIPE_REJECTS, REJECT_DDL)
     return summarize_tables(tables)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.operators.reports import ReportSpec, sum_partial_counts
 from adpulse.sources.jdbc import append_jdbc
 
 BATCH_COLUMN = "batch_id"
@@ -35,6 +36,11 @@ class ParquetBatchTables:
         return df if with_batch else df.drop(BATCH_COLUMN)
 
 
+    def totals(self, spark: SparkSession, spec: ReportSpec) -> DataFrame:
+        """A report's appended partial rows summed per key: the report over all batches."""
+        return sum_partial_counts(self.read(spark, spec.name, spec.ddl), spec)
+
+
 class JdbcTables:
     """Appends each batch's rows to same-named tables of a relational store."""
 
