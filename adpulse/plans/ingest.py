@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adpulse.operators import parse, validate
 from adpulse.schemas import EVENT_KEYS, MESSAGE_POSITION

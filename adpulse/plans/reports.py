@@ -14,7 +14,7 @@ from adpulse.operators.devices import (
 from adpulse.operators.digest import placement_digest
 from adpulse.operators.validate import keep_complete_pipe_events
 from adpulse.plans.ingest import (
-    COMPLETE_AD_EVENTS_SQL, FLUME_LINES, PARSED_AD_EVENTS_SQL, PIPE_EVENTS_SQL,
+    COMPLETE_AD_EVENTS_SQL, FLUME_LINES, PIPE_EVENTS_SQL,
     COMPLETE_PIPE_EVENTS_SQL, complete_events, parsed_events, pipe_events,
 )
 from adpulse.plans.ingest import DEVICE_EVENTS_SQL, DEVICE_EVENTS_WITH_MAC_SQL

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.operators import reports as R
 from adpulse.plans.ingest import AD_MESSAGES, FLUME_LINES
 from adpulse.plans.jobs import summarize_tables
+from adpulse.schemas import DEVICE_RECORD_COLUMNS
 from adpulse.sources.replay import land_for_replay, replay_stream
 from adpulse.sources.tables import read_table
 from adpulse.streaming import handlers as H
@@ -30,7 +31,7 @@ REPLAY_SLICES = 2
 RESTART_SLICES = 4
 RESTART_TRIGGER = "60 seconds"
 
-DEVICE_RECORD_DDL = ", ".join(f"{c} string" for c in H.DEVICE_RECORD_COLUMNS)
+DEVICE_RECORD_DDL = ", ".join(f"{c} string" for c in DEVICE_RECORD_COLUMNS)
 REJECT_DDL = "reason string, lines bigint"
 
 

@@ -19,9 +19,7 @@ from adpulse.operators.reports import build_report
 from adpulse.operators.validate import JSON_CLASSES, PIPE_CLASSES, class_counts, json_class, pipe_class
 from adpulse.sources.sinks import write_all
 from adpulse.sources.tables import spread_small_input
-from adpulse.schemas import (
-    DEVICE_RECORD_COLUMNS, EVENT_KEYS, MESSAGE_POSITION, PIPE_POSITIONS, REPORT_FIELDS,
-)
+from adpulse.schemas import EVENT_KEYS, MESSAGE_POSITION, PIPE_POSITIONS, REPORT_FIELDS
 
 JSON_REJECTS = "json_reject_counts"
 PIPE_REJECTS = "pipe_reject_counts"

@@ -68,7 +68,8 @@ def test_cli_json_batch_on_text_files(spark, small_dir, tmp_path):
 
 
 def test_stream_handler_device_log_mode(spark, tmp_path):
-    from adpulse.streaming.handlers import DEVICE_TABLE, DEVICE_RECORD_COLUMNS
+    from adpulse.schemas import DEVICE_RECORD_COLUMNS
+    from adpulse.streaming.handlers import DEVICE_TABLE
     tables = ParquetBatchTables(str(tmp_path / "tables"))
     handler = JsonReportBatch(tables, [], device_records="log")
     handler(messages(spark, [event(), event(), event(device_mac=None)]), 0)
