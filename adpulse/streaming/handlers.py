@@ -1,9 +1,9 @@
 """Micro-batch handlers for ``foreachBatch``: parse a batch once, write every output.
 
 Each handler persists the parsed batch while it feeds several outputs and releases it
-afterwards. A batch that arrives in fewer partitions than there are cores is spread
-before its JSON is parsed; a lost executor only means that Spark recomputes the batch from its source
-offsets, which are fixed per batch id.
+afterwards; a lost executor only means that Spark recomputes the batch from its source
+offsets, which are fixed per batch id. A batch that arrives in fewer partitions than
+there are cores is spread over them before its JSON is parsed.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from adpulse.operators.devices import device_behavior_distinct, device_behavior_
 from adpulse.operators.parse import expand_json, pipe_parts
 from adpulse.operators.reports import build_report
 from adpulse.operators.validate import JSON_CLASSES, PIPE_CLASSES, class_counts, json_class, pipe_class
+from adpulse.schemas import EVENT_KEYS, MESSAGE_POSITION, PIPE_POSITIONS, REPORT_FIELDS
 from adpulse.sources.sinks import write_all
 from adpulse.sources.tables import spread_small_input
-from adpulse.schemas import EVENT_KEYS, MESSAGE_POSITION, PIPE_POSITIONS, REPORT_FIELDS
 
 JSON_REJECTS = "json_reject_counts"
 PIPE_REJECTS = "pipe_reject_counts"
