@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import parse, validate
-from adpulse.schemas import EVENT_KEYS, MESSAGE_POSITION
+from adpulse.schemas import EVENT_KEYS, MESSAGE_POSITION, REPORT_FIELDS
 from adpulse.sources.tables import read_table, spread_small_input
 
 AD_MESSAGES = "ad_messages"
@@ -21,14 +21,23 @@ def ad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_small_input(read_table(spark, tables_dir, AD_MESSAGES), ("value",))
 
 
-def parsed_events(spark: SparkSession, tables_dir: str, carry=MESSAGE_POSITION) -> DataFrame:
-    """Valid ad messages parsed into the 35 event fields (one parse per message)."""
-    return parse.parse_json_events(ad_messages(spark, tables_dir), EVENT_KEYS, carry=carry)
+def parsed_events(spark: SparkSession, tables_dir: str, carry=MESSAGE_POSITION, keys=EVENT_KEYS) -> DataFrame:
+    """Valid ad messages parsed into event fields (one parse per message).
+
+    ``keys`` narrows the parse to the fields a query reads; unread fields are skipped by
+    the parser instead of being materialised.
+    """
+    return parse.parse_json_events(ad_messages(spark, tables_dir), tuple(keys), carry=carry)
 
 
-def complete_events(spark: SparkSession, tables_dir: str, carry=MESSAGE_POSITION) -> DataFrame:
-    """Parsed ad events with all 19 reporting fields non-blank: every JSON report's input."""
-    return validate.keep_complete_ad_events(parsed_events(spark, tables_dir, carry))
+def complete_events(spark: SparkSession, tables_dir: str, carry=MESSAGE_POSITION, extra=None) -> DataFrame:
+    """Parsed ad events with all 19 reporting fields non-blank: every JSON report's input.
+
+    With ``extra`` given, only the reporting fields and those extra fields are parsed;
+    without it, all 35 event fields are.
+    """
+    keys = EVENT_KEYS if extra is None else tuple(dict.fromkeys((*REPORT_FIELDS, *extra)))
+    return validate.keep_complete_ad_events(parsed_events(spark, tables_dir, carry, keys))
 
 
 def valid_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,12 +18,17 @@ from adpulse.plans.ingest import (
     COMPLETE_PIPE_EVENTS_SQL, complete_events, parsed_events, pipe_events,
 )
 from adpulse.plans.ingest import DEVICE_EVENTS_SQL, DEVICE_EVENTS_WITH_MAC_SQL
-from adpulse.schemas import DEVICE_RECORD, NOT_OBTAINED
+from adpulse.schemas import DEVICE_FIELDS_WITH_MAC, DEVICE_RECORD, NOT_OBTAINED
 from adpulse.sources.tables import read_table
 
 
+def _sources(spec: R.ReportSpec) -> tuple:
+    """Event fields a report reads besides the reporting fields."""
+    return tuple(src if isinstance(src, str) else src.column for _, src in spec.keys)
+
+
 def _report(spark, tables_dir, spec) -> DataFrame:
-    return R.build_report(complete_events(spark, tables_dir), spec)
+    return R.build_report(complete_events(spark, tables_dir, extra=_sources(spec)), spec)
 
 
 def placement_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,19 +56,23 @@ def media_industry_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, tables_dir, R.MEDIA_INDUSTRY_HOURLY)
 
 
+# Event fields the device record queries read: the record's sources and the device filters.
+_DEVICE_KEYS = tuple(dict.fromkeys((*(src for _, src in DEVICE_RECORD), *DEVICE_FIELDS_WITH_MAC)))
+
+
 def device_behavior_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct device behaviour records of device events, details defaulted to '未获取'."""
-    return _distinct(parsed_events(spark, tables_dir))
+    return _distinct(parsed_events(spark, tables_dir, keys=_DEVICE_KEYS))
 
 
 def device_behavior_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device behaviour records of device events with a MAC address; repeats stay."""
-    return _log(parsed_events(spark, tables_dir))
+    return _log(parsed_events(spark, tables_dir, keys=_DEVICE_KEYS))
 
 
 def device_behavior_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device behaviour records, one per device event; repeats stay."""
-    return _projection(parsed_events(spark, tables_dir))
+    return _projection(parsed_events(spark, tables_dir, keys=_DEVICE_KEYS))
 
 
 def pipe_placement_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,12 +107,12 @@ def ad_serving_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ad_click_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily clicks, exposes and click-through rate per ad."""
-    return R.ad_click_rate_daily(complete_events(spark, tables_dir))
+    return R.ad_click_rate_daily(complete_events(spark, tables_dir, extra=()))
 
 
 def top_ads_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most exposed ads of each event date."""
-    return R.top_ads_daily(complete_events(spark, tables_dir), k)
+    return R.top_ads_daily(complete_events(spark, tables_dir, extra=()), k)
 
 
 def platform_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +130,7 @@ _MEDIA_HOUR = (("log_date", "date"), ("log_hour", "hour"), ("media_id", "media_i
 
 def media_device_reach_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct non-blank device fingerprints per date, hour and media."""
-    return R.device_reach(complete_events(spark, tables_dir), _MEDIA_HOUR)
+    return R.device_reach(complete_events(spark, tables_dir, extra=("device_fingerprint",)), _MEDIA_HOUR)
 
 
 # Buckets (log2) of the HLL sketches of the approximate reach queries: 2**12 buckets give a
@@ -131,12 +140,13 @@ APPROX_LG_K = 12
 
 def media_device_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct devices per date, hour and media (HyperLogLog++)."""
-    return R.device_reach(complete_events(spark, tables_dir), _MEDIA_HOUR, approx_lg_k=APPROX_LG_K)
+    events = complete_events(spark, tables_dir, extra=("device_fingerprint",))
+    return R.device_reach(events, _MEDIA_HOUR, approx_lg_k=APPROX_LG_K)
 
 
 def ad_unique_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct users per date and ad, ignoring missing, blank and 'null' ids."""
-    events = complete_events(spark, tables_dir)
+    events = complete_events(spark, tables_dir, extra=("user_id",))
     known = events.withColumn("_user", F.when(nonblank("user_id") & (F.col("user_id") != F.lit("null")),
                                               F.col("user_id")))
     return R.device_reach(known, (("log_date", "date"), ("ad_id", "ad_id")), device="_user",
@@ -145,7 +155,7 @@ def ad_unique_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date and hour, whether the five hourly reports agree on their totals."""
-    return R.report_totals_check(complete_events(spark, tables_dir))
+    return R.report_totals_check(complete_events(spark, tables_dir, extra=("user_id",)))
 
 
 # Reference SQL (DuckDB) for the queries above.

@@ -11,7 +11,7 @@ _CARRY = ("kafka_partition", "kafka_offset", "kafka_ts")
 
 
 def _timed(spark, tables_dir) -> DataFrame:
-    events = parsed_events(spark, tables_dir, carry=_CARRY).select(*_CARRY, "time")
+    events = parsed_events(spark, tables_dir, carry=_CARRY, keys=("time",))
     return timeops.add_time_keys(events)
 
 
@@ -44,7 +44,7 @@ def events_of_day(spark: SparkSession, tables_dir: str, day: str = "today",
 
 def late_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event hour, complete events and those reaching the broker over an hour late."""
-    events = complete_events(spark, tables_dir, carry=_CARRY)
+    events = complete_events(spark, tables_dir, carry=_CARRY, extra=("time",))
     return timeops.late_event_counts(timeops.add_time_keys(events))
 
 
