@@ -17,7 +17,9 @@ from adpulse.operators.devices import device_behavior_distinct, device_behavior_
 from adpulse.operators.parse import expand_json, pipe_parts
 from adpulse.operators.reports import build_report
 from adpulse.operators.validate import JSON_CLASSES, PIPE_CLASSES, class_counts, json_class, pipe_class
-from adpulse.schemas import EVENT_KEYS, MESSAGE_POSITION, PIPE_POSITIONS, REPORT_FIELDS
+from adpulse.schemas import (
+    DEVICE_FIELDS_WITH_MAC, DEVICE_RECORD, EVENT_KEYS, MESSAGE_POSITION, PIPE_POSITIONS, REPORT_FIELDS,
+)
 from adpulse.sources.sinks import write_all
 from adpulse.sources.tables import spread_small_input
 
@@ -56,10 +58,20 @@ class JsonReportBatch:
         self.reports = tuple(reports)
         self.device_records = device_records
         self.required = tuple(required)
+        self.keys = self._fields_read()
+
+    def _fields_read(self) -> tuple:
+        """The event fields the configured outputs read; only these are parsed."""
+        fields = list(self.required)
+        for spec in self.reports:
+            fields += [src if isinstance(src, str) else src.column for _, src in spec.keys]
+        if self.device_records:
+            fields += [src for _, src in DEVICE_RECORD] + list(DEVICE_FIELDS_WITH_MAC)
+        return tuple(k for k in EVENT_KEYS if k in set(fields))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread_small_input(batch, ("value",))
-        expanded = expand_json(batch, EVENT_KEYS, carry=[*MESSAGE_POSITION, "value"])
+        expanded = expand_json(batch, self.keys, carry=[*MESSAGE_POSITION, "value"])
         # The raw text is only needed to classify the row; the persisted batch keeps the fields.
         classified = (expanded.withColumn("_class", json_class(self.required)).drop("value")
                       .persist(StorageLevel.MEMORY_AND_DISK))
