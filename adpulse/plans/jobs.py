@@ -25,7 +25,8 @@ from adpulse.plans.ingest import AD_MESSAGES, FLUME_LINES, WAREHOUSE_ADLOG
 from adpulse.plans.reports import DIGEST_ITEMS_SQL
 from adpulse.schemas import EVENT_KEYS, REPORT_FIELDS
 from adpulse.sources.sinks import overwrite_parquet, write_all
-from adpulse.sources.tables import read_table, spread_small_input
+from adpulse.sources.replay import land_as_text_files
+from adpulse.sources.tables import read_table, read_text_lines, spread_small_input
 from adpulse.workspace import new_run_dir
 
 
@@ -81,11 +82,16 @@ def placement_digest_job(lines: DataFrame, target: str, min_fields: int = 10) ->
     return int(seen.get["short_lines"])
 
 
+TEXT_FILES = 4
+
+
 def json_batch_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs :func:`json_batch_job` on the ad message values; one summary row per table."""
-    out_dir = new_run_dir(spark, "json_batch_job")
-    lines = read_table(spark, tables_dir, AD_MESSAGES).select("value")
-    written = json_batch_job(lines, out_dir)
+    """Lays the landed ad messages out as JSON log files, runs :func:`json_batch_job` over
+    the files, and returns one summary row per table written."""
+    run = new_run_dir(spark, "json_batch_job")
+    messages = read_table(spark, tables_dir, AD_MESSAGES)
+    logs = land_as_text_files(messages, f"{run}/logs", TEXT_FILES, ("kafka_partition", "kafka_offset"))
+    written = json_batch_job(read_text_lines(spark, logs), f"{run}/out")
     return summarize_tables({n: spark.read.parquet(p) for n, p in written.items()})
 
 
@@ -105,10 +111,13 @@ def pipe_batch_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def placement_digest_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs :func:`placement_digest_job` on the collector lines; returns the target table."""
-    target = f"{new_run_dir(spark, 'placement_digest_job')}/digest"
-    placement_digest_job(read_table(spark, tables_dir, FLUME_LINES).select("value"), target)
-    return spark.read.parquet(target)
+    """Lays the collector lines out as collector files, runs :func:`placement_digest_job`
+    over them, and returns the target table."""
+    run = new_run_dir(spark, "placement_digest_job")
+    collected = read_table(spark, tables_dir, FLUME_LINES)
+    files = land_as_text_files(collected, f"{run}/flume", TEXT_FILES, ("file_name", "line_no"))
+    placement_digest_job(read_text_lines(spark, files), f"{run}/digest")
+    return spark.read.parquet(f"{run}/digest")
 
 
 def warehouse_hour_job_run(spark: SparkSession, tables_dir: str, h: int = 3) -> DataFrame:

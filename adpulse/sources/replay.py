@@ -1,4 +1,4 @@
-"""Replaying a landed topic table as a stream.
+"""Replaying landed tables: as a stream, or as the text files they were collected from.
 
 Message tables landed from a topic can be fed back through the streaming jobs, for
 backfills and for checking a streaming job against its batch counterpart. The table is
@@ -23,3 +23,15 @@ def replay_stream(spark: SparkSession, folder: str, schema, files_per_batch: int
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", str(files_per_batch))
             .parquet(folder))
+
+
+def land_as_text_files(table: DataFrame, folder: str, files: int, order, value: str = "value",
+                       line_sep: str = "\n") -> str:
+    """Writes ``table``'s ``value`` lines to ``folder`` as ``files`` text files, in ``order``.
+
+    This lays a landed line table out again the way its collector wrote it, so file-based
+    jobs can be run over it. A null value becomes an empty line.
+    """
+    ordered = table.repartitionByRange(files, *order).sortWithinPartitions(*order).select(value)
+    ordered.write.mode("errorifexists").option("lineSep", line_sep).text(folder)
+    return folder

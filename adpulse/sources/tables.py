@@ -22,9 +22,12 @@ def read_table(spark: SparkSession, folder: str, name: str, columns=None, schema
     return df.select(*columns) if columns else df
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as one ``value`` column (JSON or pipe-delimited event logs)."""
-    return spark.read.text(path)
+def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
+    """Lines of text files as one ``value`` column (JSON or pipe-delimited event logs).
+
+    Lines end at ``line_sep`` only, so a carriage return inside a line is kept as data.
+    """
+    return spark.read.option("lineSep", line_sep).text(path)
 
 
 def read_log_table(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:

@@ -33,3 +33,14 @@ def test_pipe_batch_job_inserts_by_position(spark, tmp_path):
     pipe_batch_job(src.select("value"), names["pipe_placement_hourly"], names["pipe_ad_serving_hourly"])
     got = sorted(tuple(r) for r in spark.table(names["pipe_ad_serving_hourly"]).select("c2", "clicks", "exposes").collect())
     assert got == [("a1", 1, 1), ("a2", 0, 1)]
+
+
+def test_json_batch_run_over_files_matches_queries(spark, small_dir):
+    from adpulse.plans import ingest, jobs, reports
+    got = {r["table_name"]: r["rows"] for r in jobs.json_batch_job_run(spark, small_dir).collect()}
+    assert got["placement_hourly"] == reports.placement_hourly(spark, small_dir).count()
+    assert got["audience_hourly"] == reports.audience_hourly(spark, small_dir).count()
+    assert got["device_behavior"] == reports.device_behavior_log(spark, small_dir).count()
+    assert got["json_reject_counts"] == 5
+    total = ingest.json_reject_counts(spark, small_dir).collect()
+    assert sum(r["lines"] for r in total) == spark.read.parquet(f"{small_dir}/ad_messages.parquet").count()
