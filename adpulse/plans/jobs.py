@@ -30,6 +30,10 @@ from adpulse.sources.tables import read_table, read_text_lines, spread_small_inp
 from adpulse.workspace import new_run_dir
 
 
+# Text files a landed line table is laid out as before a file-based job runs over it.
+TEXT_FILES = 4
+
+
 def summarize_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rows) per written table; each count is a distributed aggregate."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
@@ -82,9 +86,6 @@ def placement_digest_job(lines: DataFrame, target: str, min_fields: int = 10) ->
     return int(seen.get["short_lines"])
 
 
-TEXT_FILES = 4
-
-
 def json_batch_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lays the landed ad messages out as JSON log files, runs :func:`json_batch_job` over
     the files, and returns one summary row per table written."""
@@ -96,7 +97,8 @@ def json_batch_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pipe_batch_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Creates the two target tables, inserts by position, and summarises them."""
+    """Creates the two target tables, lays the collector lines out as files, inserts the
+    counts by position, and summarises the tables."""
     run = new_run_dir(spark, "pipe_batch_job")
     suffix = run.rsplit("/", 1)[-1]
     names = {}
@@ -105,8 +107,9 @@ def pipe_batch_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         ddl = ", ".join(f"{c} string" for c in spec.key_names) + ", click_count bigint, expose_count bigint"
         spark.catalog.createTable(name, path=f"{run}/{spec.name}", source="parquet", schema=StructType.fromDDL(ddl))
         names[spec.name] = name
-    lines = read_table(spark, tables_dir, FLUME_LINES).select("value")
-    pipe_batch_job(lines, names["pipe_placement_hourly"], names["pipe_ad_serving_hourly"])
+    collected = read_table(spark, tables_dir, FLUME_LINES)
+    files = land_as_text_files(collected, f"{run}/flume", TEXT_FILES, ("file_name", "line_no"))
+    pipe_batch_job(read_text_lines(spark, files), names["pipe_placement_hourly"], names["pipe_ad_serving_hourly"])
     return summarize_tables({n: spark.table(t) for n, t in names.items()})
 
 

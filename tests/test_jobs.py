@@ -44,3 +44,10 @@ def test_json_batch_run_over_files_matches_queries(spark, small_dir):
     assert got["json_reject_counts"] == 5
     total = ingest.json_reject_counts(spark, small_dir).collect()
     assert sum(r["lines"] for r in total) == spark.read.parquet(f"{small_dir}/ad_messages.parquet").count()
+
+
+def test_pipe_batch_run_over_files_matches_queries(spark, small_dir):
+    from adpulse.plans import jobs, reports
+    got = {r["table_name"]: r["rows"] for r in jobs.pipe_batch_job_run(spark, small_dir).collect()}
+    assert got["pipe_placement_hourly"] == reports.pipe_placement_hourly(spark, small_dir).count()
+    assert got["pipe_ad_serving_hourly"] == reports.pipe_ad_serving_hourly(spark, small_dir).count()
