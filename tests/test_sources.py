@@ -75,3 +75,19 @@ def test_stream_handler_device_log_mode(spark, tmp_path):
     handler(messages(spark, [event(), event(), event(device_mac=None)]), 0)
     ddl = ", ".join(f"{c} string" for c in DEVICE_RECORD_COLUMNS)
     assert tables.read(spark, DEVICE_TABLE, ddl).count() == 2
+
+
+def test_same_event_in_two_batches_counts_in_each(spark, tmp_path):
+    from adpulse.schemas import DEVICE_RECORD_COLUMNS
+    from adpulse.streaming.handlers import DEVICE_TABLE
+    tables = ParquetBatchTables(str(tmp_path / "tables"))
+    handler = JsonReportBatch(tables, [AD_SERVING_HOURLY], device_records=True)
+    late = event(date="2026-03-04", hour="23", time="2026-03-04 23:59:00")  # arrives in the later batch
+    handler(messages(spark, [event()]), 0)
+    handler(messages(spark, [event(), late]), 1)
+    partial = tables.read(spark, AD_SERVING_HOURLY.name, AD_SERVING_HOURLY.ddl)
+    assert partial.count() == 3
+    totals = {(r["log_date"], r["log_hour"]): r["click_count"] for r in tables.totals(spark, AD_SERVING_HOURLY).collect()}
+    assert totals == {("2026-03-05", "3"): 2, ("2026-03-04", "23"): 1}
+    ddl = ", ".join(f"{c} string" for c in DEVICE_RECORD_COLUMNS)
+    assert tables.read(spark, DEVICE_TABLE, ddl).count() == 3
