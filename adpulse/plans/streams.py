@@ -165,3 +165,12 @@ def profile_extract_stream_run(spark: SparkSession, tables_dir: str) -> DataFram
     profile_extract_stream(replay.stream(), replay.tables, replay.checkpoint,
                            available_now=True).awaitTermination()
     return replay.read(H.PROFILE_TABLE, "name string, age string, sex string")
+
+
+# Reference SQL (DuckDB): every kept profile message once, whatever the batching.
+PROFILE_EXTRACT_STREAM_SQL = """SELECT coalesce(json_extract_string(value, '$.name'), 'null') AS name,
+  coalesce(json_extract_string(value, '$.age'), 'null') AS age,
+  coalesce(json_extract_string(value, '$.sex'), 'null') AS sex
+FROM profile_messages
+WHERE coalesce(regexp_matches(value, '[^\\x00-\\x20]'), false)
+  AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'"""

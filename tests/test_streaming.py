@@ -5,7 +5,7 @@ from __future__ import annotations
 from adpulse.operators.parse import extract_json_text
 from adpulse.plans import jobs, reports, streams
 from adpulse.sources.tables import read_table
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duck
 
 
 def test_json_report_stream_sums_to_batch(spark, small_dir):
@@ -36,6 +36,7 @@ def test_profile_stream_equals_batch_extract(spark, small_dir):
     profiles = read_table(spark, small_dir, "profile_messages")
     expected = extract_json_text(profiles, ("name", "age", "sex")).toPandas()
     assert_same_rows(got, expected)
+    assert_same_rows(got, duck(small_dir).sql(streams.PROFILE_EXTRACT_STREAM_SQL).df())
 
 
 def test_batch_job_tables_match_queries(spark, small_dir, tmp_path):
