@@ -91,3 +91,13 @@ def test_same_event_in_two_batches_counts_in_each(spark, tmp_path):
     assert totals == {("2026-03-05", "3"): 2, ("2026-03-04", "23"): 1}
     ddl = ", ".join(f"{c} string" for c in DEVICE_RECORD_COLUMNS)
     assert tables.read(spark, DEVICE_TABLE, ddl).count() == 3
+
+
+def test_partition_keys_with_path_characters_round_trip(spark, tmp_path):
+    keys = ["a/b", "x:y", "中文", " 3", "%41", "null", "a=b", "tab\there"]
+    df = spark.createDataFrame([(k, k, i) for i, k in enumerate(keys)], "log_date string, log_hour string, n bigint")
+    path = str(tmp_path / "t")
+    write_replacing_partitions(df, path, ["log_date", "log_hour"])
+    got = read_partitioned_text_table(spark, path, ["log_date", "log_hour", "n"], ["log_date", "log_hour"],
+                                      {"n": "bigint"})
+    assert sorted(tuple(r) for r in got.collect()) == sorted((k, k, i) for i, k in enumerate(keys))
