@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from adpulse.plans import extracts, ingest, jobs, reports, timeline, warehouse
+from adpulse.plans import extracts, ingest, jobs, reports, streams, timeline, warehouse
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -73,3 +73,19 @@ def test_query_matches_sql(spark, folder, query, sql):
     got = query(spark, tables).toPandas()
     expected = duck(tables).sql(sql).df()
     assert_same_rows(got, expected)
+
+
+STREAM_CASES = [
+    (streams.placement_hourly_stream, reports.PLACEMENT_HOURLY_SQL),
+    (streams.ad_serving_hourly_stream, reports.AD_SERVING_HOURLY_SQL),
+    (streams.device_activity_hourly_stream, reports.DEVICE_ACTIVITY_HOURLY_SQL),
+    (streams.media_industry_hourly_stream, reports.MEDIA_INDUSTRY_HOURLY_SQL),
+    (streams.pipe_ad_serving_hourly_stream, reports.PIPE_AD_SERVING_HOURLY_SQL),
+    (streams.profile_extract_stream_run, streams.PROFILE_EXTRACT_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", STREAM_CASES, ids=[q.__name__ for q, _ in STREAM_CASES])
+def test_stream_query_matches_sql(spark, query, sql):
+    tables = _folder("sf0.001")
+    assert_same_rows(query(spark, tables).toPandas(), duck(tables).sql(sql).df())
