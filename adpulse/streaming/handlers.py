@@ -49,15 +49,23 @@ class JsonReportBatch:
     ``device_records`` picks the device table: ``True`` or ``"distinct"`` writes each
     batch's distinct records of device events, ``"log"`` one record per device event that
     carries a MAC address, ``False`` none.
+
+    By default the parsed batch is persisted while the outputs read it. With
+    ``stage_dir`` (a shared folder) it is written there as Parquet instead, under
+    ``batch_id=<id>``, and the outputs read their columns from that copy. This is meant
+    for batches too large to keep in executor memory: losing an executor then never
+    means parsing the batch again.
     """
 
-    def __init__(self, tables, reports, device_records=True, required=REPORT_FIELDS):
+    def __init__(self, tables, reports, device_records=True, required=REPORT_FIELDS,
+                 stage_dir: str | None = None):
         if device_records not in (True, False, "distinct", "log"):
             raise ValueError(f"unknown device record mode {device_records!r}")
         self.tables = tables
         self.reports = tuple(reports)
         self.device_records = device_records
         self.required = tuple(required)
+        self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
         self.keys = self._fields_read()
 
     def _fields_read(self) -> tuple:
@@ -72,9 +80,14 @@ class JsonReportBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread_small_input(batch, ("value",))
         expanded = expand_json(batch, self.keys, carry=[*MESSAGE_POSITION, "value"])
-        # The raw text is only needed to classify the row; the persisted batch keeps the fields.
-        classified = (expanded.withColumn("_class", json_class(self.required)).drop("value")
-                      .persist(StorageLevel.MEMORY_AND_DISK))
+        # The raw text is only needed to classify the row; the kept batch holds the fields.
+        classified = expanded.withColumn("_class", json_class(self.required)).drop("value")
+        if self.stage_dir:
+            staged = f"{self.stage_dir}/batch_id={int(batch_id)}"
+            classified.write.mode("overwrite").parquet(staged)
+            classified = batch.sparkSession.read.parquet(staged)
+        else:
+            classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             events = classified.where(F.col("_class").isin("incomplete", "complete"))
             complete = classified.where(F.col("_class") == F.lit("complete"))

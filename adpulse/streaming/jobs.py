@@ -33,13 +33,14 @@ def start_micro_batches(stream: DataFrame, handler, checkpoint: str, trigger: st
 
 def json_stream_job(messages: DataFrame, tables, checkpoint: str, reports=JSON_HOURLY_REPORTS,
                     device_records=True, trigger: str = JSON_TRIGGER,
-                    available_now: bool = False) -> StreamingQuery:
+                    available_now: bool = False, stage_dir: str | None = None) -> StreamingQuery:
     """Five hourly click/expose reports, device records and reject counts per batch.
 
     ``device_records``: ``True``/``"distinct"`` (distinct records per batch), ``"log"`` (one
-    record per device event with a MAC address) or ``False``.
+    record per device event with a MAC address) or ``False``. ``stage_dir``: stage each
+    parsed batch as Parquet in this shared folder instead of persisting it.
     """
-    handler = JsonReportBatch(tables, reports, device_records=device_records)
+    handler = JsonReportBatch(tables, reports, device_records=device_records, stage_dir=stage_dir)
     return start_micro_batches(messages.select("kafka_partition", "kafka_offset", "value"),
                                handler, checkpoint, trigger, available_now)
 

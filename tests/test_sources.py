@@ -101,3 +101,13 @@ def test_partition_keys_with_path_characters_round_trip(spark, tmp_path):
     got = read_partitioned_text_table(spark, path, ["log_date", "log_hour", "n"], ["log_date", "log_hour"],
                                       {"n": "bigint"})
     assert sorted(tuple(r) for r in got.collect()) == sorted((k, k, i) for i, k in enumerate(keys))
+
+
+def test_staged_batches_give_the_same_reports(spark, small_dir, tmp_path):
+    batch = read_table(spark, small_dir, "ad_messages").select("kafka_partition", "kafka_offset", "value")
+    kept = ParquetBatchTables(str(tmp_path / "kept"))
+    staged = ParquetBatchTables(str(tmp_path / "staged"))
+    JsonReportBatch(kept, [AD_SERVING_HOURLY], device_records=False)(batch, 7)
+    JsonReportBatch(staged, [AD_SERVING_HOURLY], device_records=False, stage_dir=str(tmp_path / "stage"))(batch, 7)
+    assert_same_rows(staged.totals(spark, AD_SERVING_HOURLY).toPandas(), kept.totals(spark, AD_SERVING_HOURLY).toPandas())
+    assert_same_rows(kept.totals(spark, AD_SERVING_HOURLY).toPandas(), reports.ad_serving_hourly(spark, small_dir).toPandas())
