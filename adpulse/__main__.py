@@ -52,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--trigger")
         s.add_argument("--available-now", action="store_true")
+        if name == "json-stream":
+            s.add_argument("--stage-dir", help="shared folder to stage each parsed batch in")
     return p
 
 
@@ -76,6 +78,8 @@ def main(argv=None) -> None:
         kwargs = {"available_now": args.available_now}
         if args.trigger:
             kwargs["trigger"] = args.trigger
+        if getattr(args, "stage_dir", None):
+            kwargs["stage_dir"] = args.stage_dir
         start(messages, tables, args.checkpoint, **kwargs).awaitTermination()
 
 
