@@ -111,3 +111,16 @@ def test_staged_batches_give_the_same_reports(spark, small_dir, tmp_path):
     JsonReportBatch(staged, [AD_SERVING_HOURLY], device_records=False, stage_dir=str(tmp_path / "stage"))(batch, 7)
     assert_same_rows(staged.totals(spark, AD_SERVING_HOURLY).toPandas(), kept.totals(spark, AD_SERVING_HOURLY).toPandas())
     assert_same_rows(kept.totals(spark, AD_SERVING_HOURLY).toPandas(), reports.ad_serving_hourly(spark, small_dir).toPandas())
+
+
+def test_cli_digest_and_warehouse_hour(spark, small_dir, tmp_path):
+    from adpulse.plans import warehouse
+    from adpulse.sources.replay import land_as_text_files
+    flume = land_as_text_files(read_table(spark, small_dir, "flume_lines"), str(tmp_path / "flume"), 2,
+                               ("file_name", "line_no"))
+    cli(["digest", "--input", flume, "--target", str(tmp_path / "digest")])
+    assert spark.read.parquet(str(tmp_path / "digest")).count() > 0
+    read_table(spark, small_dir, "warehouse_adlog").createOrReplaceTempView("cli_warehouse_adlog")
+    cli(["warehouse-hour", "--table", "cli_warehouse_adlog", "--hour", "3", "--out", str(tmp_path / "wh")])
+    got = spark.read.parquet(str(tmp_path / "wh" / "placement")).toPandas()
+    assert_same_rows(got, warehouse.warehouse_hour_placement(spark, small_dir, h=3).toPandas())
