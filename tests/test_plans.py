@@ -59,3 +59,15 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_hour_filter_pushed_to_scan(spark, small_dir):
     plan = _plan(ingest.warehouse_hour_rows(spark, small_dir, 3))
     assert "PushedFilters: [IsNotNull(log_hour)]" in plan or "log_hour" in plan.split("ReadSchema")[0]
+
+
+def test_totals_check_reads_and_parses_once(spark, small_dir):
+    plan = _plan(reports.report_totals_check(spark, small_dir))
+    assert plan.count("from_json(") == 1
+    assert plan.count("Expand") == 1
+
+
+def test_digest_range_partitions_items_before_joining(spark, small_dir):
+    plan = _plan(reports.placement_digest_capped(spark, small_dir))
+    assert "rangepartitioning" in plan
+    assert "collect_list" in plan
