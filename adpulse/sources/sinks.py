@@ -47,18 +47,31 @@ def write_all(writes, max_parallel: int = 8) -> None:
     """Runs independent writes (zero-argument callables) as concurrent Spark jobs.
 
     Several small outputs of one input (the reports of a batch) then share the cluster
-    instead of queueing one after another. The first failure is raised after all writes
-    have finished or failed.
+    instead of queueing one after another. The writes run on threads that inherit the
+    caller's Spark job properties, so a stopped stream cancels them with its own jobs.
+    The first failure is raised after all writes have finished or failed.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    from pyspark import InheritableThread
 
-    writes = list(writes)
-    if len(writes) <= 1 or max_parallel <= 1:
-        for w in writes:
+    pending = list(writes)
+    if len(pending) <= 1 or max_parallel <= 1:
+        for w in pending:
             w()
         return
-    with ThreadPoolExecutor(max_workers=min(max_parallel, len(writes))) as pool:
-        futures = [pool.submit(w) for w in writes]
-    errors = [f.exception() for f in futures if f.exception() is not None]
+    errors: list[BaseException] = []
+
+    def run(write) -> None:
+        try:
+            write()
+        except BaseException as error:
+            errors.append(error)
+
+    while pending:
+        wave, pending = pending[:max_parallel], pending[max_parallel:]
+        threads = [InheritableThread(target=run, args=(w,)) for w in wave]
+        for t in threads:
+            t.start()
+        for t in threads:
+            t.join()
     if errors:
         raise errors[0]

@@ -124,3 +124,20 @@ def test_cli_digest_and_warehouse_hour(spark, small_dir, tmp_path):
     cli(["warehouse-hour", "--table", "cli_warehouse_adlog", "--hour", "3", "--out", str(tmp_path / "wh")])
     got = spark.read.parquet(str(tmp_path / "wh" / "placement")).toPandas()
     assert_same_rows(got, warehouse.warehouse_hour_placement(spark, small_dir, h=3).toPandas())
+
+
+def test_write_all_runs_every_write_then_raises(spark):
+    import pytest
+
+    from adpulse.sources.sinks import write_all
+    done = []
+
+    def ok(i):
+        return lambda: done.append(spark.range(i + 1).count())
+
+    def bad():
+        raise RuntimeError("write failed")
+
+    with pytest.raises(RuntimeError, match="write failed"):
+        write_all([ok(0), bad, ok(1), ok(2)], max_parallel=2)
+    assert sorted(done) == [1, 2, 3]
