@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -24,3 +26,20 @@ def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text", limit: in
             size += n or 0
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of each value of the integer column `key`, from batches that are sorted by it."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held is not None:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
+        for a, b in itertools.pairwise(cuts):
+            yield batch.slice(a, b - a)
+        held = batch.slice(cuts[-1])
+    if held is not None:
+        yield held

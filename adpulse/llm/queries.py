@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.embedding_duplicates import embedding_duplicates
+from adpulse.llm.language_id import held_out, identify_languages, learn_languages
+from adpulse.llm.near_duplicates import near_duplicates
 from adpulse.llm.token_counts import count_section_tokens
 from adpulse.llm.token_files import read_token_files, write_token_files
 from adpulse.llm.tokenizer import tokenizer_file
@@ -28,3 +31,20 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from the labelled ones that are not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
+    return identify_languages(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), model).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles; one of each group is kept."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more; one of each group is kept."""
+    return embedding_duplicates(read_table(spark, tables_dir, "embeddings"), threshold=0.95)
