@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.embedding_duplicates import embedding_duplicates
 from adpulse.llm.language_id import held_out, identify_languages, learn_languages
+from adpulse.llm.line_templates import drop_template_lines
+from adpulse.llm.mixing import mix_sources, word_count
 from adpulse.llm.near_duplicates import near_duplicates
+from adpulse.llm.page_text import extract_page_text
 from adpulse.llm.token_counts import count_section_tokens
 from adpulse.llm.token_files import read_token_files, write_token_files
 from adpulse.llm.tokenizer import tokenizer_file
@@ -48,3 +51,19 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more; one of each group is kept."""
     return embedding_duplicates(read_table(spark, tables_dir, "embeddings"), threshold=0.95)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_page_text(read_table(spark, tables_dir, "pages"))
+
+
+def documents_without_template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that follow a template shared by ten or more documents."""
+    return drop_template_lines(read_table(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reading order of all documents in which small sources are repeated, up to four times."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("n_words"))
+    return mix_sources(docs, F.col("n_words"), max_epochs=4)
