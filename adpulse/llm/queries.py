@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.decontamination import find_leaks
 from adpulse.llm.embedding_duplicates import embedding_duplicates
 from adpulse.llm.language_id import held_out, identify_languages, learn_languages
 from adpulse.llm.line_templates import drop_template_lines
@@ -67,3 +68,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reading order of all documents in which small sources are repeated, up to four times."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("n_words"))
     return mix_sources(docs, F.col("n_words"), max_epochs=4)
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, up to a fifth of its words changed."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import regex
 
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 800_000
 
 # White space as the tokenizers define it; Python's own \s also covers four control characters.
 _WS = r"\t-\r \x85\xa0  -     　"
@@ -27,6 +27,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _stem(word: str) -> tuple[str, str]:
+    """A word in lower case without a final comma or full stop, and that mark.
+
+    Tokenizers that lower the case encode both to the tokens of the word. Only plain words are changed:
+    others could be special tokens, or have lower-case forms that depend on the letters around.
+    """
+    stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") else (word, "")
+    return (stem.lower(), mark) if stem.isalpha() and "Σ" not in stem else (word, "")
+
+
 class TextEncoder:
     """Encodes texts with the tokenizer in one file of the `tokenizers` library."""
 
@@ -39,7 +49,7 @@ class TextEncoder:
         self._spans: dict[str, bytes] = {}
 
     def ids(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """Token ids of each text, for tokenizers that drop white space."""
+        """Token ids of each text, for tokenizers that lower the case and drop white space."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         known = self._remember(self._ids, split, self._encode_words)
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4") for words in split]
@@ -65,18 +75,22 @@ class TextEncoder:
             known.clear()
             known.update(recent)
         new = list(needed.difference(known))
-        known.update(zip(new, encode(new), strict=True))
+        known.update(list(zip(new, encode(new), strict=True)))
         return known
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of each word; words are encoded many at a time and told apart by where their tokens lie."""
-        for i in range(0, len(words), 1000):
-            some = words[i : i + 1000]
+        """Ids of each word, from one encoding of each distinct stem."""
+        parts = [_stem(w) for w in words]
+        ids = self._ids
+        stems = list(({s for s, _ in parts} | {m for _, m in parts}).difference(ids))
+        for i in range(0, len(stems), 1000):
+            some = stems[i : i + 1000]
             code = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
             ends = np.cumsum([len(w) + 1 for w in some])
-            cuts = 4 * np.searchsorted([a for a, _ in code.offsets], ends)
-            ids = np.array(code.ids, dtype="<u4").tobytes()
-            yield from (ids[a:b] for a, b in itertools.pairwise([0, *cuts.tolist()]))
+            cuts = 4 * np.searchsorted(np.fromiter((a for a, _ in code.offsets), np.int64), ends)
+            found = np.array(code.ids, dtype="<u4").tobytes()
+            ids.update(zip(some, (found[a:b] for a, b in itertools.pairwise([0, *cuts.tolist()])), strict=True))
+        return (ids[stem] + ids[mark] for stem, mark in parts)
 
     def _locate_tokens(self, pieces: list[str]) -> Iterator[bytes]:
         for code in self._tokenizer.encode_batch(pieces, add_special_tokens=False):
