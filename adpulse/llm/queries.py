@@ -16,6 +16,7 @@ from adpulse.llm.line_templates import drop_template_lines
 from adpulse.llm.mixing import mix_sources, word_count
 from adpulse.llm.near_duplicates import near_duplicates
 from adpulse.llm.page_text import extract_page_text
+from adpulse.llm.repeated_text import drop_repeated_text
 from adpulse.llm.token_counts import count_section_tokens
 from adpulse.llm.token_files import read_token_files, write_token_files
 from adpulse.llm.tokenizer import tokenizer_file
@@ -73,3 +74,9 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, up to a fifth of its words changed."""
     return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    cleaned = drop_repeated_text(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
