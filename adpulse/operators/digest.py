@@ -52,6 +52,8 @@ def ordered_concat(items: DataFrame, keys, item: str = "item", sep: str = ", ",
         F.array_sort(F.collect_list(F.struct(F.col(item).alias("v"), F.col("_n").alias("n")))).alias("_items"),
         F.sum("_n").alias("_count"))
     if limit is not None:
+        # Each distinct item counts at least once, so a chunk needs no more than its first ones.
+        pieces = pieces.withColumn("_items", F.slice("_items", 1, limit))
         before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
         pieces = pieces.withColumn("_before", F.coalesce(F.sum("_count").over(before), F.lit(0)))
         pieces = pieces.where(F.col("_before") < limit)

@@ -16,6 +16,7 @@ Counting rules:
 
 from __future__ import annotations
 
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -196,73 +197,34 @@ def top_ads_daily(events: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("log_date", F.col("rank").cast("int").alias("rank"), "ad_id", "expose_count")
 
 
-def build_reports_together(events: DataFrame, specs) -> DataFrame:
-    """Several reports in one aggregation (GROUPING SETS), so the input is read once.
-
-    Returns one row per group of every report: ``_report`` (index into ``specs``), the
-    union of all key columns (null where a report does not use a key), and the measures
-    ``_clicks`` (action exactly 'click'), ``_exposes`` (exactly 'expose') and ``_events``
-    (any action). Partial aggregation still happens before the single shuffle.
-    """
-    sources = {}
-    for spec in specs:
-        for _, src in spec.keys:
-            name = src if isinstance(src, str) else f"_{type(src).__name__}_{src.column}"
-            sources[name] = _src(src).alias(name)
-    action = F.col("action").alias("_action")
-    projected = events.select(*sources.values(), action)
-
-    def names(spec):
-        return [src if isinstance(src, str) else f"_{type(src).__name__}_{src.column}" for _, src in spec.keys]
-
-    all_cols = list(sources)
-    sets = [[F.col(c) for c in names(spec)] for spec in specs]
-    grouped = projected.groupingSets(sets, *[F.col(c) for c in all_cols]).agg(
-        F.grouping_id().alias("_gid"),
-        F.count_if(F.col("_action") == F.lit("click")).alias("_clicks"),
-        F.count_if(F.col("_action") == F.lit("expose")).alias("_exposes"),
-        F.count(F.lit(1)).alias("_events"))
-    gid_of = {}
-    for i, spec in enumerate(specs):
-        used = set(names(spec))
-        gid = 0
-        for c in all_cols:
-            gid = (gid << 1) | (0 if c in used else 1)
-        gid_of[gid] = i
-    report = F.lit(None).cast("int")
-    for gid, i in gid_of.items():
-        report = F.when(F.col("_gid") == F.lit(gid), F.lit(i)).otherwise(report)
-    return grouped.withColumn("_report", report).drop("_gid")
-
-
 def report_totals_check(events: DataFrame) -> DataFrame:
     """Per date and hour, the totals of the five hourly reports and whether they agree.
 
-    The five reports are computed in one pass over the events (see
-    :func:`build_reports_together`); each report's rows are then summed per date and hour
-    and the five sets of totals compared with the number of complete events.
+    Each report is built as it is published, then summed per date and hour. The events are
+    read once for each report, so a caller with costly events should pass a written table.
     """
-    specs = JSON_HOURLY_REPORTS
-    rows = build_reports_together(events, specs)
-    c = F.col
-
-    def total(i: int, measure: str) -> F.Column:
-        return F.sum(F.when(c("_report") == F.lit(i), c(measure))).cast("bigint")
-
-    p, s, a, d, m = range(5)
-    totals = rows.groupBy(c("date").alias("log_date"), c("hour").alias("log_hour")).agg(
-        total(p, "_events").alias("complete_events"),
-        total(p, "_clicks").alias("click_total"), total(p, "_exposes").alias("expose_total"),
-        total(s, "_clicks").alias("s_clicks"), total(s, "_exposes").alias("s_exposes"),
-        total(a, "_clicks").alias("a_clicks"), total(a, "_exposes").alias("a_exposes"),
-        total(d, "_events").alias("d_events"), total(m, "_events").alias("m_events"))
-    consistent = (
-        c("s_clicks").eqNullSafe(c("click_total")) & c("s_exposes").eqNullSafe(c("expose_total"))
-        & c("a_clicks").eqNullSafe(c("click_total")) & c("a_exposes").eqNullSafe(c("expose_total"))
-        & c("d_events").eqNullSafe(c("complete_events")) & c("m_events").eqNullSafe(c("complete_events"))
-    )
-    return totals.select("log_date", "log_hour", "complete_events", "click_total", "expose_total",
-                         consistent.alias("consistent"))
+    def totals(report: DataFrame, name: str, measures) -> DataFrame:
+        sums = F.create_map(*[x for m in measures for x in (F.lit(m), F.sum(m).cast("bigint"))])
+        return report.groupBy("log_date", "log_hour").agg(sums.alias("sums")).withColumn("report", F.lit(name))
+
+    rows = [totals(build_report(events, spec), spec.name, spec.measures) for spec in JSON_HOURLY_REPORTS]
+    counted = events.select(F.col("date").alias("log_date"), F.col("hour").alias("log_hour"), F.lit(1).alias("events"))
+    rows.append(totals(counted, "events", ["events"]))
+    merged = reduce(DataFrame.unionByName, rows).groupBy("log_date", "log_hour").agg(
+        F.map_from_entries(F.collect_list(F.struct("report", "sums"))).alias("of"))
+
+    def total(name: str, measure: str) -> Column:
+        return F.col("of")[name][measure]
+
+    complete = total("events", "events")
+    clicks, exposes = (total(PLACEMENT_HOURLY.name, m) for m in ("click_count", "expose_count"))
+    agree = F.lit(True)
+    for spec in JSON_HOURLY_REPORTS:
+        expected = (clicks, exposes) if len(spec.measures) == 2 else (complete,)
+        for measure, value in zip(spec.measures, expected, strict=True):
+            agree &= total(spec.name, measure).eqNullSafe(value)
+    return merged.select("log_date", "log_hour", complete.alias("complete_events"), clicks.alias("click_total"),
+                         exposes.alias("expose_total"), agree.alias("consistent"))
 
 
 def device_reach(events: DataFrame, keys, device: str = "device_fingerprint",

@@ -6,8 +6,9 @@ All times are wall-clock ``timestamp_ntz`` values; no time-zone conversion happe
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.timekeys import parse_event_time, text_hour_key
@@ -18,20 +19,19 @@ INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 def add_time_keys(events: DataFrame, col: str = "time") -> DataFrame:
     """Adds ``event_ts`` and the bucket keys ``day_key`` (yyyy-MM-dd), ``day_key_compact``
     (yyyyMMdd), ``hour_key`` (textual date_hour) and ``minute_key`` (yyyyMMddHHmm)."""
-    ts = parse_event_time(col)
-    with_ts = events.withColumn("event_ts", ts)
+    with_ts = events.withColumn("event_ts", parse_event_time(col))
+    # Formatting functions would first read the wall-clock time in the session's zone; its text does not.
+    text = F.col("event_ts").cast("string")
     return with_ts.withColumns({
-        "day_key": F.date_format("event_ts", "yyyy-MM-dd"),
-        "day_key_compact": F.date_format("event_ts", "yyyyMMdd"),
+        "day_key": F.substring(text, 1, 10),
+        "day_key_compact": F.translate(F.substring(text, 1, 10), "-", ""),
         "hour_key": text_hour_key(col),
-        "minute_key": F.date_format("event_ts", "yyyyMMddHHmm"),
+        "minute_key": F.translate(F.substring(text, 1, 16), "- :", ""),
     })
 
 
 def _ntz(value) -> F.Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def select_time_range(events: DataFrame, after, before, ts: str = "event_ts") -> DataFrame:
@@ -41,7 +41,9 @@ def select_time_range(events: DataFrame, after, before, ts: str = "event_ts") ->
 
 def elapsed_seconds(end, start) -> F.Column:
     """``end - start`` in whole seconds, truncated toward zero; 0 on null or int overflow."""
-    secs = F.timestamp_diff("SECOND", start, end)
+    span = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    parts = [F.extract(F.lit(unit), span).cast("decimal(20,6)") * size for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))]
+    secs = reduce(Column.__add__, parts).cast("bigint")
     fits = (secs >= F.lit(INT_MIN)) & (secs <= F.lit(INT_MAX))
     return F.coalesce(F.when(fits, secs.cast("int")), F.lit(0))
 
@@ -74,7 +76,8 @@ def late_event_counts(events: DataFrame, broker_ts: str = "kafka_ts", ts: str =
                       late_after_seconds: int = 3600) -> DataFrame:
     """Per event hour, events and those that reached the broker over an hour late."""
     timed = events.where(F.col(ts).isNotNull())
-    hour = F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz").alias("event_hour")
+    zero = F.lit(0)
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), zero, zero).alias("event_hour")
     late = F.col(broker_ts) > F.col(ts) + F.make_dt_interval(secs=F.lit(late_after_seconds))
     return timed.groupBy(hour).agg(F.count(F.lit(1)).alias("events"),
                                    F.count_if(F.coalesce(late, F.lit(False))).alias("late_events"))

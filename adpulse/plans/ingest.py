@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import parse, validate
 from adpulse.schemas import EVENT_KEYS, MESSAGE_POSITION, REPORT_FIELDS
-from adpulse.sources.tables import read_table, spread_small_input
+from adpulse.sources.tables import read_table
 
 AD_MESSAGES = "ad_messages"
 FLUME_LINES = "flume_lines"
@@ -14,11 +14,8 @@ WAREHOUSE_ADLOG = "warehouse_adlog"
 
 
 def ad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed ad topic, spread over the cores first if it scans as too few partitions.
-
-    Rows are spread by a hash of the message text, so the spread reads no extra columns.
-    """
-    return spread_small_input(read_table(spark, tables_dir, AD_MESSAGES), ("value",))
+    """The landed ad topic."""
+    return read_table(spark, tables_dir, AD_MESSAGES)
 
 
 def parsed_events(spark: SparkSession, tables_dir: str, carry=MESSAGE_POSITION, keys=EVENT_KEYS) -> DataFrame:
@@ -98,11 +95,11 @@ def warehouse_pipe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_ad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (topic, partition, offset): broker redeliveries collapse, resent events stay.
 
-    Rows equal in these three columns are copies, so any one of them represents the group.
+    Rows equal in these three columns are copies in all columns, so comparing whole rows gives the same.
     """
     msgs = ad_messages(spark, tables_dir).select(
         "topic", "kafka_partition", "kafka_offset", "msg_key", "value", "kafka_ts")
-    return msgs.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    return msgs.distinct()
 
 
 # Reference SQL (DuckDB) for the queries above, over the tables registered as views.

@@ -26,12 +26,9 @@ from adpulse.plans.reports import DIGEST_ITEMS_SQL
 from adpulse.schemas import EVENT_KEYS, REPORT_FIELDS
 from adpulse.sources.replay import land_as_text_files
 from adpulse.sources.sinks import overwrite_parquet, write_all
-from adpulse.sources.tables import read_table, read_text_lines, spread_small_input
+from adpulse.sources.tables import read_table, read_text_lines
 from adpulse.workspace import new_run_dir
 
-# Text files a landed line table is laid out as before a file-based job runs over it.
-TEXT_FILES = 4
-
 
 def summarize_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rows) per written table; each count is a distributed aggregate."""
@@ -51,7 +48,7 @@ def json_batch_job(lines: DataFrame, out_dir: str, reports=R.JSON_HOURLY_REPORTS
     over all device events with ``distinct_devices``. Returns ``{table: path}``.
     """
     stage = stage_dir or f"{out_dir}/_parsed"
-    expanded = expand_json(spread_small_input(lines, ("value",)), EVENT_KEYS, carry=["value"])
+    expanded = expand_json(lines, EVENT_KEYS, carry=["value"])
     staged = expanded.select(json_class(REPORT_FIELDS).alias("_class"), *EVENT_KEYS)
     staged.write.mode("overwrite").parquet(stage)
     spark = lines.sparkSession
@@ -90,7 +87,7 @@ def json_batch_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     the files, and returns one summary row per table written."""
     run = new_run_dir(spark, "json_batch_job")
     messages = read_table(spark, tables_dir, AD_MESSAGES)
-    logs = land_as_text_files(messages, f"{run}/logs", TEXT_FILES, ("kafka_partition", "kafka_offset"))
+    logs = land_as_text_files(messages, f"{run}/logs")
     written = json_batch_job(read_text_lines(spark, logs), f"{run}/out")
     return summarize_tables({n: spark.read.parquet(p) for n, p in written.items()})
 
@@ -107,7 +104,7 @@ def pipe_batch_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark.catalog.createTable(name, path=f"{run}/{spec.name}", source="parquet", schema=StructType.fromDDL(ddl))
         names[spec.name] = name
     collected = read_table(spark, tables_dir, FLUME_LINES)
-    files = land_as_text_files(collected, f"{run}/flume", TEXT_FILES, ("file_name", "line_no"))
+    files = land_as_text_files(collected, f"{run}/flume")
     pipe_batch_job(read_text_lines(spark, files), names["pipe_placement_hourly"], names["pipe_ad_serving_hourly"])
     return summarize_tables({n: spark.table(t) for n, t in names.items()})
 
@@ -117,7 +114,7 @@ def placement_digest_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     over them, and returns the target table."""
     run = new_run_dir(spark, "placement_digest_job")
     collected = read_table(spark, tables_dir, FLUME_LINES)
-    files = land_as_text_files(collected, f"{run}/flume", TEXT_FILES, ("file_name", "line_no"))
+    files = land_as_text_files(collected, f"{run}/flume")
     placement_digest_job(read_text_lines(spark, files), f"{run}/digest")
     return spark.read.parquet(f"{run}/digest")
 

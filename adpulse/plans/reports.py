@@ -20,6 +20,8 @@ from adpulse.plans.ingest import (
 from adpulse.plans.ingest import DEVICE_EVENTS_SQL, DEVICE_EVENTS_WITH_MAC_SQL
 from adpulse.schemas import DEVICE_FIELDS_WITH_MAC, DEVICE_RECORD, NOT_OBTAINED
 from adpulse.sources.tables import read_table
+from adpulse.sources.sinks import append_parquet
+from adpulse.workspace import new_run_dir
 
 
 def _sources(spec: R.ReportSpec) -> tuple:
@@ -139,23 +141,39 @@ APPROX_LG_K = 12
 
 
 def media_device_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct devices per date, hour and media (HyperLogLog++)."""
+    """Approximate distinct devices per date, hour and media (HLL sketches)."""
     events = complete_events(spark, tables_dir, extra=("device_fingerprint",))
     return R.device_reach(events, _MEDIA_HOUR, approx_lg_k=APPROX_LG_K)
 
 
+_AD_DAY = (("log_date", "date"), ("ad_id", "ad_id"))
+
+
+def _known_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete events with the user id as ``_user``, null where it names nobody."""
+    known = nonblank("user_id") & (F.col("user_id") != F.lit("null"))
+    return complete_events(spark, tables_dir, extra=("user_id",)).withColumn("_user", F.when(known, F.col("user_id")))
+
+
 def ad_unique_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct users per date and ad, ignoring missing, blank and 'null' ids."""
-    events = complete_events(spark, tables_dir, extra=("user_id",))
-    known = events.withColumn("_user", F.when(nonblank("user_id") & (F.col("user_id") != F.lit("null")),
-                                              F.col("user_id")))
-    return R.device_reach(known, (("log_date", "date"), ("ad_id", "ad_id")), device="_user",
+    return R.device_reach(_known_users(spark, tables_dir), _AD_DAY, device="_user",
                           approx_lg_k=APPROX_LG_K, out="user_reach")
 
 
 def report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per date and hour, whether the five hourly reports agree on their totals."""
-    return R.report_totals_check(complete_events(spark, tables_dir, extra=("user_id",)))
+    """Per date and hour, whether the five hourly reports agree on their totals.
+
+    The complete events are parsed and written once; each report then reads its own columns.
+    """
+    path = f"{new_run_dir(spark, 'report_totals_check')}/events"
+    append_parquet(complete_events(spark, tables_dir, extra=("user_id",)), path)
+    return R.report_totals_check(spark.read.parquet(path))
+
+
+def ad_reach_daily_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct users per date and ad, ignoring missing, blank and 'null' ids."""
+    return R.device_reach(_known_users(spark, tables_dir), _AD_DAY, device="_user", out="user_reach")
 
 
 # Reference SQL (DuckDB) for the queries above.
@@ -213,6 +231,11 @@ MEDIA_DEVICE_REACH_HOURLY_SQL = f"""SELECT date AS log_date, hour AS log_hour, m
                            THEN device_fingerprint END) AS BIGINT) AS device_reach
 FROM ({COMPLETE_AD_EVENTS_SQL}) GROUP BY 1, 2, 3"""
 
+AD_REACH_DAILY_EXACT_SQL = f"""SELECT date AS log_date, ad_id,
+  CAST(count(DISTINCT CASE WHEN coalesce(regexp_matches(user_id, {_BLANK_FREE}), false) AND user_id <> 'null'
+                           THEN user_id END) AS BIGINT) AS user_reach
+FROM ({COMPLETE_AD_EVENTS_SQL}) GROUP BY 1, 2"""
+
 _DEVICE_RECORD_SQL = ",\n  ".join(
     [f"{src} AS {out}" for out, src in DEVICE_RECORD[:3]]
     + [f"CASE WHEN {src} IS NULL OR {src} = '' THEN '{NOT_OBTAINED}' ELSE {src} END AS {out}"

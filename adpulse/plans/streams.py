@@ -1,6 +1,6 @@
 """Streaming queries run over a landed table replayed as a stream.
 
-Each function lays the landed table out as ordered slices below a fresh run folder,
+Each function lays the landed table out as files below a fresh run folder,
 streams them through the production streaming job with ``availableNow`` (the job's
 processing-time trigger is for live topics), waits for the stream to drain, and returns
 what the job appended, read back from its output tables. Report outputs are partial
@@ -18,7 +18,7 @@ from adpulse.operators import reports as R
 from adpulse.plans.ingest import AD_MESSAGES, FLUME_LINES
 from adpulse.plans.jobs import summarize_tables
 from adpulse.schemas import DEVICE_RECORD_COLUMNS
-from adpulse.sources.replay import land_for_replay, replay_stream
+from adpulse.sources.replay import BATCH_BYTES, FILE_ROWS, land_for_replay, replay_stream
 from adpulse.sources.tables import read_table
 from adpulse.streaming import handlers as H
 from adpulse.streaming.jobs import json_stream_job, pipe_stream_job, profile_extract_stream
@@ -26,9 +26,9 @@ from adpulse.streaming.outputs import ParquetBatchTables
 from adpulse.workspace import new_run_dir
 
 PROFILE_MESSAGES = "profile_messages"
-REPLAY_SLICES = 2
-# The restart check stops after the first batch; more slices leave input for the second run.
-RESTART_SLICES = 4
+# The restart check stops after its first batch: small files and batches leave input for the second run.
+RESTART_FILE_ROWS = 1_000
+RESTART_BATCH_BYTES = 1 << 10
 RESTART_TRIGGER = "60 seconds"
 
 DEVICE_RECORD_DDL = ", ".join(f"{c} string" for c in DEVICE_RECORD_COLUMNS)
@@ -39,17 +39,17 @@ class Replay:
     """A landed table laid out for replay, with a checkpoint and output tables."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, table: str, job: str,
-                 slices: int = REPLAY_SLICES, order=("kafka_partition", "kafka_offset")):
+                 file_rows: int = FILE_ROWS):
         self.spark = spark
         self.run = new_run_dir(spark, job)
         source = read_table(spark, tables_dir, table)
         self.schema = source.schema
-        land_for_replay(source, f"{self.run}/landing", slices, order)
+        land_for_replay(source, f"{self.run}/landing", file_rows)
         self.checkpoint = f"{self.run}/checkpoint"
         self.tables = ParquetBatchTables(f"{self.run}/tables")
 
-    def stream(self, files_per_batch: int = 1) -> DataFrame:
-        return replay_stream(self.spark, f"{self.run}/landing", self.schema, files_per_batch)
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        return replay_stream(self.spark, f"{self.run}/landing", self.schema, batch_bytes)
 
     def read(self, name: str, ddl: str) -> DataFrame:
         return self.tables.read(self.spark, name, ddl)
@@ -106,8 +106,8 @@ def ad_serving_stream_restart(spark: SparkSession, tables_dir: str, poll_seconds
     every message is counted once either way.
     """
     spec = R.AD_SERVING_HOURLY
-    replay = Replay(spark, tables_dir, AD_MESSAGES, "ad_serving_stream_restart", slices=RESTART_SLICES)
-    first = json_stream_job(replay.stream(), replay.tables, replay.checkpoint, reports=[spec],
+    replay = Replay(spark, tables_dir, AD_MESSAGES, "ad_serving_stream_restart", file_rows=RESTART_FILE_ROWS)
+    first = json_stream_job(replay.stream(RESTART_BATCH_BYTES), replay.tables, replay.checkpoint, reports=[spec],
                             device_records=False, trigger=RESTART_TRIGGER)
     deadline = time.monotonic() + timeout_seconds
     while not any(p.get("numInputRows", 0) > 0 for p in first.recentProgress):
@@ -134,7 +134,7 @@ def json_stream_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pipe_report_stream(spark, tables_dir, spec: R.ReportSpec) -> DataFrame:
-    replay = Replay(spark, tables_dir, FLUME_LINES, f"{spec.name}_stream", order=("line_id",))
+    replay = Replay(spark, tables_dir, FLUME_LINES, f"{spec.name}_stream")
     pipe_stream_job(replay.stream(), replay.tables, replay.checkpoint, reports=[spec],
                     available_now=True).awaitTermination()
     return replay.tables.totals(spark, spec)
@@ -152,7 +152,7 @@ def pipe_ad_serving_hourly_stream(spark: SparkSession, tables_dir: str) -> DataF
 
 def pipe_stream_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full pipe stream job over the replayed lines; one summary row per table."""
-    replay = Replay(spark, tables_dir, FLUME_LINES, "pipe_stream_job", order=("line_id",))
+    replay = Replay(spark, tables_dir, FLUME_LINES, "pipe_stream_job")
     pipe_stream_job(replay.stream(), replay.tables, replay.checkpoint, available_now=True).awaitTermination()
     tables = {spec.name: replay.read(spec.name, spec.ddl) for spec in R.PIPE_HOURLY_REPORTS}
     tables[H.PIPE_REJECTS] = replay.read(H.PIPE_REJECTS, REJECT_DDL)

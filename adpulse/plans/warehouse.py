@@ -64,14 +64,21 @@ def warehouse_hour_job(table: DataFrame, hour: int, placement_path: str, serving
                lambda: append_parquet(hour_serving(table, hour), serving_path)])
 
 
+def _appended(report: DataFrame, name: str) -> DataFrame:
+    """Appends a report to a table of this run and reads the table back."""
+    path = f"{new_run_dir(report.sparkSession, f'warehouse_hour_{name}')}/{name}"
+    append_parquet(report, path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
+
 def warehouse_hour_placement(spark: SparkSession, tables_dir: str, h: int = 3) -> DataFrame:
     """Placement clicks and exposes of hour ``h`` (outside 0-22 means 23) over all days."""
-    return hour_placement(read_table(spark, tables_dir, WAREHOUSE_ADLOG), h)
+    return _appended(hour_placement(read_table(spark, tables_dir, WAREHOUSE_ADLOG), h), "placement")
 
 
 def warehouse_hour_serving(spark: SparkSession, tables_dir: str, h: int = 3) -> DataFrame:
     """Ad-serving clicks and exposes of hour ``h`` (outside 0-22 means 23) over all days."""
-    return hour_serving(read_table(spark, tables_dir, WAREHOUSE_ADLOG), h)
+    return _appended(hour_serving(read_table(spark, tables_dir, WAREHOUSE_ADLOG), h), "serving")
 
 
 def warehouse_placement_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

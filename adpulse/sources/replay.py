@@ -1,10 +1,9 @@
 """Replaying landed tables: as a stream, or as the text files they were collected from.
 
 Message tables landed from a topic can be fed back through the streaming jobs, for
-backfills and for checking a streaming job against its batch counterpart. The table is
-laid out once as ordered Parquet slices (contiguous offset ranges per file, written by
-Spark in parallel), and a file stream reads a bounded number of slices per micro-batch.
-Rows are copied unchanged.
+backfills and for checking a streaming job against its batch counterpart. The table's own
+scan tasks write it as files of a bounded number of rows, without a shuffle, and a file
+stream reads a bounded number of bytes per micro-batch. Rows are copied unchanged.
 """
 
 from __future__ import annotations
@@ -12,26 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def land_for_replay(table: DataFrame, folder: str, slices: int, order=("kafka_partition", "kafka_offset")) -> str:
-    """Writes ``table`` to ``folder`` as ``slices`` files, each a contiguous range of ``order``."""
-    table.repartitionByRange(slices, *order).write.mode("errorifexists").parquet(folder)
+FILE_ROWS = 1_000_000
+BATCH_BYTES = 1 << 30
+
+
+def land_for_replay(table: DataFrame, folder: str, file_rows: int = FILE_ROWS) -> str:
+    """Writes ``table`` to ``folder`` in files of at most ``file_rows`` rows."""
+    table.write.mode("errorifexists").option("maxRecordsPerFile", file_rows).parquet(folder)
     return folder
 
 
-def replay_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame over the slices in ``folder``, ``files_per_batch`` per batch."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", str(files_per_batch))
-            .parquet(folder))
+def replay_stream(spark: SparkSession, folder: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A streaming DataFrame over the files in ``folder``: up to ``batch_bytes``, or one larger file, per batch."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def land_as_text_files(table: DataFrame, folder: str, files: int, order, value: str = "value",
-                       line_sep: str = "\n") -> str:
-    """Writes ``table``'s ``value`` lines to ``folder`` as ``files`` text files, in ``order``.
+def land_as_text_files(table: DataFrame, folder: str, value: str = "value", line_sep: str = "\n") -> str:
+    """Writes ``table``'s ``value`` lines to ``folder`` as text files, one for each task of its scan.
 
     This lays a landed line table out again the way its collector wrote it, so file-based
     jobs can be run over it. A null value becomes an empty line.
     """
-    ordered = table.repartitionByRange(files, *order).sortWithinPartitions(*order).select(value)
-    ordered.write.mode("errorifexists").option("lineSep", line_sep).text(folder)
+    table.select(value).write.mode("errorifexists").option("lineSep", line_sep).text(folder)
     return folder

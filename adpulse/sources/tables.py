@@ -33,21 +33,3 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> Dat
 def read_log_table(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
     """A catalog (warehouse) table; the name is an identifier, never spliced into SQL text."""
     return spark.table(f"{database}.{table}" if database else table)
-
-
-def spread_small_input(df: DataFrame, keys=(), min_partitions: int | None = None) -> DataFrame:
-    """Spreads an input that arrives in fewer partitions than the cluster has cores.
-
-    A small landed file (one Parquet row group) scans as a single task, which would make
-    a CPU-heavy step such as JSON parsing run on one core. Such inputs are redistributed
-    (hash of ``keys``, or round robin) before that step. Large inputs already scan as many
-    partitions and pass through unchanged, without a shuffle.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # sessions without RDD access (Spark Connect) keep their input as it is
-    if current >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)

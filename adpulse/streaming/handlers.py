@@ -21,7 +21,6 @@ from adpulse.schemas import (
     DEVICE_FIELDS_WITH_MAC, DEVICE_RECORD, EVENT_KEYS, MESSAGE_POSITION, PIPE_POSITIONS, REPORT_FIELDS,
 )
 from adpulse.sources.sinks import write_all
-from adpulse.sources.tables import spread_small_input
 
 JSON_REJECTS = "json_reject_counts"
 PIPE_REJECTS = "pipe_reject_counts"
@@ -78,7 +77,6 @@ class JsonReportBatch:
         return tuple(k for k in EVENT_KEYS if k in set(fields))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = spread_small_input(batch, ("value",))
         expanded = expand_json(batch, self.keys, carry=[*MESSAGE_POSITION, "value"])
         # The raw text is only needed to classify the row; the kept batch holds the fields.
         classified = expanded.withColumn("_class", json_class(self.required)).drop("value")

@@ -38,6 +38,7 @@ CASES = [
     (reports.ad_serving_daily, reports.AD_SERVING_DAILY_SQL),
     (reports.ad_click_rate_daily, reports.AD_CLICK_RATE_DAILY_SQL),
     (reports.top_ads_daily, reports.TOP_ADS_DAILY_SQL),
+    (reports.ad_reach_daily_exact, reports.AD_REACH_DAILY_EXACT_SQL),
     (reports.platform_activity_daily, reports.PLATFORM_ACTIVITY_DAILY_SQL),
     (reports.audience_region_daily, reports.AUDIENCE_REGION_DAILY_SQL),
     (reports.media_device_reach_hourly, reports.MEDIA_DEVICE_REACH_HOURLY_SQL),

@@ -51,3 +51,17 @@ def test_daily_rollups_equal_hourly_sums(spark, medium_dir):
     platform = reports.device_activity_hourly(spark, medium_dir).groupBy("log_date", "platform").agg(
         F.sum("dev_count").alias("events"))
     assert platform.exceptAll(reports.platform_activity_daily(spark, medium_dir)).count() == 0
+
+
+def test_totals_check_flags_a_report_with_another_rule(spark, small_dir, monkeypatch):
+    from dataclasses import replace
+
+    from adpulse.operators import reports as R
+    from adpulse.plans.ingest import complete_events
+
+    events = complete_events(spark, small_dir, extra=("user_id",)).cache()
+    assert R.report_totals_check(events).where("NOT consistent").count() == 0
+    broken = [replace(s, rule="non_click") if s.name == "ad_serving_hourly" else s for s in R.JSON_HOURLY_REPORTS]
+    monkeypatch.setattr(R, "JSON_HOURLY_REPORTS", broken)
+    assert R.report_totals_check(events).where("NOT consistent").count() > 0
+    events.unpersist()

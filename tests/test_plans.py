@@ -40,15 +40,6 @@ def test_report_aggregates_partially_before_one_shuffle(spark, small_dir):
     assert plan.count("ENSURE_REQUIREMENTS") == 1
 
 
-def test_small_input_spread_only_when_needed(spark, small_dir):
-    from adpulse.sources.tables import read_table, spread_small_input
-    table = read_table(spark, small_dir, "ad_messages")
-    wide = table.repartition(spark.sparkContext.defaultParallelism)
-    assert spread_small_input(wide) is wide
-    spread = spread_small_input(table, ("kafka_partition", "kafka_offset"))
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-
-
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(reports.pipe_placement_hourly(spark, small_dir))
     assert "ReadSchema: struct<value:string>" in plan
@@ -56,18 +47,21 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<value:string>" in plan
 
 
-def test_hour_filter_pushed_to_scan(spark, small_dir):
-    plan = _plan(ingest.warehouse_hour_rows(spark, small_dir, 3))
-    assert "PushedFilters: [IsNotNull(log_hour)]" in plan or "log_hour" in plan.split("ReadSchema")[0]
+def test_hour_rows_need_no_shuffle(spark, small_dir):
+    assert "Exchange" not in _plan(ingest.warehouse_hour_rows(spark, small_dir, 3))
 
 
-def test_totals_check_reads_and_parses_once(spark, small_dir):
-    plan = _plan(reports.report_totals_check(spark, small_dir))
-    assert plan.count("from_json(") == 1
-    assert plan.count("Expand") == 1
+def test_totals_check_reads_written_events(spark, small_dir):
+    assert "from_json(" not in _plan(reports.report_totals_check(spark, small_dir))
 
 
 def test_digest_range_partitions_items_before_joining(spark, small_dir):
     plan = _plan(reports.placement_digest_capped(spark, small_dir))
     assert "rangepartitioning" in plan
     assert "collect_list" in plan
+
+
+def test_capped_digest_cuts_item_lists_before_they_meet(spark, small_dir):
+    df = reports.placement_digest_capped(spark, small_dir)
+    below_window = df._jdf.queryExecution().optimizedPlan().toString().split("Window [")[-1]
+    assert "slice(" in below_window

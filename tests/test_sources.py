@@ -116,8 +116,7 @@ def test_staged_batches_give_the_same_reports(spark, small_dir, tmp_path):
 def test_cli_digest_and_warehouse_hour(spark, small_dir, tmp_path):
     from adpulse.plans import warehouse
     from adpulse.sources.replay import land_as_text_files
-    flume = land_as_text_files(read_table(spark, small_dir, "flume_lines"), str(tmp_path / "flume"), 2,
-                               ("file_name", "line_no"))
+    flume = land_as_text_files(read_table(spark, small_dir, "flume_lines"), str(tmp_path / "flume"))
     cli(["digest", "--input", flume, "--target", str(tmp_path / "digest")])
     assert spark.read.parquet(str(tmp_path / "digest")).count() > 0
     read_table(spark, small_dir, "warehouse_adlog").createOrReplaceTempView("cli_warehouse_adlog")

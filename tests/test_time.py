@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from adpulse.operators.timeops import add_time_keys, elapsed_seconds, select_day, select_time_range
+from adpulse.operators.timeops import add_time_keys, elapsed_seconds, late_event_counts, select_day, select_time_range
 
 
 def _keys(spark, texts):
@@ -56,3 +56,19 @@ def test_late_means_strictly_more_than_an_hour(spark):
     df = spark.createDataFrame(rows, "event_ts timestamp_ntz, kafka_ts timestamp_ntz")
     got = late_event_counts(df).collect()
     assert [(r["event_hour"], r["events"], r["late_events"]) for r in got] == [(base, 4, 2)]
+
+
+def test_session_zone_changes_nothing(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # This zone has no 02:30 on that day.
+        row = _keys(spark, ["2026-03-08 02:30:00", "2026-03-08 02:30:00\n"])
+        assert row["2026-03-08 02:30:00"]["minute_key"] == "202603080230"
+        assert row["2026-03-08 02:30:00\n"]["event_ts"] is None
+        df = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:00' AS event_ts, timestamp_ntz'2026-03-08 04:30:00' AS kafka_ts")
+        assert df.select(elapsed_seconds(F.col("kafka_ts"), F.col("event_ts"))).first()[0] == 7200
+        assert late_event_counts(df).selectExpr("CAST(event_hour AS string)", "late_events").first()[:] == ("2026-03-08 02:00:00", 1)
+        assert select_time_range(df, "2026-03-08 02:00:00", "2026-03-08 02:45:00").count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
