@@ -103,8 +103,10 @@ def learn_languages(labelled: DataFrame, sample_docs: int = 8_000, sample_ngrams
     without text or language teach nothing. Languages are ordered by how many sampled documents have them,
     so that a text without any known n-gram gets the most frequent one.
     """
-    rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sample = rows.orderBy(F.xxhash64("text"), "lang").limit(sample_docs)
+    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("*").alias("draw"))
+    # Only the hashes are sorted; the texts stay where they are until the sample is known.
+    last = rows.select("draw").orderBy("draw").limit(sample_docs).agg(F.max("draw")).first()[0]
+    sample = rows.where(F.col("draw") <= F.lit(last).cast("long")).limit(sample_docs)
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import regex
 
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 900_000
 
 # White space as the tokenizers define it; Python's own \s also covers four control characters.
 _WS = r"\t-\r \x85\xa0  -     　"
