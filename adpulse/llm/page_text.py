@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.arrow import text_slices
+from adpulse.llm.components import written
 
 MIN_PAGES = 10
 
@@ -177,7 +178,8 @@ def extract_page_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
             kinds = pa.int64(), pa.string(), pa.int64(), pa.int64()
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["page_id", "host", "content", "subtree"])
 
-    parts = rows.select(F.col("page_id").cast("long"), "host", "html").mapInArrow(subtrees, "page_id long, host string, content long, subtree long")
+    hashed = rows.select(F.col("page_id").cast("long"), "host", "html").mapInArrow(subtrees, "page_id long, host string, content long, subtree long")
+    parts = written(hashed, "subtrees")
     different = parts.select("host", "subtree", "content").distinct()
     recurring = different.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     templates = parts.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
