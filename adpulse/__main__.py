@@ -14,14 +14,16 @@ Streaming jobs run until stopped; ``--available-now`` processes what is there an
 from __future__ import annotations
 
 import argparse
+import os
 
 from pyspark.sql import SparkSession
 
 from adpulse.plans import jobs, warehouse
+from adpulse.sources.jdbc import JdbcDatabase
 from adpulse.sources.kafka import read_kafka_lines
 from adpulse.sources.tables import read_log_table, read_text_lines
 from adpulse.streaming import jobs as stream_jobs
-from adpulse.streaming.outputs import ParquetBatchTables
+from adpulse.streaming.outputs import JdbcTables, ParquetBatchTables
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,14 +56,33 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--available-now", action="store_true")
         if name == "json-stream":
             s.add_argument("--stage-dir", help="shared folder to stage each parsed batch in")
+        if name == "pipe-stream":
+            s.add_argument("--complete-only", action="store_true", help="leave out lines with empty fields")
+    for name in ("json-batch", "json-stream", "pipe-stream", "profile-stream"):
+        s = sub.choices[name]
+        s.add_argument("--jdbc-url", help="add the rows to tables of this database")
+        s.add_argument("--jdbc-connections", type=int, help="connections to open at once; needed with --jdbc-url")
+        s.add_argument("--jdbc-user", help="its password is read from the environment variable JDBC_PASSWORD")
     return p
 
 
+def _database(args) -> JdbcDatabase | None:
+    """The database that the arguments name, if any."""
+    if not getattr(args, "jdbc_url", None):
+        return None
+    if not args.jdbc_connections:
+        raise SystemExit("--jdbc-url needs --jdbc-connections")
+    return JdbcDatabase(args.jdbc_url, args.jdbc_connections, user=args.jdbc_user, password=os.environ.get("JDBC_PASSWORD"))
+
+
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
+    database = _database(args)
     spark = SparkSession.builder.appName(f"adpulse-{args.job}").getOrCreate()
     if args.job == "json-batch":
-        jobs.json_batch_job(read_text_lines(spark, args.input), args.out, distinct_devices=args.distinct_devices)
+        written = jobs.json_batch_job(read_text_lines(spark, args.input), args.out, distinct_devices=args.distinct_devices)
+        for name, path in written.items() if database else ():
+            database.append(spark.read.parquet(path), name)
     elif args.job == "pipe-batch":
         jobs.pipe_batch_job(read_text_lines(spark, args.input), args.placement_table, args.serving_table)
     elif args.job == "digest":
@@ -72,12 +93,14 @@ def main(argv=None) -> None:
         warehouse.warehouse_hour_job(table, args.hour, f"{args.out}/placement", f"{args.out}/serving")
     else:
         messages = read_kafka_lines(spark, args.brokers, args.topic)
-        tables = ParquetBatchTables(args.out)
+        tables = JdbcTables(database) if database else ParquetBatchTables(args.out)
         start = {"json-stream": stream_jobs.json_stream_job, "pipe-stream": stream_jobs.pipe_stream_job,
                  "profile-stream": stream_jobs.profile_extract_stream}[args.job]
         kwargs = {"available_now": args.available_now}
         if args.trigger:
             kwargs["trigger"] = args.trigger
+        if getattr(args, "complete_only", False):
+            kwargs["complete_only"] = True
         if getattr(args, "stage_dir", None):
             kwargs["stage_dir"] = args.stage_dir
         start(messages, tables, args.checkpoint, **kwargs).awaitTermination()

@@ -19,6 +19,7 @@ from __future__ import annotations
 from functools import reduce
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,6 +95,16 @@ def build_report(events: DataFrame, spec: ReportSpec) -> DataFrame:
     return events.groupBy(*keys).agg(*measure_columns(spec))
 
 
+def write_pipe_reports(events: DataFrame, writes: dict) -> None:
+    """Builds pipe reports from one read of ``events``; ``writes`` maps each spec to what writes its report."""
+    counts = build_report(events, PIPE_EVENT_COUNTS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for spec, write in writes.items():
+            write(sum_partial_counts(counts, spec))
+    finally:
+        counts.unpersist()
+
+
 def sum_partial_counts(partials: DataFrame, spec: ReportSpec) -> DataFrame:
     """Roll appended per-batch partial rows up to one row per key (totals)."""
     sums = [F.sum(m).cast("bigint").alias(m) for m in spec.measures]
@@ -143,6 +154,10 @@ PIPE_AD_SERVING_HOURLY = ReportSpec("pipe_ad_serving_hourly", (
 
 PIPE_HOURLY_REPORTS = (PIPE_PLACEMENT_HOURLY, PIPE_AD_SERVING_HOURLY)
 
+# Counts by the keys of both pipe reports; each report is a sum of these rows.
+PIPE_EVENT_COUNTS = ReportSpec("pipe_event_counts", tuple(dict.fromkeys(
+    PIPE_PLACEMENT_HOURLY.keys + PIPE_AD_SERVING_HOURLY.keys)), "non_click", action="event_type")
+
 AD_SERVING_DAILY = ReportSpec("ad_serving_daily", (
     ("log_date", "date"), ("ad_id", "ad_id"), ("ad_name", "ad_name"),
     ("advertiser_id", "advertiser_id"), ("advertiser_name", "advertiser_name")), "exact")

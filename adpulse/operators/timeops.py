@@ -39,11 +39,16 @@ def select_time_range(events: DataFrame, after, before, ts: str = "event_ts") ->
     return events.where((F.col(ts) > _ntz(after)) & (F.col(ts) < _ntz(before)))
 
 
-def elapsed_seconds(end, start) -> F.Column:
-    """``end - start`` in whole seconds, truncated toward zero; 0 on null or int overflow."""
+def seconds_between(end: Column, start: Column) -> Column:
+    """``end - start`` in whole seconds, truncated toward zero, in any session time zone."""
     span = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
     parts = [F.extract(F.lit(unit), span).cast("decimal(20,6)") * size for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))]
-    secs = reduce(Column.__add__, parts).cast("bigint")
+    return reduce(Column.__add__, parts).cast("bigint")
+
+
+def elapsed_seconds(end, start) -> F.Column:
+    """``end - start`` in whole seconds, truncated toward zero; 0 on null or int overflow."""
+    secs = seconds_between(end, start)
     fits = (secs >= F.lit(INT_MIN)) & (secs <= F.lit(INT_MAX))
     return F.coalesce(F.when(fits, secs.cast("int")), F.lit(0))
 

@@ -18,14 +18,14 @@ from pyspark.sql.types import StructType
 from adpulse.operators import reports as R
 from adpulse.operators.devices import device_behavior_distinct, device_behavior_log
 from adpulse.operators.digest import placement_digest
-from adpulse.operators.parse import expand_json, pipe_parts, split_pipe_events
-from adpulse.operators.validate import JSON_CLASSES, class_counts, json_class
+from adpulse.operators.parse import expand_json, parse_json_events, pipe_parts, split_pipe_events
+from adpulse.operators.validate import JSON_CLASSES, class_counts, json_class, keep_complete_ad_events
 from adpulse.plans import warehouse
-from adpulse.plans.ingest import AD_MESSAGES, FLUME_LINES, WAREHOUSE_ADLOG
+from adpulse.plans.ingest import AD_MESSAGES, FLUME_LINES, WAREHOUSE_ADLOG, complete_events_sql, distinct_ad_messages
 from adpulse.plans.reports import DIGEST_ITEMS_SQL
-from adpulse.schemas import EVENT_KEYS, REPORT_FIELDS
+from adpulse.schemas import EVENT_KEYS, LANDED_TABLES, REPORT_FIELDS, WAREHOUSE_COLUMNS
 from adpulse.sources.replay import land_as_text_files
-from adpulse.sources.sinks import overwrite_parquet, write_all
+from adpulse.sources.sinks import append_parquet, overwrite_parquet, write_all
 from adpulse.sources.tables import read_table, read_text_lines
 from adpulse.workspace import new_run_dir
 
@@ -63,12 +63,27 @@ def json_batch_job(lines: DataFrame, out_dir: str, reports=R.JSON_HOURLY_REPORTS
     return written
 
 
-def pipe_batch_job(lines: DataFrame, placement_table: str, serving_table: str, min_fields: int = 15) -> None:
+def _count_short_lines(lines: DataFrame, min_fields: int) -> tuple[DataFrame, Observation]:
+    """The lines, and how many of them are too short, counted while they are read for something else."""
+    seen = Observation("short_lines")
+    short = F.coalesce(F.size(pipe_parts("value")), F.lit(0)) < min_fields
+    return lines.observe(seen, F.count_if(short).alias("lines")), seen
+
+
+def _keep_short_lines(spark: SparkSession, short_lines: int, path: str) -> DataFrame:
+    """Adds a job's count of dropped lines to the reject table at ``path``; returns the table."""
+    append_parquet(spark.createDataFrame([("short", short_lines)], "reason string, lines bigint"), path)
+    return spark.read.parquet(path)
+
+
+def pipe_batch_job(lines: DataFrame, placement_table: str, serving_table: str, min_fields: int = 15) -> int:
     """Collector lines -> placement and ad-serving counts inserted into existing catalog
-    tables **by column position**."""
-    events = split_pipe_events(lines, min_fields, carry=())
-    write_all([lambda: R.build_report(events, R.PIPE_PLACEMENT_HOURLY).write.insertInto(placement_table),
-               lambda: R.build_report(events, R.PIPE_AD_SERVING_HOURLY).write.insertInto(serving_table)])
+    tables **by column position**; returns lines dropped as short. The lines are read once."""
+    observed, seen = _count_short_lines(lines, min_fields)
+    R.write_pipe_reports(split_pipe_events(observed, min_fields, carry=()), {
+        R.PIPE_PLACEMENT_HOURLY: lambda report: report.write.insertInto(placement_table),
+        R.PIPE_AD_SERVING_HOURLY: lambda report: report.write.insertInto(serving_table)})
+    return int(seen.get["lines"])
 
 
 def placement_digest_job(lines: DataFrame, target: str, min_fields: int = 10) -> int:
@@ -76,10 +91,9 @@ def placement_digest_job(lines: DataFrame, target: str, min_fields: int = 10) ->
 
     The short-line count is observed while the digest is written, in the same pass.
     """
-    seen = Observation("placement_digest_lines")
-    observed = lines.observe(seen, F.count_if(F.size(pipe_parts("value")) < min_fields).alias("short_lines"))
+    observed, seen = _count_short_lines(lines, min_fields)
     overwrite_parquet(placement_digest(observed, min_fields=min_fields), target)
-    return int(seen.get["short_lines"])
+    return int(seen.get["lines"])
 
 
 def json_batch_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,6 +106,25 @@ def json_batch_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarize_tables({n: spark.read.parquet(p) for n, p in written.items()})
 
 
+def json_batch_job_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the five hourly reports that one run of :func:`json_batch_job` wrote, side by side.
+
+    The messages are laid out as files of JSON records that end with the record separator (U+001E),
+    which JSON text never holds, so records may have line breaks.
+    """
+    run = new_run_dir(spark, "json_batch_job_tables")
+    messages = read_table(spark, tables_dir, AD_MESSAGES)
+    logs = land_as_text_files(messages, f"{run}/logs", line_sep="\x1e")
+    written = json_batch_job(read_text_lines(spark, logs, line_sep="\x1e"), f"{run}/out", distinct_devices=True)
+    return side_by_side({s.name: spark.read.schema(s.ddl).parquet(written[s.name]) for s in R.JSON_HOURLY_REPORTS}, JSON_TABLE_COLUMNS)
+
+
+def side_by_side(tables: dict[str, DataFrame], columns) -> DataFrame:
+    """All rows of several reports, each named in ``report``; columns that a report lacks are null."""
+    rows = [df.withColumn("report", F.lit(name)) for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows).select("report", *columns)
+
+
 def pipe_batch_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creates the two target tables, lays the collector lines out as files, inserts the
     counts by position, and summarises the tables."""
@@ -105,8 +138,9 @@ def pipe_batch_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         names[spec.name] = name
     collected = read_table(spark, tables_dir, FLUME_LINES)
     files = land_as_text_files(collected, f"{run}/flume")
-    pipe_batch_job(read_text_lines(spark, files), names["pipe_placement_hourly"], names["pipe_ad_serving_hourly"])
-    return summarize_tables({n: spark.table(t) for n, t in names.items()})
+    short = pipe_batch_job(read_text_lines(spark, files), names["pipe_placement_hourly"], names["pipe_ad_serving_hourly"])
+    rejects = _keep_short_lines(spark, short, f"{run}/pipe_reject_counts")
+    return summarize_tables({n: spark.table(t) for n, t in names.items()} | {"pipe_reject_counts": rejects})
 
 
 def placement_digest_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +149,8 @@ def placement_digest_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "placement_digest_job")
     collected = read_table(spark, tables_dir, FLUME_LINES)
     files = land_as_text_files(collected, f"{run}/flume")
-    placement_digest_job(read_text_lines(spark, files), f"{run}/digest")
+    short = placement_digest_job(read_text_lines(spark, files), f"{run}/digest")
+    _keep_short_lines(spark, short, f"{run}/pipe_reject_counts")
     return spark.read.parquet(f"{run}/digest")
 
 
@@ -129,6 +164,85 @@ def warehouse_hour_job_run(spark: SparkSession, tables_dir: str, h: int = 3) ->
                              "serving": spark.read.parquet(serving)})
 
 
+def load_json_reports(spark: SparkSession, tables_dir: str, database=None) -> DataFrame:
+    """Appends the JSON reports and device records to relational tables; returns the rows added to each.
+
+    ``database`` is a :class:`adpulse.sources.jdbc.JdbcDatabase`, or anything with its methods. Without
+    one, the reports are built and counted but stored nowhere.
+    """
+    run = new_run_dir(spark, "json_report_load")
+    written = json_batch_job(read_table(spark, tables_dir, AD_MESSAGES).select("value"), run, distinct_devices=True)
+    results = {target: spark.read.parquet(written[name]) for name, target in JSON_DATABASE_TABLES.items()}
+    for target, rows in results.items() if database else ():
+        database.append(rows, target)
+    return summarize_tables(results).toDF("target_table", "rows_appended")
+
+
+def load_pipe_reports(spark: SparkSession, tables_dir: str, database=None) -> DataFrame:
+    """Inserts the pipe reports by position into existing relational tables; returns the inserted values as text.
+
+    ``database`` is as in :func:`load_json_reports`. The count of short lines is kept in a reject table.
+    """
+    run = new_run_dir(spark, "pipe_report_load")
+    observed, seen = _count_short_lines(read_table(spark, tables_dir, FLUME_LINES).select("value"), 15)
+    R.write_pipe_reports(split_pipe_events(observed, 15, carry=()), {
+        spec: lambda report, name=spec.name: append_parquet(report, f"{run}/{name}") for spec in R.PIPE_HOURLY_REPORTS})
+    _keep_short_lines(spark, int(seen.get["lines"]), f"{run}/pipe_reject_counts")
+    inserted = []
+    for spec, target in zip(R.PIPE_HOURLY_REPORTS, PIPE_DATABASE_TABLES, strict=True):
+        rows = spark.read.schema(spec.ddl).parquet(f"{run}/{spec.name}")
+        if database:
+            database.insert_by_position(rows, target)
+        values = [F.col(c).cast("string") for c in spec.columns] + [F.lit(None).cast("string")] * 9
+        inserted.append(rows.select(F.lit(target).alias("target_table"), *[v.alias(f"p{i}") for i, v in enumerate(values[:9], 1)]))
+    return reduce(DataFrame.unionByName, inserted)
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads complete ad events into a table with the warehouse log layout, one partition a day.
+
+    A redelivered message loads once. Events whose date is no calendar day go to a quarantine table.
+    """
+    run = new_run_dir(spark, "warehouse_load")
+    events = keep_complete_ad_events(parse_json_events(distinct_ad_messages(spark, tables_dir), EVENT_KEYS, carry=()))
+    compact = F.when(F.col("date").rlike(r"\A(\d{4}-\d{2}-\d{2}|\d{8})\z"), F.translate("date", "-", ""))
+    day = F.when(F.try_to_date(compact, "yyyyMMdd").isNotNull(), compact)
+    fields = {c: F.col(WAREHOUSE_SOURCES.get(c, c)) for c in WAREHOUSE_COLUMNS if c not in ("request_id", "dt")}
+    fields |= {"request_id": F.lit(None).cast("string"), "dt": day}
+    append_parquet(events.select(*[fields[c].alias(c) for c in WAREHOUSE_COLUMNS]), f"{run}/events")
+    staged = spark.read.schema(LANDED_TABLES[WAREHOUSE_ADLOG]).parquet(f"{run}/events")
+    append_parquet(staged.where("dt IS NULL"), f"{run}/quarantine")
+    staged.where("dt IS NOT NULL").write.mode("append").partitionBy("dt").parquet(f"{run}/{WAREHOUSE_ADLOG}")
+    return spark.read.schema(LANDED_TABLES[WAREHOUSE_ADLOG]).parquet(f"{run}/{WAREHOUSE_ADLOG}")
+
+
+# Warehouse columns that have another name in the ad events.
+WAREHOUSE_SOURCES = {"event_type": "action", "log_date": "date", "log_hour": "hour", "log_time": "time",
+                     "province": "user_current_province", "city": "user_current_city", "sex": "ui_sex"}
+
+# The relational tables that the reports are loaded into.
+JSON_DATABASE_TABLES = {
+    "placement_hourly": "onehouradexposure", "ad_serving_hourly": "onehouradserving",
+    "audience_hourly": "ad_expose_matser", "device_activity_hourly": "devices_stats",
+    "media_industry_hourly": "medowner_adexp_stats", "device_behavior": "device_detail_info",
+}
+PIPE_DATABASE_TABLES = ("onehouradexposure", "onehouradserving")
+
+JSON_TABLE_COLUMNS = (
+    "log_date", "log_hour", "user_id", "media_id", "media_name", "media_industry", "video_resource_id", "video_name",
+    "scene_id", "style_id", "ad_id", "ad_name", "advertiser_id", "advertiser_name", "platform", "province", "city",
+    "sex", "ctype", "click_count", "expose_count", "dev_count",
+)
+
 PLACEMENT_DIGEST_JOB_SQL = f"""SELECT log_data, log_time,
   translate(string_agg(item, ', ' ORDER BY item COLLATE C), '[]', '') AS log_info
 FROM ({DIGEST_ITEMS_SQL}) GROUP BY 1, 2"""
+
+_LOADED_SQL = f"""SELECT *, replace(date, '-', '') AS day
+FROM ({complete_events_sql(("kafka_partition", "kafka_offset", "topic"))})
+WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{8}}')"""
+
+LOAD_WAREHOUSE_SQL = f"""SELECT {", ".join(
+    "day AS dt" if c == "dt" else "CAST(NULL AS VARCHAR) AS request_id" if c == "request_id" else f"{WAREHOUSE_SOURCES.get(c, c)} AS {c}"
+    for c in WAREHOUSE_COLUMNS)}
+FROM (SELECT DISTINCT * FROM ({_LOADED_SQL})) WHERE try_strptime(day, '%Y%m%d') IS NOT NULL"""

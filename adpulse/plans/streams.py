@@ -1,11 +1,12 @@
 """Streaming queries run over a landed table replayed as a stream.
 
-Each function lays the landed table out as files below a fresh run folder,
-streams them through the production streaming job with ``availableNow`` (the job's
-processing-time trigger is for live topics), waits for the stream to drain, and returns
-what the job appended, read back from its output tables. Report outputs are partial
-counts per batch; the ``*_stream`` queries return them summed per key, which must equal
-the batch report over the same table.
+Each function lays the landed table out as files below a fresh run folder, streams them
+through the production streaming job and returns what the job appended, read back from its
+output tables. Report outputs are partial counts per batch; the ``*_stream`` queries return
+them summed per key, which must equal the batch report over the same table.
+
+A job starts with its own processing-time trigger, whose first batch runs at once. It is stopped
+after that batch and resumes from its checkpoint to read what is left without waiting.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import reports as R
 from adpulse.plans.ingest import AD_MESSAGES, FLUME_LINES
-from adpulse.plans.jobs import summarize_tables
+from adpulse.plans.jobs import side_by_side, summarize_tables
 from adpulse.schemas import DEVICE_RECORD_COLUMNS
 from adpulse.sources.replay import BATCH_BYTES, FILE_ROWS, land_for_replay, replay_stream
 from adpulse.sources.tables import read_table
@@ -29,7 +30,7 @@ PROFILE_MESSAGES = "profile_messages"
 # The restart check stops after its first batch: small files and batches leave input for the second run.
 RESTART_FILE_ROWS = 1_000
 RESTART_BATCH_BYTES = 1 << 10
-RESTART_TRIGGER = "60 seconds"
+POLL_SECONDS = 0.1
 
 DEVICE_RECORD_DDL = ", ".join(f"{c} string" for c in DEVICE_RECORD_COLUMNS)
 REJECT_DDL = "reason string, lines bigint"
@@ -51,14 +52,32 @@ class Replay:
     def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         return replay_stream(self.spark, f"{self.run}/landing", self.schema, batch_bytes)
 
+    def run_job(self, job, first_batch_bytes: int = BATCH_BYTES, timeout_seconds: float = 3600.0, **options) -> None:
+        """Runs ``job`` over the whole table: one batch with its own trigger, then the rest.
+
+        Should the stop ever cut a batch off, the second run replays it under the same batch id and it
+        replaces its own partial rows, so every message is counted once either way.
+        """
+        first = job(self.stream(first_batch_bytes), self.tables, self.checkpoint, **options)
+        deadline = time.monotonic() + timeout_seconds
+        try:
+            while not (first.recentProgress or first.status["message"].startswith("Waiting for")):
+                if first.exception() is not None:
+                    raise first.exception()
+                if time.monotonic() > deadline:
+                    raise TimeoutError("no batch finished before the deadline")
+                time.sleep(POLL_SECONDS)
+        finally:
+            first.stop()
+        job(self.stream(), self.tables, self.checkpoint, available_now=True, **options).awaitTermination()
+
     def read(self, name: str, ddl: str) -> DataFrame:
         return self.tables.read(self.spark, name, ddl)
 
 
 def _json_report_stream(spark, tables_dir, spec: R.ReportSpec) -> DataFrame:
     replay = Replay(spark, tables_dir, AD_MESSAGES, f"{spec.name}_stream")
-    json_stream_job(replay.stream(), replay.tables, replay.checkpoint, reports=[spec],
-                    device_records=False, available_now=True).awaitTermination()
+    replay.run_job(json_stream_job, reports=[spec], device_records=False)
     return replay.tables.totals(spark, spec)
 
 
@@ -90,43 +109,28 @@ def media_industry_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFr
 def device_behavior_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each batch's distinct device behaviour records, as appended (repeats across batches stay)."""
     replay = Replay(spark, tables_dir, AD_MESSAGES, "device_behavior_stream")
-    json_stream_job(replay.stream(), replay.tables, replay.checkpoint, reports=(),
-                    device_records=True, available_now=True).awaitTermination()
+    replay.run_job(json_stream_job, reports=(), device_records=True)
     return replay.read(H.DEVICE_TABLE, DEVICE_RECORD_DDL)
 
 
-def ad_serving_stream_restart(spark: SparkSession, tables_dir: str, poll_seconds: float = 0.2,
-                              timeout_seconds: float = 600.0) -> DataFrame:
-    """Stops the ad-serving stream after its first finished batch, restarts it on the same
-    checkpoint, and returns everything both runs appended, summed per key.
-
-    The first run uses a processing-time trigger whose interval leaves an idle gap after
-    the first batch, and is stopped in that gap. Should a stop ever cut a batch off, the
-    restart replays it under the same batch id and it replaces its own partial rows, so
-    every message is counted once either way.
-    """
+def ad_serving_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops the ad-serving stream after its first small batch, restarts it on the same checkpoint,
+    and returns everything both runs appended, summed per key."""
     spec = R.AD_SERVING_HOURLY
     replay = Replay(spark, tables_dir, AD_MESSAGES, "ad_serving_stream_restart", file_rows=RESTART_FILE_ROWS)
-    first = json_stream_job(replay.stream(RESTART_BATCH_BYTES), replay.tables, replay.checkpoint, reports=[spec],
-                            device_records=False, trigger=RESTART_TRIGGER)
-    deadline = time.monotonic() + timeout_seconds
-    while not any(p.get("numInputRows", 0) > 0 for p in first.recentProgress):
-        if first.exception() is not None:
-            raise first.exception()
-        if time.monotonic() > deadline:
-            first.stop()
-            raise TimeoutError("no batch finished before the deadline")
-        time.sleep(poll_seconds)
-    first.stop()
-    json_stream_job(replay.stream(), replay.tables, replay.checkpoint, reports=[spec],
-                    device_records=False, available_now=True).awaitTermination()
+    replay.run_job(json_stream_job, first_batch_bytes=RESTART_BATCH_BYTES, reports=[spec], device_records=False)
     return replay.tables.totals(spark, spec)
 
 
+def device_behavior_stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The device behaviour records of all batches, each once."""
+    return device_behavior_stream(spark, tables_dir).distinct()
+
+
 def json_stream_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full JSON stream job over the replayed topic; one summary row per table."""
     replay = Replay(spark, tables_dir, AD_MESSAGES, "json_stream_job")
-    json_stream_job(replay.stream(), replay.tables, replay.checkpoint, available_now=True).awaitTermination()
+    replay.run_job(json_stream_job)
     tables = {spec.name: replay.read(spec.name, spec.ddl) for spec in R.JSON_HOURLY_REPORTS}
     tables[H.DEVICE_TABLE] = replay.read(H.DEVICE_TABLE, DEVICE_RECORD_DDL)
     tables[H.JSON_REJECTS] = replay.read(H.JSON_REJECTS, REJECT_DDL)
@@ -135,8 +139,7 @@ def json_stream_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _pipe_report_stream(spark, tables_dir, spec: R.ReportSpec) -> DataFrame:
     replay = Replay(spark, tables_dir, FLUME_LINES, f"{spec.name}_stream")
-    pipe_stream_job(replay.stream(), replay.tables, replay.checkpoint, reports=[spec],
-                    available_now=True).awaitTermination()
+    replay.run_job(pipe_stream_job, reports=[spec])
     return replay.tables.totals(spark, spec)
 
 
@@ -153,17 +156,24 @@ def pipe_ad_serving_hourly_stream(spark: SparkSession, tables_dir: str) -> DataF
 def pipe_stream_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full pipe stream job over the replayed lines; one summary row per table."""
     replay = Replay(spark, tables_dir, FLUME_LINES, "pipe_stream_job")
-    pipe_stream_job(replay.stream(), replay.tables, replay.checkpoint, available_now=True).awaitTermination()
+    replay.run_job(pipe_stream_job)
     tables = {spec.name: replay.read(spec.name, spec.ddl) for spec in R.PIPE_HOURLY_REPORTS}
     tables[H.PIPE_REJECTS] = replay.read(H.PIPE_REJECTS, REJECT_DDL)
     return summarize_tables(tables)
 
 
+def complete_pipe_stream_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both reports of the pipe stream job over complete lines only, summed per key, side by side."""
+    replay = Replay(spark, tables_dir, FLUME_LINES, "complete_pipe_stream")
+    replay.run_job(pipe_stream_job, complete_only=True)
+    totals = {f"{spec.name}_complete": replay.tables.totals(spark, spec) for spec in R.PIPE_HOURLY_REPORTS}
+    return side_by_side(totals, R.PIPE_EVENT_COUNTS.columns)
+
+
 def profile_extract_stream_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name, age and sex of every profile message, as appended by the profile stream."""
     replay = Replay(spark, tables_dir, PROFILE_MESSAGES, "profile_extract_stream")
-    profile_extract_stream(replay.stream(), replay.tables, replay.checkpoint,
-                           available_now=True).awaitTermination()
+    replay.run_job(profile_extract_stream)
     return replay.read(H.PROFILE_TABLE, "name string, age string, sex string")
 
 

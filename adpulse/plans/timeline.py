@@ -53,7 +53,7 @@ def late_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _TIME_RE = r"'^(\d{1,4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$'"
 _PARTS = ", ".join(f"CAST(regexp_extract(time, {_TIME_RE}, {i}) AS INTEGER)" for i in range(1, 7))
-_EVENT_TS_SQL = f"""CASE WHEN regexp_matches(time, {_TIME_RE})
+EVENT_TS_SQL = f"""CASE WHEN regexp_matches(time, {_TIME_RE})
    AND CAST(regexp_extract(time, {_TIME_RE}, 2) AS INTEGER) BETWEEN 1 AND 12
    AND CAST(regexp_extract(time, {_TIME_RE}, 3) AS INTEGER) BETWEEN 1 AND 31
    AND CAST(regexp_extract(time, {_TIME_RE}, 4) AS INTEGER) < 24
@@ -65,7 +65,7 @@ _EVENT_TS_SQL = f"""CASE WHEN regexp_matches(time, {_TIME_RE})
        = CAST(regexp_extract(time, {_TIME_RE}, 3) AS INTEGER)
   THEN make_timestamp({_PARTS}) END"""
 
-_TIMED_SQL = f"""SELECT kafka_partition, kafka_offset, kafka_ts, time, {_EVENT_TS_SQL} AS event_ts
+_TIMED_SQL = f"""SELECT kafka_partition, kafka_offset, kafka_ts, time, {EVENT_TS_SQL} AS event_ts
 FROM ({parsed_events_sql(_CARRY)})"""
 
 EVENT_TIME_KEYS_SQL = f"""SELECT kafka_partition, kafka_offset, time, event_ts,
@@ -90,6 +90,6 @@ WHERE CAST(event_ts AS DATE) = DATE '2026-03-08'"""
 LATE_EVENT_COUNTS_SQL = f"""SELECT date_trunc('hour', event_ts) AS event_hour,
   CAST(count(*) AS BIGINT) AS events,
   CAST(count(*) FILTER (WHERE kafka_ts > event_ts + INTERVAL 3600 SECOND) AS BIGINT) AS late_events
-FROM (SELECT kafka_ts, {_EVENT_TS_SQL} AS event_ts
+FROM (SELECT kafka_ts, {EVENT_TS_SQL} AS event_ts
       FROM ({complete_events_sql(_CARRY)}))
 WHERE event_ts IS NOT NULL GROUP BY 1"""

@@ -15,9 +15,7 @@ from adpulse.operators import reports as R
 from adpulse.operators.parse import table_as_pipe_events
 from adpulse.operators.validate import hour_of_day, select_hour
 from adpulse.plans.ingest import WAREHOUSE_ADLOG, WAREHOUSE_HOUR_ROWS_SQL
-from adpulse.sources.sinks import (
-    append_parquet, read_partitioned_text_table, write_all, write_replacing_partitions,
-)
+from adpulse.sources.sinks import append_parquet, read_partitioned_text_table, write_replacing_partitions
 from adpulse.sources.tables import read_table
 from adpulse.workspace import new_run_dir
 
@@ -60,8 +58,9 @@ def read_hour_partitions(spark: SparkSession, path: str, spec: R.ReportSpec) ->
 
 def warehouse_hour_job(table: DataFrame, hour: int, placement_path: str, serving_path: str) -> None:
     """For one hour argument, appends placement and ad-serving counts to their tables."""
-    write_all([lambda: append_parquet(hour_placement(table, hour), placement_path),
-               lambda: append_parquet(hour_serving(table, hour), serving_path)])
+    R.write_pipe_reports(table_as_pipe_events(select_hour(table, hour)), {
+        R.PIPE_PLACEMENT_HOURLY: lambda report: append_parquet(report, placement_path),
+        R.PIPE_AD_SERVING_HOURLY: lambda report: append_parquet(report, serving_path)})
 
 
 def _appended(report: DataFrame, name: str) -> DataFrame:

@@ -53,6 +53,11 @@ DEVICE_RECORD_COLUMNS = tuple(out for out, _ in DEVICE_RECORD)
 # Text shown for a device detail that was missing or empty ("not obtained").
 NOT_OBTAINED = "未获取"
 
+WAREHOUSE_COLUMNS = (
+    "event_type", "log_date", "log_hour", "request_id", "media_id", "scene_id", "video_resource_id",
+    "video_name", "video_episode", "style_id", "ctype", "ad_id", "ad_name", "advertiser_name",
+    "advertiser_id", "platform", "province", "city", "sex", "device_fingerprint", "log_time", "dt")
+
 # Schemas of the landed tables, read as declared instead of inferred from file footers.
 _MESSAGE_DDL = ("msg_key string, value string, topic string, kafka_partition int, kafka_offset bigint, "
                 "kafka_ts timestamp_ntz, ts_type int")
@@ -60,10 +65,7 @@ LANDED_TABLES = {
     "ad_messages": _MESSAGE_DDL,
     "profile_messages": _MESSAGE_DDL,
     "flume_lines": "line_id bigint, file_name string, line_no int, value string",
-    "warehouse_adlog": ", ".join(f"{c} string" for c in (
-        "event_type", "log_date", "log_hour", "request_id", "media_id", "scene_id", "video_resource_id",
-        "video_name", "video_episode", "style_id", "ctype", "ad_id", "ad_name", "advertiser_name",
-        "advertiser_id", "platform", "province", "city", "sex", "device_fingerprint", "log_time", "dt")),
+    "warehouse_adlog": ", ".join(f"{c} string" for c in WAREHOUSE_COLUMNS),
     "sdk_beacons": "line_id bigint, value string",
     "user_accounts": "account_id bigint, name string, age int",
 }

@@ -1,6 +1,7 @@
 """Relational reads and writes through Spark's JDBC data source.
 
-Connections are opened by executors, one per partition; ``num_partitions`` caps them.
+Connections are opened by executors, one per partition; ``num_partitions`` caps them and has
+to be given for every write.
 Writes are plain appends or overwrites: an append is at-least-once if a job is retried,
 so replay-sensitive outputs should prefer :mod:`adpulse.sources.sinks`.
 """
@@ -27,16 +28,18 @@ def read_jdbc(spark: SparkSession, url: str, table: str, where=None, columns=Non
               num_partitions: int | None = None, **conn) -> DataFrame:
     """A table of a relational store; ``where`` and ``columns`` are pushed to the database.
 
-    With ``partition_column`` and bounds, the read is split into ``num_partitions``
-    parallel range queries.
+    With ``partition_column``, both bounds and ``num_partitions``, the read is split into that
+    many parallel range queries; without, one task reads the whole table.
     """
+    if partition_column is not None and None in (lower_bound, upper_bound, num_partitions):
+        raise ValueError("a split read needs lower_bound, upper_bound and num_partitions")
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for k, v in _props(**conn).items():
         reader = reader.option(k, v)
     if partition_column is not None:
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
-                  .option("numPartitions", str(num_partitions or 8)))
+                  .option("numPartitions", str(num_partitions)))
     df = reader.load()
     if where is not None:
         df = df.where(where)
@@ -44,11 +47,11 @@ def read_jdbc(spark: SparkSession, url: str, table: str, where=None, columns=Non
 
 
 def _write(df: DataFrame, url: str, table: str, mode: str, batch_size: int,
-           num_partitions: int | None, column_types: str | None, **conn) -> None:
+           num_partitions: int, column_types: str | None, **conn) -> None:
+    if num_partitions < 1:
+        raise ValueError(f"num_partitions must be at least 1, not {num_partitions}")
     writer = df.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table)
-    writer = writer.option("batchsize", str(batch_size))
-    if num_partitions:
-        writer = writer.option("numPartitions", str(num_partitions))
+    writer = writer.option("batchsize", str(batch_size)).option("numPartitions", str(num_partitions))
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     for k, v in _props(**conn).items():
@@ -56,24 +59,39 @@ def _write(df: DataFrame, url: str, table: str, mode: str, batch_size: int,
     writer.save()
 
 
-def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000,
-                num_partitions: int | None = None, column_types: str | None = None, **conn) -> None:
+def append_jdbc(df: DataFrame, url: str, table: str, num_partitions: int, batch_size: int = 1000,
+                column_types: str | None = None, **conn) -> None:
     """Appends ``df`` to ``table`` (created if missing)."""
     _write(df, url, table, "append", batch_size, num_partitions, column_types, **conn)
 
 
-def overwrite_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000,
-                   num_partitions: int | None = None, column_types: str | None = None, **conn) -> None:
+def overwrite_jdbc(df: DataFrame, url: str, table: str, num_partitions: int, batch_size: int = 1000,
+                   column_types: str | None = None, **conn) -> None:
     """Replaces the whole ``table`` with ``df``."""
     _write(df, url, table, "overwrite", batch_size, num_partitions, column_types, **conn)
 
 
-def insert_jdbc_by_position(df: DataFrame, url: str, table: str, target_columns,
-                            batch_size: int = 1000, num_partitions: int | None = None, **conn) -> None:
+def insert_jdbc_by_position(df: DataFrame, url: str, table: str, target_columns, num_partitions: int,
+                            batch_size: int = 1000, **conn) -> None:
     """Inserts into an existing table by column position: ``df``'s i-th column goes to
     ``target_columns[i]``. Rows are sent in batches; database errors raise."""
     cols = list(target_columns)
     if len(cols) != len(df.columns):
         raise ValueError(f"{len(df.columns)} columns for {len(cols)} target columns")
-    append_jdbc(df.toDF(*cols), url, table, batch_size=batch_size,
-                num_partitions=num_partitions, **conn)
+    append_jdbc(df.toDF(*cols), url, table, num_partitions, batch_size=batch_size, **conn)
+
+
+class JdbcDatabase:
+    """A relational store that jobs add rows to, over at most ``max_connections`` connections at once."""
+
+    def __init__(self, url: str, max_connections: int, **conn):
+        self.url, self.max_connections, self.conn = url, max_connections, conn
+
+    def append(self, df: DataFrame, table: str) -> None:
+        """Adds rows by column name; the table is created if missing."""
+        append_jdbc(df, self.url, table, self.max_connections, **self.conn)
+
+    def insert_by_position(self, df: DataFrame, table: str) -> None:
+        """Adds rows to an existing table, whatever its columns are called."""
+        columns = read_jdbc(df.sparkSession, self.url, table, **self.conn).columns
+        insert_jdbc_by_position(df, self.url, table, columns, self.max_connections, **self.conn)

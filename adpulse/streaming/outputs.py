@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators.reports import ReportSpec, sum_partial_counts
-from adpulse.sources.jdbc import append_jdbc
+from adpulse.sources.jdbc import JdbcDatabase
 
 BATCH_COLUMN = "batch_id"
 
@@ -35,7 +35,6 @@ class ParquetBatchTables:
         df = reader.parquet(self.path(name))
         return df if with_batch else df.drop(BATCH_COLUMN)
 
-
     def totals(self, spark: SparkSession, spec: ReportSpec) -> DataFrame:
         """A report's appended partial rows summed per key: the report over all batches."""
         return sum_partial_counts(self.read(spark, spec.name, spec.ddl), spec)
@@ -44,10 +43,9 @@ class ParquetBatchTables:
 class JdbcTables:
     """Appends each batch's rows to same-named tables of a relational store."""
 
-    def __init__(self, url: str, table_names: dict | None = None, **conn):
-        self.url = url
+    def __init__(self, database: JdbcDatabase, table_names: dict | None = None):
+        self.database = database
         self.table_names = table_names or {}
-        self.conn = conn
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        append_jdbc(df, self.url, self.table_names.get(name, name), **self.conn)
+        self.database.append(df, self.table_names.get(name, name))

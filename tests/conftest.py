@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -62,6 +63,8 @@ def normalized(df: pd.DataFrame) -> pd.DataFrame:
             return None
         if isinstance(v, float):
             return repr(round(v, 9))
+        if type(v) is dt.date:  # DuckDB hands dates over as times at midnight
+            return str(pd.Timestamp(v))
         return str(v)
 
     for c in out.columns:

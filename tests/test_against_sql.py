@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from adpulse.plans import extracts, ingest, jobs, reports, streams, timeline, warehouse
+from adpulse.plans import extracts, ingest, jobs, reports, streams, timeline, viewing, warehouse
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -55,6 +55,14 @@ CASES = [
     (warehouse.warehouse_placement_backfill, warehouse.WAREHOUSE_PLACEMENT_BACKFILL_SQL),
     (warehouse.warehouse_hour_rerun, warehouse.WAREHOUSE_HOUR_RERUN_SQL),
     (jobs.placement_digest_job_run, jobs.PLACEMENT_DIGEST_JOB_SQL),
+    (jobs.load_warehouse, jobs.LOAD_WAREHOUSE_SQL),
+    (viewing.device_sessions, viewing.DEVICE_SESSIONS_SQL),
+    (viewing.device_retention_daily, viewing.DEVICE_RETENTION_DAILY_SQL),
+    (viewing.click_expose_match, viewing.CLICK_EXPOSE_MATCH_SQL),
+    (viewing.ad_frequency_daily, viewing.AD_FREQUENCY_DAILY_SQL),
+    (viewing.media_audience_overlap, viewing.MEDIA_AUDIENCE_OVERLAP_SQL),
+    (viewing.ad_catalog, viewing.AD_CATALOG_SQL),
+    (viewing.source_totals_compare, viewing.SOURCE_TOTALS_COMPARE_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
@@ -83,6 +91,7 @@ STREAM_CASES = [
     (streams.media_industry_hourly_stream, reports.MEDIA_INDUSTRY_HOURLY_SQL),
     (streams.pipe_ad_serving_hourly_stream, reports.PIPE_AD_SERVING_HOURLY_SQL),
     (streams.profile_extract_stream_run, streams.PROFILE_EXTRACT_STREAM_SQL),
+    (streams.device_behavior_stream_totals, reports.DEVICE_BEHAVIOR_DISTINCT_SQL),
 ]
 
 
