@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import struct
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -45,6 +46,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._ids: dict[str, bytes] = {}
         self._spans: dict[str, bytes] = {}
 
@@ -82,7 +84,13 @@ class TextEncoder:
         """Ids of each word, from one encoding of each distinct stem."""
         parts = [_stem(w) for w in words]
         ids = self._ids
-        stems = list(({s for s, _ in parts} | {m for _, m in parts}).difference(ids))
+        stems = ({s for s, _ in parts} | {m for _, m in parts}).difference(ids)
+        # Normalising and splitting leave a word of the letters a-z as it is, so it goes straight to the model.
+        plain = [s for s in stems if s.isascii() and s.isalpha()]
+        for stem in plain:
+            found = [token.id for token in self._model.tokenize(stem)]
+            ids[stem] = struct.pack(f"<{len(found)}I", *found)
+        stems = list(stems.difference(plain))
         for i in range(0, len(stems), 1000):
             some = stems[i : i + 1000]
             code = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
