@@ -214,6 +214,13 @@ def test_lines_of_recurring_templates_are_dropped(spark):
     assert all(found[i]["text"] == t for i, t, _ in [*copies, *odd])
 
 
+def test_rare_variants_of_a_recurring_line_are_dropped(spark):
+    line = "Read more about the weather in our daily letter"
+    rows = [(i, f"{WORDS[i % 9]} {i} own\n{line if i < 30 else line.replace('daily', WORDS[i - 30])}") for i in range(34)]
+    found = by_id(drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["text"] for i, _ in rows] == [t.split("\n")[0] for _, t in rows]
+
+
 def test_sources_are_mixed_to_their_weights(spark):
     rows = [(i, "w " * 10, s, 1) for i, s in enumerate(["big"] * 4000 + ["small"] * 1000 + [None] * 500)] + [(9000, None, "none", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, weight int").drop("weight")
