@@ -221,6 +221,15 @@ def test_rare_variants_of_a_recurring_line_are_dropped(spark):
     assert [found[i]["text"] for i, _ in rows] == [t.split("\n")[0] for _, t in rows]
 
 
+def test_templates_that_share_their_leading_words_are_all_dropped(spark):
+    r = random.Random(9)
+    ends = ["wrote this long report for our local news page", "won first prize at that great summer flower show", "lost two keys near one old bridge last night", "sold some fresh bread from her small corner shop"]
+    rows = [(i, f"The man called {r.choice(WORDS)} {ends[i % 4]}") for i in range(60)]
+    rows += [(100 + i, f"The man called {' '.join(f'{r.choice(WORDS)}{chr(97 + i % 26)}{chr(97 + i // 26)}' for _ in range(10))}") for i in range(200)]
+    found = by_id(drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [i for i, _ in rows if found[i]["n_dropped"]] == list(range(60))
+
+
 def test_sources_are_mixed_to_their_weights(spark):
     rows = [(i, "w " * 10, s, 1) for i, s in enumerate(["big"] * 4000 + ["small"] * 1000 + [None] * 500)] + [(9000, None, "none", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, weight int").drop("weight")
