@@ -28,7 +28,7 @@ BANDS = 24
 BAND_ROWS = 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
-SKETCH_MARGIN = 0.14  # four standard deviations of a sketch's estimate
+SKETCH_MARGIN = 0.22  # at 80 and 85 % similarity, sketches then lose less than a tenth of what the bands do
 BUCKET_DOCS = 2048
 BLOCK_DOCS = 4096
 BLOCK_SHINGLES = 4_000_000

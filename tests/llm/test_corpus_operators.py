@@ -17,7 +17,7 @@ from adpulse.llm.embedding_duplicates import embedding_duplicates
 from adpulse.llm.language_id import identify_languages, learn_languages
 from adpulse.llm.line_templates import drop_template_lines
 from adpulse.llm.mixing import entropy, mix_sources, tempered, word_count
-from adpulse.llm.near_duplicates import near_duplicates
+from adpulse.llm.near_duplicates import SAMPLES, near_duplicates, odd_sketches, similar_sketches
 from adpulse.llm.packed_ids import pack, unpack
 from adpulse.llm.page_text import extract_page_text, main_text
 from adpulse.llm.repeated_text import drop_repeated_text
@@ -113,6 +113,14 @@ def test_near_duplicates_equal_all_pairs(docs, block_docs):
     assert [(found[i]["n_shingles"], found[i]["component_id"]) for i in range(len(rows))] == list(zip(map(len, sets), components(len(rows), links), strict=True))
 
 
+def test_sketches_keep_pairs_at_the_threshold():
+    r = np.random.default_rng(5)
+    a, b = r.integers(0, 2**32, (2, 10_000, SAMPLES), dtype=np.uint32)
+    b = np.where(r.random(a.shape) < 0.8, a, b)
+    pairs = np.stack([odd_sketches(a), odd_sketches(b)], axis=1)
+    assert all(similar_sketches(pair, 0.8)[0, 1] for pair in pairs)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(900, i) for i in range(100, 180)] + [(7, 7), (950, 950)]
     found = {r["id"]: r["component_id"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
