@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adpulse.llm.components import written
+
 BLOCKS = 1024
 MAX_SOURCES = 100_000
 
@@ -48,7 +50,7 @@ def lowest_exponent(holds: Callable[[float], bool]) -> float:
 
 
 def word_count(text: Column) -> Column:
-    """Words of a text, as a measure of its tokens; 0 for null."""
+    """Words of a text, as a rough measure of its tokens; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
@@ -76,7 +78,7 @@ def mix_sources(
         raise ValueError("give either max_epochs or target_entropy")
     source, block = F.xxhash64("source"), F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS))
     sized = docs.select(source.alias("source_key"), block.alias("block"), size.alias("size"))
-    blocks = sized.groupBy("source_key", "block").agg(F.sum("size").alias("size"))
+    blocks = written(sized.groupBy("source_key", "block").agg(F.sum("size").alias("size")), "blocks")
     totals = blocks.groupBy("source_key").agg(F.sum("size").alias("size")).orderBy("source_key").limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")

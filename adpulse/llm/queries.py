@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.components import written
 from adpulse.llm.decontamination import find_leaks
 from adpulse.llm.embedding_duplicates import embedding_duplicates
 from adpulse.llm.language_id import held_out, identify_languages, learn_languages
 from adpulse.llm.line_templates import drop_template_lines
-from adpulse.llm.mixing import mix_sources, word_count
+from adpulse.llm.mixing import mix_sources
 from adpulse.llm.near_duplicates import near_duplicates
 from adpulse.llm.page_text import extract_page_text
 from adpulse.llm.repeated_text import drop_repeated_text
-from adpulse.llm.token_counts import count_section_tokens
+from adpulse.llm.token_counts import count_section_tokens, token_count
 from adpulse.llm.token_files import read_token_files, write_token_files
 from adpulse.llm.tokenizer import tokenizer_file
 from adpulse.sources.tables import read_table
@@ -67,8 +68,9 @@ def documents_without_template_lines(spark: SparkSession, tables_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reading order of all documents in which small sources are repeated, up to four times."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("n_words"))
-    return mix_sources(docs, F.col("n_words"), max_epochs=4)
+    n_tokens = token_count(F.col("text"), tokenizer_file("word_bpe_49k.json")).alias("n_tokens")
+    docs = written(read_table(spark, tables_dir, "documents").select("doc_id", "source", n_tokens), "token-counts")
+    return mix_sources(docs, F.col("n_tokens"), max_epochs=4)
 
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.arrow import text_slices
@@ -21,6 +21,19 @@ from adpulse.llm.tokenizer import text_encoder
 SECTION_END = r"\n"
 
 
+def token_count(text: Column, tokenizer: str) -> Column:
+    """Tokens of a text with the tokenizer that `write_token_files` takes, without an end mark; 0 for null."""
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        encoder, counts = text_encoder(tokenizer), []
+        for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            counts += map(len, encoder.ids([t or "" for t in part.column("text").to_pylist()]))
+        return pa.array(counts, pa.int64())
+
+    return count(text)
+
+
 def allocate(begins: np.ndarray, ends: np.ndarray, section_ends: np.ndarray) -> np.ndarray:
     """The section of each token span; section i reaches from section_ends[i - 1] to section_ends[i].
 

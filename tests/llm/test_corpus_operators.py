@@ -20,6 +20,7 @@ from adpulse.llm.mixing import entropy, mix_sources, tempered, word_count
 from adpulse.llm.near_duplicates import SAMPLES, near_duplicates, odd_sketches, similar_sketches
 from adpulse.llm.packed_ids import pack, unpack
 from adpulse.llm.page_text import extract_page_text, main_text
+from adpulse.llm.queries import mixed_sources
 from adpulse.llm.repeated_text import drop_repeated_text
 from adpulse.llm.suffix_array import suffix_array
 from adpulse.llm.token_counts import allocate, count_section_tokens
@@ -250,6 +251,16 @@ def test_sources_are_mixed_to_their_weights(spark):
     assert entropy(list(weights.values())) == pytest.approx(target, abs=1e-6)
 
 
+def test_sources_are_mixed_by_their_tokens(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    rows = [(i, t, s) for i, (t, s) in enumerate([("the house " * 40, "plain"), ("extraordinariamente " * 80, "long"), ("日本語" * 50, "unspaced")] * 20)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    mixed = mixed_sources(spark, str(tmp_path)).where("epoch = 0").select("doc_id", "n_tokens").distinct()
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    assert {r["doc_id"]: r["n_tokens"] for r in mixed.collect()} == {i: len(tokenizer.encode(t, add_special_tokens=False).ids) for i, t, _ in rows}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert near_duplicates(none).count() == drop_repeated_text(none).count() == drop_template_lines(none).count() == 0
