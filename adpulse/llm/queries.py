@@ -17,15 +17,27 @@ from adpulse.llm.line_templates import drop_template_lines
 from adpulse.llm.mixing import mix_sources
 from adpulse.llm.near_duplicates import near_duplicates
 from adpulse.llm.page_text import extract_page_text
+from adpulse.llm.periodic_runs import collapse_runs
+from adpulse.llm.ranked_search import best_documents
 from adpulse.llm.repeated_text import drop_repeated_text
 from adpulse.llm.token_counts import count_section_tokens, token_count
 from adpulse.llm.token_files import read_token_files, write_token_files
 from adpulse.llm.tokenizer import tokenizer_file
+from adpulse.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls
 from adpulse.sources.tables import read_table
 from adpulse.workspace import new_run_dir
 
 END_OF_DOCUMENT = 2
 
+#: Which sites' pages go into the corpus.
+SITE_RULES = (
+    Rule("com", "/", ALLOW),
+    Rule("example.com", "/en/", BLOCK),
+    Rule("www.example.com", "/en/", ALLOW),
+    Rule("net", "/es/", BLOCK),
+    Rule("net", "/fr/", BLOCK),
+)
+
 
 def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every line of every document, counted on the encoding of the whole document."""
@@ -82,3 +94,33 @@ def documents_without_repeated_text(spark: SparkSession, tables_dir: str) -> Dat
     """What is left of every document without the 200-byte strings that occur more than once."""
     cleaned = drop_repeated_text(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For every document the number of its periodic runs, the one with most periods, and checksums of all of them
+    and of the text without their repetitions."""
+    found = collapse_runs(docs)
+    line = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    # Of equal exponents the smallest start and then the smallest period is the best.
+    ranked = F.transform(
+        "runs", lambda run: F.struct((run["length"] / run["period"]).alias("exponent"), (-run["start"]).alias("before"), (-run["period"]).alias("shorter"), run.alias("run"))
+    )
+    digests = found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        F.array_max(ranked)["run"].alias("best"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+    exponent = F.expr("1000 * best.length div best.period").alias("exponent_milli")
+    return digests.select("doc_id", "n_runs", "best.start", "best.length", "best.period", exponent, "runs_sha256", "collapsed_sha256")
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every web page may go into the corpus, by the rules for its site."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES)
