@@ -152,6 +152,10 @@ PIPE_AD_SERVING_HOURLY = ReportSpec("pipe_ad_serving_hourly", (
     ("ad_name", "ad_name"), ("advertiser_id", "advertiser_id")), "non_click",
     action="event_type")
 
+#: Ad-serving counts of each collector file, so that the counts of a faulty file can be taken out.
+PIPE_AD_SERVING_BY_FILE = ReportSpec("pipe_ad_serving_by_file", (("file_name", "file_name"), *PIPE_AD_SERVING_HOURLY.keys),
+                                     "non_click", action="event_type")
+
 PIPE_HOURLY_REPORTS = (PIPE_PLACEMENT_HOURLY, PIPE_AD_SERVING_HOURLY)
 
 # Counts by the keys of both pipe reports; each report is a sum of these rows.

@@ -19,14 +19,14 @@ from adpulse.operators import reports as R
 from adpulse.operators.devices import device_behavior_distinct, device_behavior_log
 from adpulse.operators.digest import placement_digest
 from adpulse.operators.parse import expand_json, parse_json_events, pipe_parts, split_pipe_events
-from adpulse.operators.validate import JSON_CLASSES, class_counts, json_class, keep_complete_ad_events
+from adpulse.operators.validate import JSON_CLASSES, class_counts, hour_of_day, json_class, keep_complete_ad_events
 from adpulse.plans import warehouse
 from adpulse.plans.ingest import AD_MESSAGES, FLUME_LINES, WAREHOUSE_ADLOG, complete_events_sql, distinct_ad_messages
 from adpulse.plans.reports import DIGEST_ITEMS_SQL
 from adpulse.schemas import EVENT_KEYS, LANDED_TABLES, REPORT_FIELDS, WAREHOUSE_COLUMNS
 from adpulse.sources.replay import land_as_text_files
 from adpulse.sources.sinks import append_parquet, overwrite_parquet, write_all
-from adpulse.sources.tables import read_table, read_text_lines
+from adpulse.sources.tables import read_log_table, read_table, read_text_lines
 from adpulse.workspace import new_run_dir
 
 
@@ -76,13 +76,22 @@ def _keep_short_lines(spark: SparkSession, short_lines: int, path: str) -> DataF
     return spark.read.parquet(path)
 
 
-def pipe_batch_job(lines: DataFrame, placement_table: str, serving_table: str, min_fields: int = 15) -> int:
-    """Collector lines -> placement and ad-serving counts inserted into existing catalog
-    tables **by column position**; returns lines dropped as short. The lines are read once."""
+def pipe_batch_job(lines: DataFrame, placement_table: str, serving_table: str, min_fields: int = 15, database=None) -> int:
+    """Collector lines -> placement and ad-serving counts inserted into existing tables
+    **by column position**; returns lines dropped as short. The lines are read once.
+
+    The tables are those of the catalog, or of ``database``, a :class:`adpulse.sources.jdbc.JdbcDatabase`.
+    """
+    def insert(report: DataFrame, table: str) -> None:
+        if database:
+            database.insert_by_position(report, table)
+        else:
+            report.write.insertInto(table)
+
     observed, seen = _count_short_lines(lines, min_fields)
     R.write_pipe_reports(split_pipe_events(observed, min_fields, carry=()), {
-        R.PIPE_PLACEMENT_HOURLY: lambda report: report.write.insertInto(placement_table),
-        R.PIPE_AD_SERVING_HOURLY: lambda report: report.write.insertInto(serving_table)})
+        R.PIPE_PLACEMENT_HOURLY: lambda report: insert(report, placement_table),
+        R.PIPE_AD_SERVING_HOURLY: lambda report: insert(report, serving_table)})
     return int(seen.get["lines"])
 
 
@@ -193,18 +202,18 @@ def load_pipe_reports(spark: SparkSession, tables_dir: str, database=None) -> Da
         rows = spark.read.schema(spec.ddl).parquet(f"{run}/{spec.name}")
         if database:
             database.insert_by_position(rows, target)
-        values = [F.col(c).cast("string") for c in spec.columns] + [F.lit(None).cast("string")] * 9
-        inserted.append(rows.select(F.lit(target).alias("target_table"), *[v.alias(f"p{i}") for i, v in enumerate(values[:9], 1)]))
+        inserted.append(values_by_position(rows, target))
     return reduce(DataFrame.unionByName, inserted)
 
 
-def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads complete ad events into a table with the warehouse log layout, one partition a day.
+def load_warehouse_log(messages: DataFrame, run: str, by_hour: bool = False) -> DataFrame:
+    """Loads the complete ad events of ``messages`` into a new catalog table with the warehouse log layout.
 
-    A redelivered message loads once. Events whose date is no calendar day go to a quarantine table.
+    The table has a partition for each day, ``dt``, and with ``by_hour`` also for each hour of the day. It lies
+    below ``run``, beside ``quarantine``, which gets the events whose date is no calendar day.
     """
-    run = new_run_dir(spark, "warehouse_load")
-    events = keep_complete_ad_events(parse_json_events(distinct_ad_messages(spark, tables_dir), EVENT_KEYS, carry=()))
+    spark = messages.sparkSession
+    events = keep_complete_ad_events(parse_json_events(messages, EVENT_KEYS, carry=()))
     compact = F.when(F.col("date").rlike(r"\A(\d{4}-\d{2}-\d{2}|\d{8})\z"), F.translate("date", "-", ""))
     day = F.when(F.try_to_date(compact, "yyyyMMdd").isNotNull(), compact)
     fields = {c: F.col(WAREHOUSE_SOURCES.get(c, c)) for c in WAREHOUSE_COLUMNS if c not in ("request_id", "dt")}
@@ -212,8 +221,72 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     append_parquet(events.select(*[fields[c].alias(c) for c in WAREHOUSE_COLUMNS]), f"{run}/events")
     staged = spark.read.schema(LANDED_TABLES[WAREHOUSE_ADLOG]).parquet(f"{run}/events")
     append_parquet(staged.where("dt IS NULL"), f"{run}/quarantine")
-    staged.where("dt IS NOT NULL").write.mode("append").partitionBy("dt").parquet(f"{run}/{WAREHOUSE_ADLOG}")
-    return spark.read.schema(LANDED_TABLES[WAREHOUSE_ADLOG]).parquet(f"{run}/{WAREHOUSE_ADLOG}")
+
+    rows, partitions = staged.where("dt IS NOT NULL"), ["dt"]
+    if by_hour:
+        hour = hour_of_day("log_hour")
+        rows = rows.withColumn(warehouse.HOUR_PARTITION, F.when(hour.between(0, 23), hour.cast("int")))
+        partitions.append(warehouse.HOUR_PARTITION)
+    # Rows of a partition are gathered so that it gets few files; a very large one is still split.
+    name = f"{WAREHOUSE_ADLOG}_{run.rsplit('/', 1)[-1]}"
+    rows.hint("rebalance", *partitions).write.partitionBy(*partitions).option("path", f"{run}/{WAREHOUSE_ADLOG}").saveAsTable(name)
+    return read_log_table(spark, name)
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete ad events in a table with the warehouse log layout, one partition a day. A redelivered message loads once."""
+    return load_warehouse_log(distinct_ad_messages(spark, tables_dir), new_run_dir(spark, "warehouse_load")).select(*WAREHOUSE_COLUMNS)
+
+
+def warehouse_load_hour_reports(spark: SparkSession, tables_dir: str, h: int = 20) -> DataFrame:
+    """Loads the ad events into a log table split by day and hour, runs the warehouse hour job on it, and returns both reports."""
+    run = new_run_dir(spark, "warehouse_load_hour")
+    table = load_warehouse_log(distinct_ad_messages(spark, tables_dir), run, by_hour=True)
+    paths = {"placement": f"{run}/placement", "serving": f"{run}/serving"}
+    warehouse.warehouse_hour_job(table, h, *paths.values())
+    specs = (R.PIPE_PLACEMENT_HOURLY, R.PIPE_AD_SERVING_HOURLY)
+    reports = {name: spark.read.schema(spec.ddl).parquet(paths[name]) for name, spec in zip(paths, specs, strict=True)}
+    return side_by_side(reports, R.PIPE_EVENT_COUNTS.columns)
+
+
+def values_by_position(rows: DataFrame, target: str, width: int = 9) -> DataFrame:
+    """``target_table`` and the rows' values as text in ``p1``, ``p2`` and so on; null beyond their last column."""
+    values = [F.col(c).cast("string") for c in rows.columns] + [F.lit(None).cast("string")] * width
+    return rows.select(F.lit(target).alias("target_table"), *[v.alias(f"p{i}") for i, v in enumerate(values[:width], 1)])
+
+
+def load_warehouse_hour(table: DataFrame, hour: int, database, load_id: str, run: str) -> None:
+    """The warehouse hour job into the relational tables of the pipe reports, once for each ``load_id``."""
+    paths = dict(zip(PIPE_DATABASE_TABLES, (f"{run}/placement", f"{run}/serving"), strict=True))
+    warehouse.warehouse_hour_job(table, hour, *paths.values())
+    database.load(table.sparkSession, load_id, {name: table.sparkSession.read.parquet(path) for name, path in paths.items()})
+
+
+def load_placement_digest(lines: DataFrame, database, load_id: str, run: str) -> int:
+    """The digest job into its relational table, in place of the rows there; returns lines dropped as short."""
+    short = placement_digest_job(lines, f"{run}/digest")
+    database.load(lines.sparkSession, load_id, {}, {DIGEST_TABLE: lines.sparkSession.read.parquet(f"{run}/digest")})
+    return short
+
+
+def nightly_database_load(spark: SparkSession, tables_dir: str, h: int = 20, database=None, load_id: str | None = None, attempts: int = 2) -> DataFrame:
+    """Loads one warehouse hour's two reports and the placement digest into their relational tables.
+
+    The reports are added to the rows of other nights, the digest replaces the one before. The load is sent
+    ``attempts`` times under one ``load_id`` (by default a new one), as a scheduler does that got no reply; only the
+    first has an effect. ``database`` is a :class:`adpulse.sources.jdbc.JdbcDatabase`, or anything with its
+    ``load``; without one, nothing is stored. Returns the loaded rows' values as text, by position.
+    """
+    run = new_run_dir(spark, "nightly_load")
+    placement, serving = PIPE_DATABASE_TABLES
+    paths = {placement: f"{run}/placement", serving: f"{run}/serving", DIGEST_TABLE: f"{run}/digest"}
+    warehouse.warehouse_hour_job(read_table(spark, tables_dir, WAREHOUSE_ADLOG), h, paths[placement], paths[serving])
+    short = placement_digest_job(read_table(spark, tables_dir, FLUME_LINES).select("value"), paths[DIGEST_TABLE])
+    _keep_short_lines(spark, short, f"{run}/pipe_reject_counts")
+    rows = {table: spark.read.parquet(path) for table, path in paths.items()}
+    for _ in range(attempts if database else 0):
+        database.load(spark, load_id or run, {t: rows[t] for t in PIPE_DATABASE_TABLES}, {DIGEST_TABLE: rows[DIGEST_TABLE]})
+    return reduce(DataFrame.unionByName, [values_by_position(df, table) for table, df in rows.items()])
 
 
 # Warehouse columns that have another name in the ad events.
@@ -227,6 +300,7 @@ JSON_DATABASE_TABLES = {
     "media_industry_hourly": "medowner_adexp_stats", "device_behavior": "device_detail_info",
 }
 PIPE_DATABASE_TABLES = ("onehouradexposure", "onehouradserving")
+DIGEST_TABLE = "testInfo"
 
 JSON_TABLE_COLUMNS = (
     "log_date", "log_hour", "user_id", "media_id", "media_name", "media_industry", "video_resource_id", "video_name",

@@ -13,23 +13,32 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import reports as R
 from adpulse.operators.parse import table_as_pipe_events
-from adpulse.operators.validate import hour_of_day, select_hour
+from adpulse.operators.validate import hour_argument, hour_of_day, select_hour
 from adpulse.plans.ingest import WAREHOUSE_ADLOG, WAREHOUSE_HOUR_ROWS_SQL
 from adpulse.sources.sinks import append_parquet, read_partitioned_text_table, write_replacing_partitions
 from adpulse.sources.tables import read_table
 from adpulse.workspace import new_run_dir
 
 PARTITION_BY = ("log_date", "log_hour")
+#: Partition column of log tables that are split by day and hour: the hour that log_hour spells, or null.
+HOUR_PARTITION = "hour_of_day"
+
+
+def rows_of_hour(table: DataFrame, hour: int) -> DataFrame:
+    """A log table's rows of one hour, see :func:`select_hour`. Only the hour's partitions are read, if it has such."""
+    if HOUR_PARTITION in table.columns:
+        table = table.where(F.col(HOUR_PARTITION) == F.lit(hour_argument(hour)))
+    return select_hour(table, hour)
 
 
 def hour_placement(table: DataFrame, hour: int) -> DataFrame:
     """Placement clicks and exposes of one hour of the day over all days."""
-    return R.build_report(table_as_pipe_events(select_hour(table, hour)), R.PIPE_PLACEMENT_HOURLY)
+    return R.build_report(table_as_pipe_events(rows_of_hour(table, hour)), R.PIPE_PLACEMENT_HOURLY)
 
 
 def hour_serving(table: DataFrame, hour: int) -> DataFrame:
     """Ad-serving clicks and exposes of one hour of the day over all days."""
-    return R.build_report(table_as_pipe_events(select_hour(table, hour)), R.PIPE_AD_SERVING_HOURLY)
+    return R.build_report(table_as_pipe_events(rows_of_hour(table, hour)), R.PIPE_AD_SERVING_HOURLY)
 
 
 def all_hours_placement(table: DataFrame) -> DataFrame:
@@ -58,7 +67,7 @@ def read_hour_partitions(spark: SparkSession, path: str, spec: R.ReportSpec) ->
 
 def warehouse_hour_job(table: DataFrame, hour: int, placement_path: str, serving_path: str) -> None:
     """For one hour argument, appends placement and ad-serving counts to their tables."""
-    R.write_pipe_reports(table_as_pipe_events(select_hour(table, hour)), {
+    R.write_pipe_reports(table_as_pipe_events(rows_of_hour(table, hour)), {
         R.PIPE_PLACEMENT_HOURLY: lambda report: append_parquet(report, placement_path),
         R.PIPE_AD_SERVING_HOURLY: lambda report: append_parquet(report, serving_path)})
 

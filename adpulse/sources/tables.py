@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.schemas import LANDED_TABLES
 
@@ -30,6 +31,22 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> Dat
     return spark.read.option("lineSep", line_sep).text(path)
 
 
+def stream_text_lines(spark: SparkSession, folder: str, line_sep: str = "\n", files_per_batch: int | None = None,
+                      by: str | None = None) -> DataFrame:
+    """A stream of the lines of text files, those in ``folder`` and those that arrive there later.
+
+    Each file is read once; the stream's checkpoint remembers which. A file has to appear complete, by being moved
+    there. The columns are ``value`` and ``file_name``, the name of the file. With ``by``, files
+    lie in subfolders ``<by>=<name>``, and ``file_name`` is that name.
+    """
+    schema = f"value string, {by} string" if by else "value string"
+    reader = spark.readStream.schema(schema).option("lineSep", line_sep)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    name = F.coalesce(F.col(by), F.lit("")) if by else F.col("_metadata.file_name")
+    return reader.text(folder).select("value", name.alias("file_name"))
+
+
 def read_log_table(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
     """A catalog (warehouse) table; the name is an identifier, never spliced into SQL text."""
     return spark.table(f"{database}.{table}" if database else table)

@@ -34,12 +34,14 @@ def _write_outputs(tables, outputs: dict, batch_id: int) -> None:
     """Writes every output of one batch over the persisted batch.
 
     The first output (the reject counts, which read every row) fills the persisted
-    batch; the others then run as concurrent jobs that share it.
+    batch; the others then run as concurrent jobs that share it. Once all are written,
+    the batch is finished and shows in the tables.
     """
     items = list(outputs.items())
     first_name, first_df = items[0]
     tables.write(first_name, first_df, batch_id)
     write_all([lambda n=name, df=df: tables.write(n, df, batch_id) for name, df in items[1:]])
+    tables.finish(first_df.sparkSession, batch_id, outputs)
 
 
 class JsonReportBatch:
@@ -101,18 +103,22 @@ class JsonReportBatch:
 
 
 class PipeReportBatch:
-    """Collector lines -> the chosen pipe reports and counts of short lines."""
+    """Collector lines -> the chosen pipe reports and counts of short lines.
 
-    def __init__(self, tables, reports, min_fields: int = 15, complete_only: bool = False):
+    ``carry`` names columns of the lines that the reports have among their keys.
+    """
+
+    def __init__(self, tables, reports, min_fields: int = 15, complete_only: bool = False, carry=()):
         self.tables = tables
         self.reports = tuple(reports)
         self.min_fields = min_fields
         self.complete_only = complete_only
+        self.carry = tuple(carry)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parts = batch.select(pipe_parts("value").alias("_parts")).persist(StorageLevel.MEMORY_AND_DISK)
+        parts = batch.select(pipe_parts("value").alias("_parts"), *self.carry).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            classified = parts.select(pipe_class("_parts", self.min_fields).alias("_class"),
+            classified = parts.select(pipe_class("_parts", self.min_fields).alias("_class"), *self.carry,
                                       *[F.get(F.col("_parts"), pos).alias(n) for n, pos in PIPE_POSITIONS])
             kept = ("complete",) if self.complete_only else ("incomplete", "complete")
             events = classified.where(F.col("_class").isin(*kept))

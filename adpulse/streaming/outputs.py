@@ -1,51 +1,176 @@
 """Table writers used by the micro-batch handlers.
 
-:class:`ParquetBatchTables` keys every written row by its batch id and replaces that
-batch's partition on write, so a batch replayed after a failure replaces its own rows:
-output is exactly once. :class:`JdbcTables` appends to a relational store (at least once
-if a batch is replayed).
+A batch writes several tables one after another and may fail in between. Both writers therefore
+finish a batch in one step once all its tables are written: readers see the rows of a finished batch in every
+table, and those of an unfinished one in none. A batch replayed after a failure replaces
+its own rows, and one that had finished is not written again, so output is exactly once.
+
+:class:`ParquetBatchTables` keeps Parquet tables and merges them from time to time; :class:`JdbcTables`
+fills tables of a relational store.
 """
 
 from __future__ import annotations
 
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.operators.reports import ReportSpec, sum_partial_counts
 from adpulse.sources.jdbc import JdbcDatabase
+from adpulse.sources.sinks import write_all
+from adpulse.workspace import remove_own_folder
 
 BATCH_COLUMN = "batch_id"
+_FINISHED = "batch_id bigint, table_name string, columns string"
 
 
 class ParquetBatchTables:
-    """Parquet tables below ``root``, one folder per table, partitioned by batch id."""
+    """Parquet tables below ``root`` with one folder per batch, for a single writing stream.
+
+    The folders of a *generation* are listed in its ``finished`` table, which gets a batch's entries
+    in one write. :meth:`merge` writes all finished batches as one folder of the next generation and then
+    names that generation in ``generations``, so readers switch to it at once.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._last_finished: int | None = None
+        self._own_generations: set[int] = set()
+
+    def _folder(self, generation: int, name: str, batch_id: int | None = None) -> str:
+        table = f"{self.root}/generation-{generation}/{name}"
+        return table if batch_id is None else f"{table}/{BATCH_COLUMN}={int(batch_id)}"
+
+    def _generation(self, spark: SparkSession) -> int:
+        rows = _read_if_there(spark, f"{self.root}/generations", "generation int")
+        return rows.agg(F.coalesce(F.max("generation"), F.lit(0))).first()[0]
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _finished(self, spark: SparkSession, generation: int) -> list:
+        """Which tables each finished batch wrote; :meth:`merge` keeps this list short."""
+        return _read_if_there(spark, self._folder(generation, "finished"), _FINISHED).distinct().collect()
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Replaces the folder ``<table>/batch_id=<id>`` with ``df`` (one partition per batch)."""
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH_COLUMN}={int(batch_id)}")
+        """Writes a batch's rows of one table, in place of any that an earlier attempt left."""
+        df.write.mode("overwrite").parquet(self._folder(self._current(df.sparkSession), name, batch_id))
+
+    def _current(self, spark: SparkSession) -> int:
+        """The generation to write to. Only this object's own merges change it once it is known."""
+        if self._last_finished is None:
+            self._current_generation = self._generation(spark)
+            finished = self._finished(spark, self._current_generation)
+            self._last_finished = max((row["batch_id"] for row in finished), default=-1)
+            if not finished:
+                self._own_generations.add(self._current_generation)
+        return self._current_generation
+
+    def is_finished(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether a batch's tables are complete. Batches finish in the order of their ids."""
+        self._current(spark)
+        return batch_id <= self._last_finished
+
+    def finish(self, spark: SparkSession, batch_id: int, outputs: dict[str, DataFrame]) -> None:
+        """Shows a batch to readers, once all its ``outputs`` are written."""
+        rows = [(int(batch_id), name, json.dumps(df.schema.jsonValue())) for name, df in outputs.items()]
+        path = self._folder(self._current(spark), "finished")
+        spark.createDataFrame(rows, _FINISHED).coalesce(1).write.mode("append").parquet(path)
+        self._last_finished = max(self._last_finished, int(batch_id))
+
+    def merge(self, spark: SparkSession) -> None:
+        """Merges the finished batches into one, with one row per key in tables of counts.
+
+        Those are the tables with ``bigint`` columns, which are summed over rows that agree in all others.
+        The rows of other tables stay as they are. Folders that this object wrote are removed one merge
+        later, when readers that had begun with them are done.
+        """
+        generation = self._current(spark)
+        finished = self._finished(spark, generation)
+        if len({row["batch_id"] for row in finished}) < 2:
+            return
+        last = max(row["batch_id"] for row in finished)
+        columns = {row["table_name"]: T.StructType.fromJson(json.loads(row["columns"])) for row in finished}
+
+        def write(name: str, schema: T.StructType) -> None:
+            rows = self._rows(spark, generation, finished, name, schema).drop(BATCH_COLUMN)
+            counts = [f.name for f in schema if f.dataType == T.LongType()]
+            if counts:
+                sums = rows.groupBy([c for c in schema.names if c not in counts]).agg(*[F.sum(c).alias(c) for c in counts])
+                rows = sums.select(schema.names)
+            rows.write.mode("overwrite").parquet(self._folder(generation + 1, name, last))
+
+        write_all([lambda name=name, schema=schema: write(name, schema) for name, schema in columns.items()])
+        listed = [(last, name, json.dumps(schema.jsonValue())) for name, schema in columns.items()]
+        spark.createDataFrame(listed, _FINISHED).coalesce(1).write.mode("overwrite").parquet(self._folder(generation + 1, "finished"))
+        spark.createDataFrame([(generation + 1,)], "generation int").coalesce(1).write.mode("append").parquet(f"{self.root}/generations")
+        self._current_generation = generation + 1
+        self._own_generations.add(generation + 1)
+        if generation - 1 in self._own_generations:
+            self._own_generations.remove(generation - 1)
+            remove_own_folder(spark, f"{self.root}/generation-{generation - 1}")
+
+    def _rows(self, spark: SparkSession, generation: int, finished: list, name: str, schema: T.StructType) -> DataFrame:
+        schema = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+        paths = [self._folder(generation, name, row["batch_id"]) for row in finished if row["table_name"] == name]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", self._folder(generation, name)).parquet(*paths)
 
     def read(self, spark: SparkSession, name: str, schema: str, with_batch: bool = False) -> DataFrame:
-        """Rows of all batches; ``schema`` is the DDL of the written columns."""
-        reader = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").option("basePath", self.path(name))
-        df = reader.parquet(self.path(name))
-        return df if with_batch else df.drop(BATCH_COLUMN)
+        """Rows of all finished batches; ``schema`` is the DDL of the written columns.
+
+        After a merge, ``batch_id`` is that of the last batch merged.
+        """
+        generation = self._generation(spark)
+        rows = self._rows(spark, generation, self._finished(spark, generation), name, T.StructType.fromDDL(schema))
+        return rows if with_batch else rows.drop(BATCH_COLUMN)
 
     def totals(self, spark: SparkSession, spec: ReportSpec) -> DataFrame:
-        """A report's appended partial rows summed per key: the report over all batches."""
+        """A report's appended partial rows summed per key: the report over all finished batches."""
         return sum_partial_counts(self.read(spark, spec.name, spec.ddl), spec)
 
 
+def _read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, empty if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class JdbcTables:
-    """Appends each batch's rows to same-named tables of a relational store."""
+    """Adds each batch's rows to same-named tables of a relational store.
 
-    def __init__(self, database: JdbcDatabase, table_names: dict | None = None):
+    ``stream`` names the writing stream within the store. Its batches are loaded once each, all tables
+    of a batch in one transaction. Without a name, rows are appended as they come, and those of a replayed
+    batch are added twice.
+    """
+
+    def __init__(self, database: JdbcDatabase, table_names: dict | None = None, stream: str | None = None):
         self.database = database
         self.table_names = table_names or {}
+        self.stream = stream
+
+    def _load_id(self, batch_id: int) -> str:
+        return f"{self.stream}/{batch_id}"
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        self.database.append(df, self.table_names.get(name, name))
+        table = self.table_names.get(name, name)
+        if self.stream is None:
+            self.database.append(df, table)
+        else:
+            self.database.stage(df, table, self._load_id(batch_id))
+
+    def is_finished(self, spark: SparkSession, batch_id: int) -> bool:
+        return self.stream is not None and self.database.is_loaded(spark, self._load_id(batch_id))
+
+    def finish(self, spark: SparkSession, batch_id: int, outputs: dict[str, DataFrame]) -> None:
+        if self.stream is not None:
+            added = {self.table_names.get(name, name): df.columns for name, df in outputs.items()}
+            self.database.finish_load(spark, self._load_id(batch_id), added)
+
+    def merge(self, spark: SparkSession) -> None:
+        """Nothing to do: the store keeps the rows of all batches together."""

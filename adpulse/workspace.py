@@ -36,3 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/adpulse/{job}/{uuid.uuid4().hex}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller itself wrote in this run, wherever it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
