@@ -239,6 +239,23 @@ def test_templates_that_share_their_leading_words_are_all_dropped(spark):
     assert [i for i, _ in rows if found[i]["n_dropped"]] == list(range(60))
 
 
+def test_long_lines_that_are_half_equal_are_kept(spark):
+    r = random.Random(10)
+    common = r.choices(WORDS, k=400)
+    rows = [(i, " ".join(w if k % 2 else f"{r.choice(WORDS)}{chr(97 + i % 26)}{chr(97 + i // 26)}" for k, w in enumerate(common))) for i in range(40)]
+    rows = [(i, f"{' '.join(common[:3])} {t}") for i, t in rows]
+    rows += [(100 + i, " ".join([*common[:200], WORDS[i], *common[201:]])) for i in range(12)]
+    found = by_id(drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [i for i, _ in rows if found[i]["n_dropped"]] == list(range(100, 112))
+
+
+def test_lines_with_a_frequent_value_in_one_field_are_dropped(spark):
+    sections = "sports news weather travel".split()
+    rows = [(i, f"{WORDS[i % 60]} {WORDS[i // 60]}\nPosted by our user {'Anna' if i % 5 == 0 else WORDS[i % 60]} for all readers of {sections[i % 4]}") for i in range(240)]
+    found = by_id(drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["text"] for i, _ in rows] == [t.split("\n")[0] for _, t in rows]
+
+
 def test_sources_are_mixed_to_their_weights(spark):
     rows = [(i, "w " * 10, s, 1) for i, s in enumerate(["big"] * 4000 + ["small"] * 1000 + [None] * 500)] + [(9000, None, "none", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, weight int").drop("weight")
