@@ -72,12 +72,12 @@ def _tile_links(tiles: DataFrame, threshold: float) -> DataFrame:
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in key_runs(batches, "pair"):
-            ids, copies, column = (run.column(c).to_numpy(zero_copy_only=False) for c in ("vec_id", "copies", "is_column"))
+            ids, copies, column, itself = (run.column(c).to_numpy(zero_copy_only=False) for c in ("vec_id", "copies", "is_column", "with_itself"))
             vectors = run.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
-            same = not column.any()
+            same = itself[0]
             left = np.flatnonzero(~column)
             right = left if same else np.flatnonzero(column)
-            if not len(left):
+            if not len(left) or not len(right):
                 continue
             a = QuantisedVectors(vectors[left])
             links = a.links(a if same else QuantisedVectors(vectors[right]), threshold)
@@ -113,7 +113,7 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.95, tile_vecto
     placed = classes.withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int"))
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     pair = F.xxhash64(F.size("embedding"), F.least("tile", "other"), F.greatest("tile", "other"))
-    paired = met.select(pair.alias("pair"), (F.col("tile") > F.col("other")).alias("is_column"), "vec_id", "copies", "embedding")
+    paired = met.select(pair.alias("pair"), (F.col("tile") > F.col("other")).alias("is_column"), (F.col("tile") == F.col("other")).alias("with_itself"), "vec_id", "copies", "embedding")
     links = written(_tile_links(paired, threshold), "links")
     counts = links.groupBy("a").agg(F.sum("n_links").alias("n_links")).withColumnRenamed("a", "vec_id")
     parts = connected_components(links.select("a", "b")).withColumnRenamed("id", "vec_id")

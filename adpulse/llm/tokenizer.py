@@ -11,6 +11,7 @@ import functools
 import itertools
 import os
 import struct
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -32,10 +33,12 @@ def _stem(word: str) -> tuple[str, str]:
     """A word in lower case without a final comma or full stop, and that mark.
 
     Tokenizers that lower the case encode both to the tokens of the word. Only plain words are changed:
-    others could be special tokens, or have lower-case forms that depend on the letters around.
+    others could be special tokens, or have lower-case forms that depend on the letters around or
+    that hold marks besides letters.
     """
     stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") else (word, "")
-    return (stem.lower(), mark) if stem.isalpha() and "Σ" not in stem else (word, "")
+    lower = unicodedata.normalize("NFC", stem.lower())
+    return (lower, mark) if stem.isalpha() and lower.isalpha() and "Σ" not in stem else (word, "")
 
 
 class TextEncoder:
@@ -47,6 +50,7 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._ids: dict[str, bytes] = {}
         self._spans: dict[str, bytes] = {}
 
@@ -58,7 +62,8 @@ class TextEncoder:
 
     def spans(self, texts: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """First and past-the-end characters of the tokens of each text, for byte-level tokenizers."""
-        split = [_PIECES.findall(t) for t in texts]
+        # White space is cut differently before special tokens, so a text that holds any is one piece.
+        split = [[t] if any(s in t for s in self._special) else _PIECES.findall(t) for t in texts]
         known = self._remember(self._spans, split, self._locate_tokens)
         out = []
         for pieces in split:

@@ -25,7 +25,7 @@ from adpulse.llm.repeated_text import drop_repeated_text
 from adpulse.llm.suffix_array import suffix_array
 from adpulse.llm.token_counts import allocate, count_section_tokens
 from adpulse.llm.token_files import read_token_files, write_token_files
-from adpulse.llm.tokenizer import tokenizer_file
+from adpulse.llm.tokenizer import text_encoder, tokenizer_file
 
 WORDS = [a + b for a in "ba ce di fo gu la me ni po ru".split() for b in "n r st lo ka mi".split()]
 ODD = [None, "", " \n\t ", "one", "Zwei Wörter", "ba " * 3000, "日本語 🎈 <|endoftext|> x" * 20]
@@ -87,6 +87,22 @@ def test_section_tokens_add_up_to_those_of_the_text(spark):
     assert {i: (r["n"], r["chars"]) for i, r in sums.items()} == {i: (len(encoder.encode(t or "").ids), len(t or "")) for i, t in rows}
 
 
+def test_random_texts_are_encoded_as_by_the_library():
+    from tokenizers import Tokenizer
+
+    r = random.Random(12)
+    rare = [chr(c) for c in range(0x20, 0x3000) if chr(c).isprintable()]
+    common = [*"abcdefgABC ,.\n\t\u2003\u3000\x85\x1c日本😀éİΣßŉǰς", " ", "\n\n", ". ", ", "]
+    texts = ["".join(r.choice(rare if r.random() < 0.3 else common) for _ in range(r.randrange(1, 20))) for _ in range(20_000)]
+    texts = [t if i % 5 else t.replace("a", "<|endoftext|>") for i, t in enumerate(texts)] + [f"{c}{mark}" for c in rare for mark in ("", ".", "a,")]
+    words, pieces = (Tokenizer.from_file(tokenizer_file(f"{name}.json")) for name in ("word_bpe_49k", "byte_bpe_50k"))
+    ids = text_encoder(tokenizer_file("word_bpe_49k.json")).ids(texts)
+    assert [t for t, found, code in zip(texts, ids, words.encode_batch(texts, add_special_tokens=False), strict=True) if found.tolist() != code.ids] == []
+    spans = text_encoder(tokenizer_file("byte_bpe_50k.json")).spans(texts)
+    expected = (code.offsets for code in pieces.encode_batch(texts, add_special_tokens=False))
+    assert [t for t, (a, b), offsets in zip(texts, spans, expected, strict=True) if list(zip(a, b, strict=True)) != offsets] == []
+
+
 def test_crossing_tokens_go_to_the_section_with_most_characters():
     begins, ends = np.array([0, 2, 5, 8]), np.array([2, 5, 9, 10])
     assert allocate(begins, ends, np.array([4, 7, 10])).tolist() == [0, 0, 1, 2]
@@ -144,6 +160,13 @@ def test_embedding_links_equal_all_pairs(spark):
         assert [(found[i]["n_links"], found[i]["component_id"]) for i in range(len(rows))] == list(zip(counts, root, strict=True))
 
 
+def test_embeddings_of_a_rare_length_are_linked_once(spark):
+    r = np.random.default_rng(6)
+    rows = [(i, r.normal(size=8).tolist()) for i in range(40)] + [(100 + i, [1.0, 2.0, 3.0 + i / 1000]) for i in range(6)]
+    found = by_id(embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), tile_vectors=8), "vec_id")
+    assert [(found[100 + i]["n_links"], found[100 + i]["component_id"]) for i in range(6)] == [(5, 100)] * 6
+
+
 def test_suffix_array_is_sorted():
     r = random.Random(2)
     for _ in range(500):
