@@ -145,13 +145,13 @@ def learn_languages(labelled: DataFrame, sample_docs: int = 8_000, sample_ngrams
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """`docs` with two more columns: `lang_pred` and `score` (0 to 1).
+    """`docs` with two more columns: `lang_pred` and `score` (0 to 1), in place of any that it has by these names.
 
     A text that is null or has no letter is `und` with score 0. Equal scores go to the language with more
     documents in the sample. Only `text` is looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    out = docs.select("*", F.lit(None).cast("string").alias("lang_pred"), F.lit(None).cast("double").alias("score"))
+    out = docs.drop("lang_pred", "score").select("*", F.lit(None).cast("string").alias("lang_pred"), F.lit(None).cast("double").alias("score"))
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

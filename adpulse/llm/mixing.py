@@ -69,10 +69,11 @@ def mix_sources(
     with `max_epochs` the weights are as even as the limit allows, with `target_entropy` as natural as the
     target allows. `budget` is the number of tokens to read; by default it is the least that reads every
     document at least once. A last epoch that is not full takes whole blocks, 1/1024 of the source each.
-    Reading the rows in the order of `epoch, place` mixes the blocks of all sources.
+    Reading the rows in the order of `epoch, place` mixes the blocks of all sources; see `in_reading_order`.
 
     Documents without a source form one source. Those without tokens, and with no budget to fill, are read
-    once. Repeated rows are mixed as they are. An empty table stays empty.
+    once. Repeated rows are mixed as they are. An empty table stays empty. Columns of `docs` that are called
+    `epoch`, `place` or `weight` are replaced.
     """
     if (max_epochs is None) == (target_entropy is None):
         raise ValueError("give either max_epochs or target_entropy")
@@ -108,8 +109,14 @@ def mix_sources(
     before = F.sum("size").over(Window.partitionBy("source_key").orderBy("place")) - F.col("size") / 2
     cuts = last.withColumn("before", before).where("before < rest").groupBy("source_key").agg(F.max("place").alias("cut"))
     plan = F.broadcast(plan.join(cuts, "source_key", "left"))
-    names = docs.columns
+    names = [n for n in docs.columns if n.lower() not in ("epoch", "place", "weight")]
     planned = docs.select(F.struct("*").alias("doc"), source.alias("source_key"), block.alias("block")).join(plan, "source_key")
     epochs = F.col("full_epochs") + F.when(place(F.col("full_epochs")) <= F.col("cut"), 1).otherwise(0)
     read = planned.withColumn("epochs", epochs).where("epochs > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("epochs") - 1)))
     return read.select(*(F.col("doc").getField(n).alias(n) for n in names), "epoch", place(F.col("epoch")).alias("place"), "weight")
+
+
+def in_reading_order(mixed: DataFrame) -> DataFrame:
+    """The rows of `mix_sources` sorted by `epoch, place`, so that a table written from them is read in that order."""
+    order = ["epoch", "place", F.xxhash64("doc_id")]  # the documents of a block are many, so they are dealt as well
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order)

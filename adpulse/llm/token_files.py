@@ -1,6 +1,6 @@
 """Tokenised corpora in binary files, and their readers.
 
-`write_token_files` encodes documents and writes their ids in document order, packed in patched
+`write_token_files` encodes documents and writes their ids by doc_id or in reading order, packed in patched
 frame-of-reference blocks (see `packed_ids`). The files are Parquet tables with one row per packed chunk,
 so Spark commits them task by task and they can lie in any store that Spark reaches. A document never
 spans two chunks.
@@ -24,9 +24,12 @@ CHUNK_TOKENS = 1 << 19
 CHUNKS = "shard int, shard_start long, n_tokens long, doc_ids array<long>, lengths array<long>, packed binary"
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, chunk_tokens: int = CHUNK_TOKENS) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, chunk_tokens: int = CHUNK_TOKENS, by_id: bool = True) -> None:
     """Encodes `doc_id, text` of every document and writes the ids to `path` in ascending doc_id order.
 
+    Without `by_id`, documents stay in the order in which Spark reads them, one stretch of rows after another,
+    for a table that was written in the order in which it is to be read.
+
     `end_id` closes every document. A null text counts as empty and gives `end_id` alone. Documents without
     an id come first; repeated rows are all kept, side by side. Other columns are ignored. An empty table
     gives a table without chunks.
@@ -56,8 +59,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, c
             yield chunk()
 
     schema = pa.schema([("shard", pa.int32()), ("shard_start", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("packed", pa.binary())])
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(chunks, CHUNKS).write.parquet(path)
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    if by_id:
+        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows.mapInArrow(chunks, CHUNKS).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
