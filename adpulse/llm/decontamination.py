@@ -3,7 +3,8 @@
 The edit distance is turned into a Hamming distance: a random walk reads a text and at each step stays on a
 word or moves on, as a random function of the step and the word says. Walks over two similar texts read the
 same word at most steps. Items and document windows whose walks agree in a few sampled steps are compared
-exactly. This is repeated with other walks and steps until the wanted recall is reached.
+exactly. This is repeated with other walks and steps until the wanted recall is reached. Walks drift apart as
+edits add up, so long items are searched in parts: one part at least has no more than its share of the edits.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ WALKS = 64
 SAMPLED_STEPS = 3
 GRAM = 3
 BLOCK_WORDS = 500_000
+#: Longer items are cut into equal parts of about PART_WORDS.
+WHOLE_WORDS, PART_WORDS = 60, 40
 _WINDOWS = 4096
 _GRAM_BITS = 22
 
@@ -52,6 +55,9 @@ class ItemIndex:
         self.items = items
         self.vocabulary = np.unique(np.concatenate([words for _, words in items]))
         self.sizes = np.array([len(words) for _, words in items])
+        #: What is searched for: the item, and where its part begins and ends.
+        cuts = [np.linspace(0, n, 1 if n <= WHOLE_WORDS else -(-n // PART_WORDS), endpoint=False).astype(int).tolist() + [n] for n in self.sizes.tolist()]
+        self.parts = np.array([(i, a, b) for i, own in enumerate(cuts) for a, b in itertools.pairwise(own)])
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """Small numbers for the words of the items, and 0 for all others."""
@@ -80,21 +86,23 @@ class ItemIndex:
     @functools.cached_property
     def moves(self) -> np.ndarray:
         """For each step and word, one bit for each walk: whether it moves on."""
-        steps = int(1.5 * self.sizes.max())
+        steps = int(1.5 * (self.parts[:, 2] - self.parts[:, 1]).max())
         words = np.arange(len(self.vocabulary) + 1, dtype=np.uint64)
         return mix(mix(np.arange(1, steps + 1, dtype=np.uint64))[:, None] + words)
 
     @functools.cached_property
     def classes(self) -> list[tuple[int, int, int, list[np.ndarray], np.ndarray, np.ndarray]]:
-        """Items of similar size: words in a window, known word runs it must have, steps, sampled walks, keys, items."""
-        found, low, random = [], int(self.sizes.min()), np.random.Generator(np.random.PCG64(11))
-        while low <= self.sizes.max():
+        """Parts of similar size: words in a window, known word runs it must have, steps, sampled walks, keys, parts."""
+        part_sizes = self.parts[:, 2] - self.parts[:, 1]
+        coded = [self.coded[item][a:b] for item, a, b in self.parts.tolist()]
+        found, low, random = [], int(part_sizes.min()), np.random.Generator(np.random.PCG64(11))
+        while low <= part_sizes.max():
             high = int(low * 1.25) + 1
-            own = np.flatnonzero((self.sizes >= low) & (self.sizes < high))
+            own = np.flatnonzero((part_sizes >= low) & (part_sizes < high))
             if len(own):
-                sizes = self.sizes[own].tolist()
+                sizes = part_sizes[own].tolist()
                 edits = [edits_allowed(n, self.similarity) for n in sizes]
-                # Each edit breaks at most GRAM of an item's runs of GRAM words; the others are in the window.
+                # Each edit breaks at most GRAM of a part's runs of GRAM words; the others are in the window.
                 least = max(0, min(n - GRAM + 1 - GRAM * k for n, k in zip(sizes, edits, strict=True)))
                 steps = max(1, int(1.5 * low))
                 sampled = [[] for _ in range(steps)]
@@ -102,8 +110,8 @@ class ItemIndex:
                     for step in random.choice(steps, min(SAMPLED_STEPS, steps), replace=False):
                         sampled[step].append(walk)
                 sampled = [np.array(s, dtype=np.int64) for s in sampled]
-                text = np.concatenate([np.append(self.coded[i], np.zeros(steps, dtype=np.int64)) for i in own])
-                starts = np.cumsum([0, *(len(self.coded[i]) + steps for i in own)])[:-1]
+                text = np.concatenate([np.append(coded[i], np.zeros(steps, dtype=np.int64)) for i in own])
+                starts = np.cumsum([0, *(len(coded[i]) + steps for i in own)])[:-1]
                 keys = self._keys(text, starts, sampled).ravel()
                 order = np.argsort(keys)
                 found.append((max(n + k for n, k in zip(sizes, edits, strict=True)), least, steps, sampled, keys[order], np.repeat(own, WALKS)[order]))
@@ -123,10 +131,10 @@ class ItemIndex:
         return keys
 
     def candidates(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Starts of windows in coded words, and the items whose walks agree with theirs."""
+        """Starts of windows in coded words, and the parts whose walks agree with theirs."""
         known = np.concatenate([[0], np.cumsum(self.known_grams[self._grams(text)])])
         n = len(known) - 1
-        for window, least, steps, sampled, keys, items in self.classes:
+        for window, least, steps, sampled, keys, parts in self.classes:
             ends = np.minimum(np.arange(n) + window - GRAM + 1, n)
             starts = np.flatnonzero(known[ends] - known[:-1] >= least)
             padded = np.append(text, np.zeros(steps + 1, dtype=np.int64))
@@ -137,14 +145,18 @@ class ItemIndex:
                 hits = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == own)
                 counts = np.searchsorted(keys, own[hits], side="right") - first[hits]
                 places = np.repeat(first[hits], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                yield some[np.repeat(hits, counts) // WALKS], items[places]
+                yield some[np.repeat(hits, counts) // WALKS], parts[places]
 
     def leaks(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Document number, item id, word past the leak, edits and item words, for each leak in hashed documents."""
         text = self.codes(hashes)
-        found = [np.unique(np.stack([items, starts]), axis=1) for starts, items in self.candidates(text)]
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), dtype=np.int64)
-        docs = np.searchsorted(bounds, pairs[1], side="right") - 1
+        found = [np.unique(np.stack([parts, starts]), axis=1) for starts, parts in self.candidates(text)]
+        parts, starts = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=np.int64)
+        docs = np.searchsorted(bounds, starts, side="right") - 1
+        # From here on, a window begins where the whole item would.
+        item, before, _ = self.parts[parts].T
+        pairs, own = np.unique(np.stack([item, np.maximum(starts - before, bounds[docs])]), axis=1, return_index=True)
+        docs = docs[own]
         # Windows of one document and item that overlap are compared with the item together.
         new = np.ones(pairs.shape[1] + 1, dtype=bool)
         new[1:-1] = (np.diff(pairs[0]) != 0) | (np.diff(docs) != 0) | (np.diff(pairs[1]) > self.sizes[pairs[0, 1:]])

@@ -1,7 +1,8 @@
 """Language identification with bit-sliced Bloom filters over character n-grams.
 
 All languages share one filter whose slots are bit masks with one bit per language. Looking up an n-gram
-combines a few slots and gives every language that contains it, at the cost of one language.
+combines a few slots and gives every language that contains it, at the cost of one language. Each 64
+languages have a layer of slots.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.arrow import text_slices
+from adpulse.llm.components import written
 from adpulse.llm.wordhash import BASE, BASE_INVERSE, BYTE_CODES, mix, powers
+from adpulse.operators.reports import top_k_per_group
 
 UNDETERMINED = "und"
 NGRAM_BYTES = 5
 SLOTS_LOG2 = 20
 HASHES = 3
-MAX_LANGUAGES = 64
+MASK_BITS = 64
 
 _LETTER = regex.compile(r"\p{L}")
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -56,21 +59,30 @@ def _slots(hashes: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """A filled filter: the languages in order of their bits, and the slots."""
+    """A filled filter: the languages in order of their bits, and the layers of slots."""
 
     languages: list[str]
     slots: np.ndarray
 
     @classmethod
-    def build(cls, languages: list[str], hashes: np.ndarray, masks: np.ndarray) -> LanguageFilter:
-        slots = np.zeros(1 << SLOTS_LOG2, dtype=np.uint64)
-        for places in _slots(hashes):
-            np.bitwise_or.at(slots, places, masks)
+    def build(cls, languages: list[str], hashes: np.ndarray, contains: np.ndarray) -> LanguageFilter:
+        """A filter from n-grams and a column for each language that says which of them it contains."""
+        layers = range(0, len(languages), MASK_BITS)
+        slots = np.zeros((len(layers), 1 << SLOTS_LOG2), dtype=np.uint64)
+        for layer, first in zip(slots, layers, strict=True):
+            own = contains[:, first : first + MASK_BITS].astype(np.uint64)
+            masks = (own << np.arange(own.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+            for places in _slots(hashes):
+                np.bitwise_or.at(layer, places, masks)
         return cls(languages, slots)
 
+    def _has(self, masks: np.ndarray, language: int) -> np.ndarray:
+        """The bit of a language, from the masks of its layer."""
+        return masks >> np.uint64(language % MASK_BITS) & np.uint64(1)
+
     def false_positives(self) -> np.ndarray:
         """How often each language seems to contain an n-gram that it doesn't."""
-        filled = [np.mean(self.slots >> np.uint64(i) & np.uint64(1)) for i in range(len(self.languages))]
+        filled = [np.mean(self._has(self.slots[i // MASK_BITS], i)) for i in range(len(self.languages))]
         return np.array(filled) ** HASHES
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
@@ -80,14 +92,15 @@ class LanguageFilter:
         if not own or not self.languages:
             return found
         hashes, starts = ngram_hashes([texts[i] for i in own])
-        masks = np.full(len(hashes), 2**64 - 1, dtype=np.uint64)
+        masks = np.full((len(self.slots), len(hashes)), 2**64 - 1, dtype=np.uint64)
         for places in _slots(hashes):
-            masks &= self.slots[places]
+            for layer, found_in in zip(self.slots, masks, strict=True):
+                found_in &= layer[places]
         sizes = np.diff(starts)
         wrong = self.false_positives()
         rates = np.zeros((len(own), len(self.languages)))
         for k in range(len(self.languages)):
-            hits = np.concatenate([[0], np.cumsum(masks >> np.uint64(k) & np.uint64(1))])
+            hits = np.concatenate([[0], np.cumsum(self._has(masks[k // MASK_BITS], k))])
             rates[:, k] = (hits[starts[1:]].astype(float) - hits[starts[:-1]]) / np.maximum(sizes, 1)
         rates = np.clip((rates - wrong) / np.maximum(1 - wrong, 1e-9), 0, 1)
         for i, best, row in zip(own, rates.argmax(axis=1), rates, strict=True):
@@ -95,53 +108,41 @@ class LanguageFilter:
         return found
 
 
-def learn_languages(labelled: DataFrame, sample_docs: int = 8_000, sample_ngrams: int = 200_000) -> LanguageFilter:
-    """Learns the languages of `text, lang` from at most `sample_docs` whole documents.
+def learn_languages(labelled: DataFrame, docs_per_language: int = 2_000, ngrams_per_language: int = 50_000) -> LanguageFilter:
+    """Learns the languages of `text, lang` from at most `docs_per_language` whole documents of each.
 
-    The sample is the same for the same rows. A language contains an n-gram if it uses it at least half as
-    often as the language that uses it most; the `sample_ngrams` most frequent n-grams are kept. Rows
-    without text or language teach nothing. Languages are ordered by how many sampled documents have them,
-    so that a text without any known n-gram gets the most frequent one.
+    The sample is the same for the same rows. Each language gives its `ngrams_per_language` most frequent n-grams; one
+    of these is contained in every language that uses it at least half as often as the one that uses it most. Rows
+    without text or language teach nothing, and repeated rows no more than one. Languages are ordered by their
+    documents, so that a text without any known n-gram gets the most frequent one.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("*").alias("draw"))
-    # Only the hashes are sorted; the texts stay where they are until the sample is known.
-    last = rows.select("draw").orderBy("draw").limit(sample_docs).agg(F.max("draw")).first()[0]
-    sample = rows.where(F.col("draw") <= F.lit(last).cast("long")).limit(sample_docs)
+    languages = [r["lang"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
+    # Only the hashes are ranked; the texts stay where they are until the sample is known.
+    first = top_k_per_group(rows.select("lang", "draw").distinct(), "lang", [F.col("draw")], docs_per_language, item="draw")
+    last = F.broadcast(first.groupBy("lang").agg(F.max("draw").alias("last")))  # one row for each language
+    sample = rows.join(last, "lang").where("draw <= last").dropDuplicates(["lang", "draw"])
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             langs = np.array(batch.column("lang").to_pylist(), dtype=object)
             texts = np.array(batch.column("text").to_pylist(), dtype=object)
             for lang in sorted(set(langs)):
-                own = texts[langs == lang].tolist()
-                hashes, n = np.unique(ngram_hashes(own)[0], return_counts=True)
-                docs = np.zeros(len(hashes) + 1, dtype=np.int64)
-                docs[-1] = len(own)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(docs)), pa.array(np.append(hashes.view(np.int64), 0)), pa.array(np.append(n, 0)), pa.array(docs)],
-                    ["lang", "ngram", "n", "docs"],
-                )
-
-    counted = sample.repartition(16, F.xxhash64("text")).mapInArrow(counts, "lang string, ngram long, n long, docs long")
-    summed = counted.groupBy("lang", "ngram").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    by_ngram = summed.groupBy("ngram").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n", "docs")).alias("by_lang"))
-    kept = by_ngram.orderBy(F.col("ngram") != 0, F.desc("total"), "ngram").limit(sample_ngrams + 1).toArrow().to_pylist()
-    docs: dict[str, int] = {}
-    totals: dict[str, int] = {}
-    for row in kept:
-        for x in row["by_lang"]:
-            docs[x["lang"]] = docs.get(x["lang"], 0) + x["docs"]
-            totals[x["lang"]] = totals.get(x["lang"], 0) + x["n"]
-    languages = sorted(docs, key=lambda x: (-docs[x], x))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a filter holds {MAX_LANGUAGES}")
-    rates = np.zeros((len(kept), len(languages)))
-    for i, row in enumerate(kept):
-        for x in row["by_lang"]:
-            rates[i, languages.index(x["lang"])] = x["n"] / max(1, totals[x["lang"]])
+                hashes, n = np.unique(ngram_hashes(texts[langs == lang].tolist())[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(hashes.view(np.int64)), pa.array(n)], ["lang", "ngram", "n"])
+
+    counted = sample.select("lang", "text").mapInArrow(counts, "lang string, ngram long, n long")
+    summed = written(counted.groupBy("lang", "ngram").agg(F.sum("n").alias("n")), "ngrams")
+    totals = {r["lang"]: r["n"] for r in summed.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    top = top_k_per_group(summed, "lang", [F.desc("n"), F.col("ngram")], ngrams_per_language, item="ngram").select("ngram").distinct()
+    found = summed.join(top, "ngram", "left_semi").toArrow()
+
+    ngrams, row = np.unique(found["ngram"].to_numpy(), return_inverse=True)
+    column = np.array([languages.index(lang) for lang in found["lang"].to_pylist()], dtype=np.int64)
+    rates = np.zeros((len(ngrams), len(languages)), dtype=np.float32)
+    rates[row, column] = found["n"].to_numpy() / np.array([totals.get(lang, 1) for lang in languages] or [1])[column]
     contains = (rates > 0) & (rates >= 0.5 * rates.max(axis=1, initial=0, keepdims=True))
-    masks = (contains.astype(np.uint64) << np.arange(len(languages), dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
-    return LanguageFilter.build(languages, np.array([r["ngram"] for r in kept], dtype=np.int64).view(np.uint64), masks)
+    return LanguageFilter.build(languages, ngrams.view(np.uint64), contains)
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:

@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import connected_components
-from adpulse.llm.decontamination import find_leaks
+from adpulse.llm.decontamination import ItemIndex, find_leaks, least_edits
 from adpulse.llm.embedding_duplicates import embedding_duplicates
-from adpulse.llm.language_id import identify_languages, learn_languages
+from adpulse.llm.language_id import held_out, identify_languages, learn_languages
 from adpulse.llm.line_templates import drop_template_lines
 from adpulse.llm.mixing import entropy, mix_sources, tempered, word_count
 from adpulse.llm.near_duplicates import SAMPLES, near_duplicates, odd_sketches, similar_sketches
@@ -26,6 +26,8 @@ from adpulse.llm.suffix_array import suffix_array
 from adpulse.llm.token_counts import allocate, count_section_tokens
 from adpulse.llm.token_files import read_token_files, write_token_files
 from adpulse.llm.tokenizer import text_encoder, tokenizer_file
+from adpulse.llm.wordhash import word_hashes
+from tests.conftest import data_dir
 
 WORDS = [a + b for a in "ba ce di fo gu la me ni po ru".split() for b in "n r st lo ka mi".split()]
 ODD = [None, "", " \n\t ", "one", "Zwei Wörter", "ba " * 3000, "日本語 🎈 <|endoftext|> x" * 20]
@@ -121,6 +123,24 @@ def components(n, links):
     return root
 
 
+@pytest.mark.parametrize("size", [18, 60, 75, 120, 400])
+def test_leaks_of_any_length_are_found(size):
+    r = random.Random(size)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    items = [r.choices(vocabulary, k=size) for _ in range(60)]
+    index = ItemIndex([(i, word_hashes([" ".join(words)])[0]) for i, words in enumerate(items)], 0.8)
+    for change in ("insert", "delete", "replace"):
+        texts = []
+        for words in items:
+            own = list(words)
+            for place in sorted(r.sample(range(size), size // 5), reverse=True):
+                own[place : place + (change != "insert")] = [] if change == "delete" else [r.choice(vocabulary)]
+            texts.append(" ".join([*r.choices(vocabulary, k=50), *own, *r.choices(vocabulary, k=50)]))
+        found = list(index.leaks(*word_hashes(texts)))
+        assert all(doc == item and least_edits(index.coded[item], index.codes(word_hashes([texts[doc]])[0]))[0] == edits for doc, item, _, edits, _ in found)
+        assert len({doc for doc, *_ in found}) >= 0.95 * len(items), change
+
+
 @pytest.mark.parametrize("block_docs", [4096, 4])
 def test_near_duplicates_equal_all_pairs(docs, block_docs):
     rows = docs.orderBy("doc_id").collect()
@@ -220,6 +240,24 @@ def test_languages_are_told_apart(spark):
     assert found[103]["lang_pred"] in words
 
 
+def test_rare_and_many_languages_are_learned(spark):
+    r = random.Random(13)
+    syllables = [a + b for a in "bcdfghjklmnprstvz" for b in "aeiou"]
+    words = {f"l{i:02}": ["".join(r.choices(syllables, k=3)) for _ in range(40)] for i in range(70)}
+    sizes = {lang: 200 if lang == "l00" else 8 for lang in words}
+    rows = [(" ".join(r.choices(words[lang], k=30)), lang) for lang, n in sizes.items() for _ in range(n)]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), docs_per_language=20)
+    held = [(" ".join(r.choices(own, k=20)), lang) for lang, own in words.items() for _ in range(3)]
+    right = [lang == found for (_, lang), (found, _) in zip(held, model.predict([t for t, _ in held]), strict=True)]
+    assert model.languages[0] == "l00" and sum(right) >= 0.97 * len(held)
+
+
+def test_held_out_documents_get_their_language(spark):
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").where("lang IS NOT NULL")
+    found = identify_languages(docs.where(held_out(F.col("doc_id"))), learn_languages(docs.where(~held_out(F.col("doc_id")))))
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+
+
 def test_main_text_leaves_out_what_is_no_article():
     page = """<html><head><title>no</title><style>p{}</style></head><body><header>Site</header><nav><ul><li>Menu</ul></nav>
       <div class="cookie-notice">Ok?</div><article><h1>A &amp;amp; B</h1><p>one
