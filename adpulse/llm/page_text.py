@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,7 +23,8 @@ from adpulse.llm.components import written
 
 MIN_PAGES = 10
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S)
+# A tag ends before the next one begins, so that a page full of unfinished tags is read once and not once for each.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\"<>]++)*+)>|<[!?][^<>]*+>", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -54,10 +56,13 @@ def parse(source: str) -> Element:
     """The element tree of a page. Missing end tags are implied, end tags without a start are skipped."""
     root = Element("", 0)
     stack, at = [root], 0
+    opened: Counter[str] = Counter()
 
     def close(depth: int, end: int) -> None:
         while len(stack) > depth:
-            stack.pop().end = end
+            element = stack.pop()
+            element.end = end
+            opened[element.tag] -= 1
 
     while (m := _MARKUP.search(source, at)) is not None:
         if m.start() > at:
@@ -66,15 +71,14 @@ def parse(source: str) -> Element:
         if not tag:
             continue
         if m["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                close(depth, at)
+            if opened[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), at)
             continue
         if tag in RAW:
             closing = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
             at = closing.end() if closing else len(source)
             continue
-        if tag in BLOCKS:
+        if tag in BLOCKS and (opened["p"] > 0 or opened[tag] > 0):
             # A paragraph ends where the next block begins; a list item or row where the next one does.
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == "p" or (stack[i].tag == tag and tag in ("li", "tr", "dd", "dt")):
@@ -87,6 +91,7 @@ def parse(source: str) -> Element:
         stack[-1].parts.append(element)
         if tag not in VOID:
             stack.append(element)
+            opened[tag] += 1
     stack[-1].parts.append(source[at:])
     close(0, len(source))
     return root
@@ -106,21 +111,25 @@ def source_hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def template_parts(source: str, root: Element) -> Iterator[tuple[Element, int]]:
-    """Elements that can belong to a template, with their hashes: containers that neither hold nor lie in an article."""
+def template_parts(source: str, root: Element) -> Iterator[tuple[Element, int, Element]]:
+    """Elements that can belong to a template, with their hashes and the article or page that they lie in.
+
+    Those are the containers that hold no article or headline. Paragraphs are no containers.
+    """
     holding: set[int] = set()
     for e in _inside(root):
         up = e if e.tag in ("article", "main", "h1") else None
         while up is not None and id(up) not in holding:
             holding.add(id(up))
             up = up.parent
-    todo = [root]
+    todo = [(root, root)]
     while todo:
-        e = todo.pop()
-        if e.tag != "article":
-            if e.tag in CONTAINERS and id(e) not in holding:
-                yield e, source_hash(source[e.begin : e.end])
-            todo += [p for p in e.parts if isinstance(p, Element)]
+        e, around = todo.pop()
+        if e.tag in CONTAINERS and id(e) not in holding:
+            yield e, source_hash(source[e.begin : e.end]), around
+        if e.tag == "article":
+            around = e
+        todo += [(p, around) for p in e.parts if isinstance(p, Element)]
 
 
 def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
@@ -129,7 +138,7 @@ def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
     Subtrees whose hashes are in `template` are left out.
     """
     root = parse(source)
-    deleted = {id(e) for e, h in template_parts(source, root) if h in template} if template else set()
+    deleted = {id(e) for e, h, _ in template_parts(source, root) if h in template} if template else set()
     dropped = lambda e, inside: e.tag in DROPPED or id(e) in deleted or (e.marked and e.tag not in ("html", "body", "main", "h1")) or (e.tag == "header" and not inside)
     starts: list[Element] = []
     for wanted in ("article", "main"):
@@ -161,8 +170,9 @@ def extract_page_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
     """Per page: `page_id, url, text, n_chars`.
 
     `text` is the main text of `html`, empty if there is none or the html is null. A container that occurs on
-    at least `min_pages` different pages of one host is part of that host's template; pages without a
-    readable host count as those of one. Articles are never taken for templates. Other columns are ignored. page_id has to be unique or null; pages without one are read without their template.
+    at least `min_pages` different pages of one host is part of that host's template, and so is one within that
+    many different articles; pages without a readable host count as those of one. Articles and their
+    paragraphs are never taken for templates. Other columns are ignored. page_id has to be unique or null; pages without one are read without their template.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", host.alias("host"), "html")
@@ -172,8 +182,9 @@ def extract_page_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
             found: list[tuple] = []
             for page, site, source in zip(*(batch.column(c).to_pylist() for c in ("page_id", "host", "html")), strict=True):
                 if source:
-                    content = source_hash(source)
-                    found += [(page, site, content, h) for h in {h for _, h in template_parts(source, parse(source))}]
+                    parts = {(id(around), h): around for _, h, around in template_parts(source, parse(source))}
+                    contents = {id(around): source_hash(source[around.begin : around.end]) for around in parts.values()}
+                    found += [(page, site, contents[around], h) for around, h in parts]
             columns = zip(*found, strict=True) if found else ((), (), (), ())
             kinds = pa.int64(), pa.string(), pa.int64(), pa.int64()
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["page_id", "host", "content", "subtree"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -272,6 +273,22 @@ def test_recurring_parts_of_a_site_are_deleted(spark):
     assert [found[i]["text"] for i in (0, 11, 20, 21, 22)] == ["Text 0", "Text 11", "Our shop since 1900\nText 0", "", ""]
 
 
+def test_recurring_boxes_within_articles_are_deleted(spark):
+    page = "<article><h1>News {0}</h1><p>Text {0}</p><div class=xyz>Our shop <div>since 1900</div></div><table><tr><td>{1}</table></article>"
+    rows = [(i, "http://a.example/x", page.format(i, i)) for i in range(12)]
+    rows += [(20 + i, "http://b.example/x", f"<nav>{i}</nav>" + page.format("again", 7)) for i in range(12)]  # one article on many pages
+    found = by_id(extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert [found[i]["text"] for i in (0, 11)] == ["News 0\nText 0\n0", "News 11\nText 11\n11"]
+    assert found[20]["text"] == found[31]["text"] == "News again\nText again\nOur shop\nsince 1900\n7"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a \"", "<!", "<b>", "</i>", "<b></i>", "<p>", "<a '\""])
+def test_long_broken_pages_are_read_in_linear_time(piece):
+    start = time.process_time()
+    main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
 def test_lines_of_recurring_templates_are_dropped(spark):
     r = random.Random(8)
     names = [w.capitalize() for w in WORDS]
