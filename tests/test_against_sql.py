@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from adpulse.plans import extracts, ingest, jobs, reports, streams, timeline, viewing, warehouse
+from adpulse.plans import extracts, ingest, insights, jobs, reports, streams, timeline, viewing, warehouse
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -63,6 +63,11 @@ CASES = [
     (viewing.media_audience_overlap, viewing.MEDIA_AUDIENCE_OVERLAP_SQL),
     (viewing.ad_catalog, viewing.AD_CATALOG_SQL),
     (viewing.source_totals_compare, viewing.SOURCE_TOTALS_COMPARE_SQL),
+    (insights.campaign_reach_totals, insights.CAMPAIGN_REACH_TOTALS_SQL),
+    (insights.device_profiles, insights.DEVICE_PROFILES_SQL),
+    (insights.event_field_quality, insights.EVENT_FIELD_QUALITY_SQL),
+    (insights.interest_click_lift, insights.INTEREST_CLICK_LIFT_SQL),
+    (insights.media_click_credit, insights.MEDIA_CLICK_CREDIT_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
