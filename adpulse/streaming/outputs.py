@@ -73,9 +73,8 @@ class ParquetBatchTables:
 
     def finish(self, spark: SparkSession, batch_id: int, outputs: dict[str, DataFrame]) -> None:
         """Shows a batch to readers, once all its ``outputs`` are written."""
-        rows = [(int(batch_id), name, json.dumps(df.schema.jsonValue())) for name, df in outputs.items()]
-        path = self._folder(self._current(spark), "finished")
-        spark.createDataFrame(rows, _FINISHED).coalesce(1).write.mode("append").parquet(path)
+        rows = _finished_rows(spark, batch_id, {name: df.schema for name, df in outputs.items()})
+        rows.write.mode("append").parquet(self._folder(self._current(spark), "finished"))
         self._last_finished = max(self._last_finished, int(batch_id))
 
     def merge(self, spark: SparkSession) -> None:
@@ -101,9 +100,8 @@ class ParquetBatchTables:
             rows.write.mode("overwrite").parquet(self._folder(generation + 1, name, last))
 
         write_all([lambda name=name, schema=schema: write(name, schema) for name, schema in columns.items()])
-        listed = [(last, name, json.dumps(schema.jsonValue())) for name, schema in columns.items()]
-        spark.createDataFrame(listed, _FINISHED).coalesce(1).write.mode("overwrite").parquet(self._folder(generation + 1, "finished"))
-        spark.createDataFrame([(generation + 1,)], "generation int").coalesce(1).write.mode("append").parquet(f"{self.root}/generations")
+        _finished_rows(spark, last, columns).write.mode("overwrite").parquet(self._folder(generation + 1, "finished"))
+        spark.range(1, numPartitions=1).select(F.lit(generation + 1).alias("generation")).write.mode("append").parquet(f"{self.root}/generations")
         self._current_generation = generation + 1
         self._own_generations.add(generation + 1)
         if generation - 1 in self._own_generations:
@@ -131,6 +129,13 @@ class ParquetBatchTables:
         return sum_partial_counts(self.read(spark, spec.name, spec.ddl), spec)
 
 
+def _finished_rows(spark: SparkSession, batch_id: int, tables: dict[str, T.StructType]) -> DataFrame:
+    """The entries of a finished batch, which are written as one file and so appear at once."""
+    listed = [(F.lit(name).alias("table_name"), F.lit(json.dumps(schema.jsonValue())).alias("columns")) for name, schema in tables.items()]
+    entries = F.array(*[F.struct(*entry) for entry in listed])
+    return spark.range(1, numPartitions=1).select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), F.inline(entries))
+
+
 def _read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, empty if nothing was written yet."""
     try:
