@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import nonblank
+from adpulse.operators.components import connected_components
 from adpulse.schemas import DEVICE_RECORD, EVENT_KEYS, NOT_OBTAINED, REPORT_FIELDS
+from adpulse.workspace import written
 
 #: The details of a device or its user, among the columns of a device record.
 DEVICE_DETAILS = [(out, src) for out, src in DEVICE_RECORD if out.startswith(("device_", "user_")) or out in ("province", "city")][1:]
@@ -109,3 +111,47 @@ def media_click_credit(events: DataFrame, days: int = 7) -> DataFrame:
     touched = F.when(F.col("turn") == 1, F.coalesce(unseen, F.lit(0))).otherwise(-F.col("change") * F.col("seen"))
     sums = gained.groupBy("advertiser_id", "media_id").agg(F.sum(credit).alias("credit"), F.sum(touched).alias("touched"))
     return sums.where("touched > 0").drop("touched")
+
+
+def device_identity_groups(events: DataFrame) -> DataFrame:
+    """Devices that share a user or a MAC address, directly or through others, as one group for each person or household.
+
+    Every user and address is tied to its first device only, so a user with many devices makes as many links, not
+    all pairs. Blank ids and the text 'null' tie nothing.
+    """
+    def found(kind: str, column: str):
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
+
+    # A device counts as an id of its own, which keeps those that share nothing.
+    ids = F.explode(F.array(found("device", "device_fingerprint"), found("user", "user_id"), found("mac", "device_mac")))
+    seen = events.where(nonblank("device_fingerprint")).select("device_fingerprint", ids.alias("found")).select("device_fingerprint", "found.*")
+    seen = written(seen.where(nonblank("id") & ((F.col("id") != "null") | (F.col("kind") == "device"))).distinct(), "device_ids")
+    firsts = seen.groupBy("kind", "id").agg(F.min("device_fingerprint").alias("first"))
+    links = seen.join(firsts, ["kind", "id"]).select(F.col("device_fingerprint").alias("a"), F.col("first").alias("b"))
+    groups = written(connected_components(links), "device_groups").toDF("device_fingerprint", "group_id")
+    # All devices of a user are in one group, so the user counts where its first device is.
+    users = firsts.where("kind = 'user'").groupBy(F.col("first").alias("device_fingerprint")).agg(F.count("*").alias("users"))
+    sizes = groups.join(users, "device_fingerprint", "left").groupBy("group_id").agg(
+        F.count("*").alias("group_devices"), F.coalesce(F.sum("users"), F.lit(0)).alias("group_users"))
+    return groups.join(sizes, "group_id").select("device_fingerprint", "group_id", "group_devices", "group_users")
+
+
+def media_traffic_watch(events: DataFrame, days: int = 7) -> DataFrame:
+    """Events of each medium per hour, silent hours included, beside the mean of the same hour of the ``days`` before.
+
+    Each hour's count is also added to the same hour of the days after it, so no hour is joined with earlier ones.
+    A medium's hour is listed if it or one of those earlier hours has events. The mean is null in the first ``days``.
+    """
+    # Truncating to the hour would go through the session's time zone; a date and its hour don't.
+    hour = F.to_date("event_ts").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("event_ts"))
+    hours = events.where("event_ts IS NOT NULL").groupBy("media_id", hour.alias("hour")).agg(F.count("*").alias("n"))
+    hours = written(hours, "media_hours")
+    span = hours.agg(F.min("hour").alias("earliest"), F.max("hour").alias("latest"))
+    later = hours.select("media_id", "hour", "n", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("day"))
+    own = F.col("day") == 0
+    sums = later.groupBy("media_id", (F.col("hour") + F.make_dt_interval("day")).alias("event_hour")).agg(
+        F.sum(F.when(own, F.col("n")).otherwise(0)).alias("events"), F.sum(F.when(own, 0).otherwise(F.col("n"))).alias("before"))
+    earliest, latest = (span.select(c).scalar() for c in span.columns)
+    usual = F.when(F.col("event_hour") >= earliest + F.make_dt_interval(F.lit(days)), F.col("before") / days)
+    listed = sums.where(F.col("event_hour") <= latest).withColumn("usual_events", usual)
+    return listed.select("media_id", "event_hour", "events", "usual_events", F.try_divide("events", "usual_events").alias("ratio"))

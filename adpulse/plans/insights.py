@@ -1,4 +1,4 @@
-"""Queries on campaigns, device profiles, interests and data quality."""
+"""Queries on campaigns, devices, media, interests and data quality."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.functions.text import nonblank
 from adpulse.functions.timekeys import parse_event_time
 from adpulse.operators import insights
+from adpulse.operators.click_model import click_probabilities
 from adpulse.operators.parse import parse_json_events
 from adpulse.operators.validate import keep_complete_ad_events, keep_device_events
 from adpulse.plans.ingest import DEVICE_EVENTS_SQL, PARSED_AD_EVENTS_SQL, complete_events, complete_events_sql, distinct_ad_messages, parsed_events
@@ -43,6 +44,24 @@ def media_click_credit(spark: SparkSession, tables_dir: str, days: int = 7) -> D
     return insights.media_click_credit(events.where(nonblank("device_fingerprint")).withColumn("event_ts", parse_event_time("time")), days)
 
 
+def click_probability_model(spark: SparkSession, tables_dir: str, cut: str = "2026-03-13 00:00:00") -> DataFrame:
+    """How likely each event from ``cut`` on is a click, as learned from the events before."""
+    carry = ("topic", "kafka_partition", "kafka_offset")
+    events = keep_complete_ad_events(parse_json_events(distinct_ad_messages(spark, tables_dir), (*REPORT_FIELDS, "time"), carry=carry))
+    return click_probabilities(events.withColumn("event_ts", parse_event_time("time")), cut, carry)
+
+
+def device_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which devices belong to the same people, to count people instead of devices."""
+    return insights.device_identity_groups(parsed_events(spark, tables_dir, carry=(), keys=("device_fingerprint", "user_id", "device_mac")))
+
+
+def media_traffic_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each medium's events per hour against the same hour of the week before, to notice outages and surges."""
+    events = complete_events(spark, tables_dir, carry=(), extra=("time",))
+    return insights.media_traffic_watch(events.withColumn("event_ts", parse_event_time("time")))
+
+
 # Reference SQL (DuckDB) for the queries above.
 
 _COUNTS_SQL = "count(*) FILTER (WHERE action = 'click') AS click_count, count(*) FILTER (WHERE action = 'expose') AS expose_count"
@@ -90,3 +109,31 @@ pairs AS (
     AND e.advertiser_id = c.advertiser_id AND e.event_ts BETWEEN c.event_ts - INTERVAL 7 DAY AND c.event_ts
   WHERE c.action = 'click')
 SELECT advertiser_id, media_id, sum(1 / n) AS credit FROM pairs GROUP BY 1, 2"""
+
+MEDIA_TRAFFIC_WATCH_SQL = f"""WITH hours AS (
+  SELECT media_id, date_trunc('hour', event_ts) AS event_hour, count(*) AS n
+  FROM (SELECT *, {EVENT_TS_SQL} AS event_ts FROM ({complete_events_sql()})) WHERE event_ts IS NOT NULL GROUP BY 1, 2),
+listed AS (
+  SELECT DISTINCT media_id, event_hour + to_days(d) AS event_hour FROM hours, (SELECT unnest(range(8))::INT AS d)
+  WHERE event_hour + to_days(d) <= (SELECT max(event_hour) FROM hours)),
+compared AS (
+  SELECT l.media_id, l.event_hour, coalesce(h.n, 0) AS events,
+    CASE WHEN l.event_hour >= (SELECT min(event_hour) FROM hours) + INTERVAL 7 DAY THEN coalesce((
+      SELECT sum(p.n) FROM hours p WHERE p.media_id = l.media_id
+        AND p.event_hour IN (SELECT l.event_hour - to_days(d) FROM (SELECT unnest(range(1, 8))::INT AS d))), 0) / 7 END AS usual_events
+  FROM listed l LEFT JOIN hours h USING (media_id, event_hour))
+SELECT *, events / nullif(usual_events, 0) AS ratio FROM compared"""
+
+DEVICE_IDENTITY_GROUPS_SQL = f"""WITH RECURSIVE events AS MATERIALIZED (
+  SELECT DISTINCT device_fingerprint AS device, CASE WHEN {_filled_sql('user_id')} AND user_id <> 'null' THEN user_id END AS user_id,
+    CASE WHEN {_filled_sql('device_mac')} AND device_mac <> 'null' THEN device_mac END AS mac
+  FROM ({PARSED_AD_EVENTS_SQL}) WHERE {_filled_sql('device_fingerprint')}),
+links AS MATERIALIZED (
+  SELECT a.device AS a, b.device AS b FROM events a JOIN events b USING (user_id)
+  UNION SELECT a.device, b.device FROM events a JOIN events b USING (mac)
+  UNION SELECT device, device FROM events),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+groups AS (SELECT a AS device, min(b) AS group_id FROM reached GROUP BY 1)
+SELECT device AS device_fingerprint, group_id, group_devices, group_users FROM groups JOIN (
+  SELECT group_id, count(DISTINCT device) AS group_devices, count(DISTINCT user_id) AS group_users
+  FROM groups JOIN events USING (device) GROUP BY 1) USING (group_id)"""

@@ -68,6 +68,8 @@ CASES = [
     (insights.event_field_quality, insights.EVENT_FIELD_QUALITY_SQL),
     (insights.interest_click_lift, insights.INTEREST_CLICK_LIFT_SQL),
     (insights.media_click_credit, insights.MEDIA_CLICK_CREDIT_SQL),
+    (insights.media_traffic_watch, insights.MEDIA_TRAFFIC_WATCH_SQL),
+    (insights.device_identity_groups, insights.DEVICE_IDENTITY_GROUPS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
