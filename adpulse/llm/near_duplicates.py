@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.arrow import key_runs, text_slices
-from adpulse.llm.components import connected_components, dense_components, written
+from adpulse.llm.components import dense_components
 from adpulse.llm.wordhash import mix, shingle_sets
+from adpulse.operators.components import connected_components
+from adpulse.workspace import written
 
 BANDS = 24
 BAND_ROWS = 5
