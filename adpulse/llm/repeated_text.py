@@ -5,12 +5,15 @@ moving every one of them, each string is filed under its anchor: the part of hal
 hash. Equal strings have equal anchors in the same place, and neighbouring strings share theirs, so a run of
 strings with one anchor moves as one row.
 
-Runs that are equal as a whole are repeated. Where runs of one anchor differ, at the ends of what is
-repeated, a suffix array over them shows which of their strings are equal.
+Runs that are equal as a whole are repeated, and one of them stands for all from then on. Where runs of one
+anchor differ, at the ends of what is repeated, a suffix array over them shows which of their strings are equal.
+A group with too many different runs for one task is split: each of its strings also holds some bytes more on
+the left or on the right of the anchor, and only runs that agree in these can have equal strings.
 """
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 from collections.abc import Iterator
 
@@ -25,7 +28,7 @@ from adpulse.llm.wordhash import BASE, BASE_INVERSE, BYTE_CODES, mix, powers
 from adpulse.workspace import written
 
 LENGTH = 200
-GROUP_RUNS = 500  # runs in one suffix array at most; strings of larger groups are counted one by one
+GROUP_RUNS = 500  # runs in one suffix array at most; larger groups are split first
 
 
 class HashedText:
@@ -78,9 +81,23 @@ def anchored_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return own, begins - bounds[own], counts, at - begins, hashes[at].view(np.int64), hashed.parts(begins, begins + counts - 1 + length).view(np.int64)
 
 
-def equal_strings(runs: list[tuple[bytes, int]], length: int) -> list[list[int]]:
+def split_run(text: bytes, place: int, anchor: int, length: int) -> list[tuple[int, int, bytes, bytes]]:
+    """A run in two parts, by the side on which its strings reach further beyond the anchor.
+
+    Each part has a longer anchor, by half of what a string holds beyond the old one. Gives for each: first string,
+    place of the new anchor, the new anchor with its side, and the part's bytes.
+    """
+    more = (length - anchor + 1) // 2
+    middle, parts = max(0, place - more + 1), []  # strings before it reach at least `more` bytes to the left
+    if middle:
+        parts.append((0, place - more, b"<" + text[place - more : place + anchor], text[: min(len(text), middle - 1 + length)]))
+    if middle + length <= len(text):
+        parts.append((middle, place - middle, b">" + text[place : place + anchor + more], text[middle:]))
+    return parts
+
+
+def equal_strings(runs: list[tuple[bytes, int]], anchor: int, length: int) -> list[list[int]]:
     """For runs of one anchor (bytes, anchor's place): which of their strings also start elsewhere in the runs."""
-    anchor = length // 2
     symbols: list[int] = []
     owner: dict[int, tuple[int, int]] = {}
     size = length - anchor + 1  # of a string whose anchor is one symbol
@@ -97,7 +114,7 @@ def equal_strings(runs: list[tuple[bytes, int]], length: int) -> list[list[int]]
     return [sorted(f) for f in found]
 
 
-_RUN = "doc_id long, begin int, starts int, place int, anchor long, content long"
+_RUN = "doc_id long, begin int, starts int, place int, key long, content long"
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
@@ -108,65 +125,97 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
             kinds = pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(own)), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                ["doc_id", "begin", "starts", "place", "anchor", "content"],
+                ["doc_id", "begin", "starts", "place", "key", "content"],
             )
 
     return docs.mapInArrow(runs, _RUN)
 
 
+def _compared_kinds(runs: DataFrame, content: str, *others: str) -> tuple[DataFrame, DataFrame]:
+    """What is repeated as a whole, and one run of each kind in groups where runs differ.
+
+    Runs are counted by key and content first, so that any number of equal ones reaches a task as a few rows.
+    """
+    first = F.min(F.struct("doc_id", "begin", *others)).alias("first")
+    kinds = written(runs.groupBy("key", content).agg(F.count("*").alias("equal"), first), "kinds")
+    groups = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.count_if(F.col("equal") == 1).alias("single"))
+    differing = kinds.join(groups.where("kinds > 1 AND single > 0"), "key").withColumn("large", F.col("kinds") > GROUP_RUNS)
+    whole = runs.join(kinds.where("equal > 1").select("key", content), ["key", content])
+    return whole, differing
+
+
 def _cut_runs(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The text of runs; those of large groups are cut into their strings, and these into hashes."""
+    """The text of runs."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = []
             for doc_id, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs")), strict=True):
                 raw = text.encode("utf-8", "surrogatepass")
-                hashed = HashedText(raw) if any(r["large"] for r in runs) else None
-                for r in runs:
-                    if r["large"]:
-                        at = np.arange(r["begin"], r["begin"] + r["starts"])
-                        rows += [(h, doc_id, b, 0, None) for h, b in zip(hashed.parts(at, at + length).view(np.int64).tolist(), at.tolist(), strict=True)]
-                    else:
-                        rows.append((r["anchor"], doc_id, r["begin"], r["place"], raw[r["begin"] : r["begin"] + r["starts"] - 1 + length]))
-            if rows:
-                kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["key", "doc_id", "begin", "place", "piece"])
+                rows += [(r["key"], doc_id, r["begin"], r["place"], raw[r["begin"] : r["begin"] + r["starts"] - 1 + length], r["large"]) for r in runs]
+            yield from _pieces(rows)
 
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "begin", "starts", "place", "large")).alias("runs"))
-    return docs.join(by_doc, "doc_id").select("doc_id", "text", "runs").mapInArrow(cut, "key long, doc_id long, begin int, place int, piece binary")
+    by_doc = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("key", "first.begin", "first.starts", "first.place", "large")).alias("runs"))
+    return docs.join(by_doc, "doc_id").select("doc_id", "text", "runs").mapInArrow(cut, _PIECE)
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """`doc_id, begin, past`: spans that cover all bytes of repeated strings; they may overlap."""
-    same_anchor, same_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
-    counted = _runs(docs, length).repartition("anchor").withColumn("n", F.count("*").over(same_anchor)).where("n > 1")
-    counted = counted.withColumn("equal", F.count("*").over(same_run)).withColumn("first", F.min(F.struct("doc_id", "begin")).over(same_run))
-    # One of each kind of run stands for all in the comparison of runs that differ.
-    one = F.struct("doc_id", "begin") == F.col("first")
-    kinds, single = F.count(F.when(one, 1)).over(same_anchor), F.count(F.when(F.col("equal") == 1, 1)).over(same_anchor)
-    counted = counted.withColumn("one", one).withColumn("kinds", kinds).withColumn("single", single)
-    found = written(counted.drop("first", "n"), "runs")
-    past = (F.col("begin") + F.col("starts") - 1 + length).alias("past")
-    whole = found.where("equal > 1").select("doc_id", "begin", past)
-
-    wanted = found.where("one AND kinds > 1 AND single > 0").withColumn("large", F.col("kinds") > GROUP_RUNS)
-    pieces = written(_cut_runs(docs, wanted, length), "pieces")
-    strings = pieces.where("piece IS NULL").select("key", "doc_id", "begin")
-    often = strings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    counted_strings = strings.join(often, "key").select("doc_id", "begin", (F.col("begin") + length).alias("past"))
+_PIECE = "key long, doc_id long, begin int, place int, piece binary, large boolean"
+
+
+def _pieces(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    if rows:
+        kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.bool_()
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "begin", "place", "piece", "large"])
+
+
+def _split_runs(pieces: DataFrame, anchor: int, length: int) -> DataFrame:
+    """Runs of large groups, in smaller groups with longer anchors."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for r in batch.to_pylist():
+                for k, place, longer, piece in split_run(r["piece"], r["place"], anchor, length):
+                    key = hashlib.blake2b(longer, digest_size=8).digest()
+                    rows.append((int.from_bytes(key, "little", signed=True), r["doc_id"], r["begin"] + k, place, piece, False))
+            yield from _pieces(rows)
+
+    return pieces.mapInArrow(split, _PIECE)
+
+
+def _equal_in_groups(pieces: DataFrame, anchor: int, length: int) -> DataFrame:
+    """Strings that occur in several places of a group, by its suffix array."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in key_runs(batches, "key"):
             doc_ids, begins, places, texts = (run.column(c).to_pylist() for c in ("doc_id", "begin", "place", "piece"))
             rows = []
-            for doc_id, begin, equal in zip(doc_ids, begins, equal_strings(list(zip(texts, places, strict=True)), length), strict=True):
+            for doc_id, begin, equal in zip(doc_ids, begins, equal_strings(list(zip(texts, places, strict=True)), anchor, length), strict=True):
                 rows += [(doc_id, begin + k, begin + k + length) for k in equal]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int32()), strict=True)], ["doc_id", "begin", "past"])
 
-    differing = pieces.where("piece IS NOT NULL").repartition("key").sortWithinPartitions("key")
-    return whole.union(counted_strings).union(differing.mapInArrow(compared, "doc_id long, begin int, past int"))
+    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(compared, "doc_id long, begin int, past int")
+
+
+def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+    """`doc_id, begin, past`: spans that cover all bytes of repeated strings; they may overlap."""
+    anchor = length // 2
+    runs = written(_runs(docs, length), "runs")
+    whole, differing = _compared_kinds(runs, "content", "starts", "place")
+    spans = whole.select("doc_id", "begin", (F.col("begin") + F.col("starts") - 1 + length).alias("past"))
+    pieces = written(_cut_runs(docs, differing, length), "pieces")
+    spans = spans.union(_equal_in_groups(pieces.where("NOT large"), anchor, length))
+    # The anchor grows to the whole string in as many steps as `length` can be halved; then no runs differ.
+    while not (large := pieces.where("large")).isEmpty():
+        parts = written(_split_runs(large, anchor, length), "parts")
+        anchor += (length - anchor + 1) // 2
+        whole, differing = _compared_kinds(parts, "piece", "place")
+        spans = spans.union(whole.select("doc_id", "begin", (F.col("begin") + F.length("piece")).alias("past")))
+        pieces = written(differing.select("key", "first.doc_id", "first.begin", "first.place", "piece", "large"), "pieces")
+        spans = spans.union(_equal_in_groups(pieces.where("NOT large"), anchor, length))
+    return spans
 
 
 def drop_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -21,7 +21,7 @@ from adpulse.llm.near_duplicates import SAMPLES, near_duplicates, odd_sketches,
 from adpulse.llm.packed_ids import pack, unpack
 from adpulse.llm.page_text import extract_page_text, main_text
 from adpulse.llm.queries import mixed_sources
-from adpulse.llm.repeated_text import drop_repeated_text
+from adpulse.llm.repeated_text import drop_repeated_text, split_run
 from adpulse.llm.suffix_array import suffix_array
 from adpulse.llm.token_counts import allocate, count_section_tokens
 from adpulse.llm.token_files import read_token_files, write_token_files
@@ -195,6 +195,26 @@ def test_suffix_array_is_sorted():
         assert suffix_array(s) == sorted(range(len(s)), key=lambda i: s[i:])
 
 
+def test_split_runs_hold_each_string_once():
+    r, length = random.Random(3), 15
+    for anchor in (7, 11, 13, 14):
+        more = (length - anchor + 1) // 2
+        for _ in range(200):
+            place = r.randrange(length)
+            first = max(0, place + anchor - length)  # every string has to hold the anchor
+            text, place = r.randbytes(r.randrange(length, place - first + length + 1)), place - first
+            strings = len(text) - length + 1
+            if place + anchor > length or strings > place + 1:
+                continue
+            found = []
+            for k, at, longer, piece in split_run(text, place, anchor, length):
+                own = len(piece) - length + 1
+                assert piece == text[k : k + len(piece)] and longer[1:] == piece[at : at + anchor + more]
+                assert at >= own - 1 and at + anchor + more <= length  # and then the longer one
+                found += range(k, k + own)
+            assert found == list(range(strings))
+
+
 @pytest.mark.parametrize("group_runs", [500, 1])
 def test_repeated_bytes_are_removed(docs, group_runs, monkeypatch):
     monkeypatch.setattr("adpulse.llm.repeated_text.GROUP_RUNS", group_runs)
