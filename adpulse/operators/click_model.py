@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.workspace import written
+from adpulse.workspace import new_run_dir, written
 
 #: What is known of an event before anyone clicks.
 CLICK_FEATURES = (
@@ -42,7 +42,10 @@ def click_probabilities(events: DataFrame, cut: dt.datetime | str, carry=("topic
 
     hasher = FeatureHasher(inputCols=list(CLICK_FEATURES), outputCol="features", numFeatures=WEIGHTS)
     regression = LogisticRegression(weightCol="weight", standardization=False, tol=1e-4, regParam=1 / (PRIOR_DEVIATION**2 * learned))
-    model = regression.fit(hasher.transform(past))
+    # A fitted model refers to the session, which can't be sent to tasks once it has observed a query. A stored one doesn't.
+    stored = new_run_dir(rows.sparkSession, "click_model")
+    regression.fit(hasher.transform(past)).save(stored)
+    model = LogisticRegressionModel.load(stored)
     later = hasher.transform(rows.where(F.col("event_ts") >= cut).select(*carry, clicked, *CLICK_FEATURES))
     # The last digits depend on the order in which partial sums arrive.
     probability = F.round(vector_to_array("probability")[1], 9)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from adpulse.operators.click_model import CLICK_FEATURES, click_probabilities
 from adpulse.operators.insights import device_identity_groups, media_traffic_watch
 
@@ -42,6 +45,15 @@ def test_click_model_without_past_or_with_one_kind_of_action(spark):
     assert _probabilities(spark, past) == {}
 
 
+def test_click_model_in_a_session_that_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    past = [(i, f"ad{i % 2}", "click" if i % 2 else "expose", CUT - dt.timedelta(hours=1)) for i in range(400)]
+    found = _probabilities(spark, past + [(1000, "ad0", "expose", CUT), (1001, "ad1", "expose", CUT)])
+    assert found[1000] < 0.5 < found[1001]
+
+
 def test_devices_are_grouped_through_chains(spark):
     rows = [("d", "u1", "m1"), ("b", "u1", None), ("b", "u2", "null"), ("a", "u2", " "), ("a", "u2", " "), ("c", "null", "m9"),
             ("e", "", "null"), ("f", "m1", None), ("null", "u7", "m7"), ("g", "u8", "m7"), (" ", "u1", "m9"), (None, "u8", "m9")]
