@@ -4,7 +4,8 @@ Lines are parsed like log messages, with a tree of fixed depth. The first level
 the next ones are the leading tokens, where tokens that look variable count as equal. Within a leaf, the tokens
 that recur in their places are fixed and all others variable. Lines with the same fixed tokens have one
 template. Lines of templates that recur in many documents are dropped, and so are rare lines that are close to one.
-Every step handles each token of a line once, so the work grows with the text and not with the size of leaves.
+Steps handle each token of a line once. Only rare lines that are far from the likeliest templates are compared with
+more: with all those that share one of their rarest tokens, so that no template is missed.
 """
 
 from __future__ import annotations
@@ -36,12 +37,6 @@ def _recurring(lines: DataFrame, key: str, min_docs: int) -> DataFrame:
     return lines.select(key, "content").distinct().groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select(key)
 
 
-def _follows(similarity: float) -> Column:
-    """Whether `tokens` agree with `template`, which is null in variable places, in enough places."""
-    agreeing = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same))
-    return agreeing >= similarity * F.size("tokens")
-
-
 def _line_forms(texts: DataFrame, lines: DataFrame, min_docs: int) -> DataFrame:
     """`form, leaf, lines, contents, tokens` of each different line; contents has up to `min_docs` texts with it."""
     part = F.pmod("content", F.lit(CONTENT_PARTS)).alias("part")
@@ -59,30 +54,50 @@ def _places(forms: DataFrame) -> DataFrame:
     return forms.select("form", "leaf", F.size("contents").alias("texts"), F.posexplode("tokens").alias("place", "token"))
 
 
+def _near_templates(tokens: DataFrame) -> DataFrame:
+    """The `template` of every rare one that shares at least `least` tokens with a recurring one.
+
+    `tokens` has a row `template, least, times, item` for each fixed token; `times` is null for rare templates.
+    """
+    # Every token points to the most frequent template that has it. A rare template is first compared with the one that
+    # most of its tokens point to, and with that of its rarest token. This finds most of them, above all where many templates are alike.
+    known = tokens.where("times IS NOT NULL").groupBy("item").agg(F.count("*").alias("n"), F.max_by("template", F.struct("times", "template")).alias("of"))
+    tokens = written(tokens.join(known, "item", "left"), "template-tokens")
+    order = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "item")))
+    sets = written(tokens.groupBy("template", "least", F.col("times").isNull().alias("rare")).agg(order.alias("items")), "templates")
+    rare, recurring = sets.where("rare"), sets.where("NOT rare").select(F.col("template").alias("of"), F.col("items").alias("others"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        shared = F.size(F.array_intersect(F.col("items.item"), F.col("others.item")))
+        return pairs.join(rare, "template").join(recurring, "of").where(shared >= F.col("least")).select("template").distinct()
+
+    votes = tokens.where("times IS NULL AND of IS NOT NULL").groupBy("template", "of").agg(F.count("*").alias("votes"), F.min("n").alias("n"))
+    most, rarest = F.max_by("of", F.struct("votes", "of")), F.min_by("of", F.struct("n", "of"))
+    found = written(similar(votes.groupBy("template").agg(F.explode(F.array_distinct(F.array(most, rarest))).alias("of"))), "similar-templates")
+
+    # The others are compared with all templates that can be similar: two sets that share `least` items also share one
+    # of those that are left when each gives up its `least - 1` most frequent items.
+    def telling(items: str) -> Column:
+        return F.explode(F.slice(F.col(f"{items}.item"), 1, F.size(items) - F.col("least") + 1)).alias("item")
+
+    left = rare.join(found, "template", "left_anti").select("template", telling("items"))
+    pairs = left.join(sets.where("NOT rare").select(F.col("template").alias("of"), telling("items")), "item").select("template", "of").distinct()
+    return found.union(similar(pairs))
+
+
 def _template_forms(forms: DataFrame, min_docs: int, similarity: float) -> DataFrame:
     """The `form` of every line that follows a recurring template."""
     key = ["leaf", "place", "token"]
-    fixed = written(_places(forms).groupBy(key).agg(F.sum("texts").alias("n")).where(F.col("n") >= min_docs), "fixed-tokens")
+    fixed = written(_places(forms).groupBy(key).agg(F.sum("texts").alias("n")).where(F.col("n") >= min_docs).select(key), "fixed-tokens")
     found = _places(forms).join(fixed, key).groupBy("form").agg(F.count("*").alias("fixed"), F.bit_xor(F.xxhash64("place", "token")).alias("hash"))
-    template = F.xxhash64("leaf", "hash", "fixed").alias("template")
-    of_template = forms.join(found, "form").where(F.col("fixed") >= similarity * F.size("tokens")).select("form", "leaf", template, "contents")
+    template, least = F.xxhash64("leaf", "hash", "fixed").alias("template"), F.ceil(similarity * F.size("tokens")).cast("int").alias("least")
+    # A line with fewer fixed tokens agrees with no template in enough places.
+    of_template = written(forms.join(found, "form").select("form", "fixed", template, least, "contents").where("fixed >= least"), "of-template")
     texts = of_template.select("template", F.explode("contents").alias("content")).distinct()
-    recurring = texts.groupBy("template").agg(F.count("*").alias("times")).where(F.col("times") >= min_docs)
-    following = written(of_template.join(recurring, "template").select("form", "leaf", "template", "times"), "following")
-
-    # Every token points to the most frequent template that has it in its place. A rare line is compared with the
-    # template that most of its tokens point to, and with that of its rarest token.
-    examples = following.groupBy("template", "times").agg(F.min("form").alias("form"))
-    tokens = written(_places(forms).join(examples, "form").join(fixed, key, "left"), "template-tokens")
-    pointed = tokens.where("n IS NOT NULL").groupBy(*key, "n").agg(F.max_by("template", F.struct("times", "template")).alias("template"))
-    rare = forms.join(following, "form", "left_anti")
-    votes = _places(rare).join(pointed, key).groupBy("form", "template").agg(F.count("*").alias("votes"), F.min("n").alias("n"))
-    most, rarest = F.max_by("template", F.struct("votes", "template")), F.min_by("template", F.struct("n", "template"))
-    near = votes.groupBy("form").agg(F.array_distinct(F.array(most, rarest)).alias("near")).select("form", F.explode("near").alias("of"))
-    place = F.struct("place", F.when(F.col("n").isNotNull(), F.col("token")).alias("token"))
-    templates = tokens.groupBy(F.col("template").alias("of")).agg(F.sort_array(F.collect_list(place)).getField("token").alias("template"))
-    variants = rare.join(near.join(templates, "of"), "form").where(_follows(similarity))
-    return following.select("form").union(variants.select("form")).distinct()
+    recurring = written(texts.groupBy("template").agg(F.count("*").alias("times")).where(F.col("times") >= min_docs), "recurring")
+    examples = of_template.groupBy("template", "least").agg(F.min("form").alias("form")).join(recurring, "template", "left")
+    tokens = _places(forms).join(examples, "form").join(fixed, key).select("template", "least", "times", F.xxhash64(*key).alias("item"))
+    return of_template.join(recurring.select("template").union(_near_templates(tokens)), "template", "left_semi").select("form")
 
 
 def template_lines(docs: DataFrame, min_docs: int, similarity: float, leading: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import math
 import random
 import re
@@ -334,6 +335,30 @@ def test_lines_with_a_frequent_value_in_one_field_are_dropped(spark):
     assert [found[i]["text"] for i, _ in rows] == [t.split("\n")[0] for _, t in rows]
 
 
+def test_a_variant_is_compared_with_every_template_it_may_follow(spark):
+    # Made-up lines. Each word of the third kind is also in the first or second one, which are more frequent.
+    first, second, third = ("they all said one two three four {} red blue", "they all said {} old new big five six seven", "they all said one two three four five six seven")
+    rows = [first.format(f"{w}x") for w in WORDS[:20]] + [second.format(f"{w}x") for w in WORDS[:20]] + [third] * 10
+    rows += [third.replace("four", "fore").replace("seven", "even"), third.replace("four", "fore").replace("six seven", "sax even")]
+    rows = [(i, f"{WORDS[i % 60]} {i}\n{line}") for i, line in enumerate(rows)]
+    found = by_id(drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [i for i, _ in rows if not found[i]["n_dropped"]] == [51]
+
+
+def test_template_lines_equal_a_comparison_of_all_pairs(spark):
+    r = random.Random(11)
+    kinds = [[r.choice("abcd") for _ in range(9)] for _ in range(12)]
+    lines = [["x", "y", "z", *(w if r.random() < 0.85 else r.choice("abcdefghijklmnopqrst") for w in r.choice(kinds))] for _ in range(600)]
+    counts = collections.Counter((i, w) for line in lines for i, w in enumerate(line))
+    fixed = [frozenset((i, w) for i, w in enumerate(line) if counts[i, w] >= 10) for line in lines]
+    times = collections.Counter(f for f in fixed if len(f) >= 0.8 * 12)
+    templates = [f for f, n in times.items() if n >= 10]
+    expected = [i for i, f in enumerate(fixed) if any(len(f & t) >= 0.8 * 12 for t in templates)]
+    rows = [(i, f"{WORDS[i % 60]}{WORDS[i // 60]}\n{' '.join(line)}") for i, line in enumerate(lines)]
+    found = by_id(drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert 100 < len(expected) < 500 and [i for i, _ in rows if found[i]["n_dropped"]] == expected
+
+
 def test_sources_are_mixed_to_their_weights(spark):
     rows = [(i, "w " * 10, s, 1) for i, s in enumerate(["big"] * 4000 + ["small"] * 1000 + [None] * 500)] + [(9000, None, "none", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, weight int").drop("weight")
