@@ -26,7 +26,7 @@ from adpulse.llm.repeated_text import drop_repeated_text
 from adpulse.llm.suffix_array import suffix_array
 from adpulse.llm.token_counts import allocate, count_section_tokens
 from adpulse.llm.token_files import read_token_files, write_token_files
-from adpulse.llm.tokenizer import text_encoder, tokenizer_file
+from adpulse.llm.tokenizer import TextEncoder, text_encoder, tokenizer_file
 from adpulse.llm.wordhash import word_hashes
 from adpulse.operators.components import connected_components
 from tests.conftest import data_dir
@@ -107,6 +107,15 @@ def test_random_texts_are_encoded_as_by_the_library():
     assert [t for t, (a, b), offsets in zip(texts, spans, expected, strict=True) if list(zip(a, b, strict=True)) != offsets] == []
 
 
+def test_forms_of_a_word_are_encoded_once(monkeypatch):
+    encoder, met = TextEncoder(tokenizer_file("word_bpe_49k.json")), []
+    encode = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: met.extend(words) or encode(words))
+    forms = [f"{word}{mark}" for word in ("word", "Word", "WORD") for mark in ("", ",", ".", "!", "?", ";", ":")]
+    encoder.ids([" ".join([*forms, *map(str, range(1000, 2000))])])
+    assert len(met) <= 2 + 6 + 20  # the word and each digit, with and without a space before them, and the marks
+
+
 def test_crossing_tokens_go_to_the_section_with_most_characters():
     begins, ends = np.array([0, 2, 5, 8]), np.array([2, 5, 9, 10])
     assert allocate(begins, ends, np.array([4, 7, 10])).tolist() == [0, 0, 1, 2]
