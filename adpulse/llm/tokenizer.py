@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-REMEMBERED_PIECES = 900_000
+REMEMBERED_PIECES = 450_000
 
 # White space as the tokenizers define it; Python's own \s also covers four control characters.
 _WS = r"\t-\r \x85\xa0  -     　"

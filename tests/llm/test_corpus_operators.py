@@ -116,6 +116,18 @@ def test_forms_of_a_word_are_encoded_once(monkeypatch):
     assert len(met) <= 2 + 6 + 20  # the word and each digit, with and without a space before them, and the marks
 
 
+def test_frequent_words_stay_known_in_a_small_table(monkeypatch):
+    monkeypatch.setattr("adpulse.llm.tokenizer.REMEMBERED_PIECES", 1000)
+    encoder, met = TextEncoder(tokenizer_file("word_bpe_49k.json")), []
+    encode = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: met.extend(words) or encode(words))
+    letters = str.maketrans("0123456789", "abcdefghij")
+    for i in range(40):
+        words = [f"often{i % 2}x{n}" for n in range(100)] + [f"once{i}x{n}" for n in range(200)]
+        encoder.ids([" " + " ".join(words).translate(letters)])
+    assert sum("often" in str(w) for w in met) == 200
+
+
 def test_crossing_tokens_go_to_the_section_with_most_characters():
     begins, ends = np.array([0, 2, 5, 8]), np.array([2, 5, 9, 10])
     assert allocate(begins, ends, np.array([4, 7, 10])).tolist() == [0, 0, 1, 2]
