Field quality (event_field_quality): the cause of a lost event is found once per event

Symptom: event_field_quality took 1367 task seconds per GB of input, most of them CPU time of the JVM.
Evidence: the plan tested the 19 required fields above the explode, so once for each of the 35 fields of every event. Parsing alone took a tenth of the query's CPU time.
Fix: the field that alone makes an event incomplete is now found in a select of its own, before the event is split into its fields.
Effect: at 1 GB of input CPU 968 -> 353 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 105 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5137 -> 1182 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 142 -> 35 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1069 -> 333 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 93 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -57,7 +57,9 @@ def event_field_quality(events: DataFrame) -> DataFrame:
     """For each event field, how many events lack it or have it blank, its distinct values, and the events lost by it alone."""
     lacking = F.filter(F.array(*[F.when(~nonblank(f), F.lit(f)) for f in REPORT_FIELDS]), lambda f: f.isNotNull())
     fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in EVENT_KEYS])
-    cells = events.select(F.when(F.size(lacking) == 1, lacking[0]).alias("cause"), F.explode(fields).alias("cell"))
+    # In a select of its own, the cause is found once per event; beside the explode, once per field of each event.
+    caused = events.withColumn("cause", F.when(F.size(lacking) == 1, lacking[0]))
+    cells = caused.select("cause", F.explode(fields).alias("cell"))
     # Counting each value first leaves one row for it, whatever its number of events.
     cause = F.count_if(F.col("cause") == F.col("cell.field")).alias("cause")
     values = cells.groupBy("cell.field", "cell.value").agg(F.count("*").alias("n"), cause)

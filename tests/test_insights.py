@@ -9,7 +9,10 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from adpulse.operators.click_model import CLICK_FEATURES, click_probabilities
-from adpulse.operators.insights import device_identity_groups, media_traffic_watch
+from adpulse.operators.insights import device_identity_groups, event_field_quality, media_traffic_watch
+from adpulse.operators.parse import parse_json_events
+from adpulse.schemas import EVENT_KEYS, REPORT_FIELDS
+from tests.events import event, messages
 
 CUT = dt.datetime(2026, 3, 13)
 
@@ -78,3 +81,18 @@ def test_traffic_watch_lists_silent_hours_in_any_time_zone(spark):
         ("m", start + dt.timedelta(days=7)): (0, 2.0, 0.0), ("m", start + dt.timedelta(days=8)): (0, 12 / 7, 0.0),
         ("n", start + dt.timedelta(days=8)): (1, 0.0, None)}
     assert media_traffic_watch(events.limit(0)).collect() == []
+
+
+def test_field_quality_finds_the_sole_cause_once_per_event(spark):
+    rows = [event(), event(), event(ad_id=None), event(ad_id=" \t"), event(ad_id="", hour=None), event(user_id=None), {}, "no object", None]
+    events = parse_json_events(messages(spark, rows))
+    quality = event_field_quality(events)
+    found = {r.field: tuple(r)[1:] for r in quality.collect()}
+    assert found.keys() == set(EVENT_KEYS)
+    assert found["ad_id"] == (True, 2, 2, 3, 1, 2)
+    assert found["hour"] == (True, 2, 0, 5, 1, 0)
+    assert found["user_id"] == (False, 2, 0, 5, 1, 0)
+    assert {tuple(r)[1:] for r in event_field_quality(events.limit(0)).collect()} == {(True, 0, 0, 0, 0, 0), (False, 0, 0, 0, 0, 0)}
+    # What stands above the explode in the plan is done for every field of every event.
+    above, _ = quality._jdf.queryExecution().optimizedPlan().toString().split("Generate explode(")
+    assert f"RLIKE({REPORT_FIELDS[0]}#" not in above
