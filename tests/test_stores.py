@@ -57,8 +57,23 @@ def test_merged_batches_keep_their_totals(spark, tmp_path):
     assert [ParquetBatchTables(str(tmp_path)).is_finished(spark, batch) for batch in (0, 3, 4, 5)] == [True, True, True, False]
 
 
-def test_report_store_holds_the_batch_reports(spark, small_dir):
+def test_tables_read_together_show_the_same_batches(spark, tmp_path):
+    tables = ParquetBatchTables(str(tmp_path))
+    handler = JsonReportBatch(tables, SPECS, device_records=False)
+    assert tables.read(spark, SPECS[0].name, SPECS[0].ddl, finished=tables.finished(spark)).count() == 0
+    handler(messages(spark, [event()]), 0)
+    tables.finish(spark, 0, {spec.name: tables.read(spark, spec.name, spec.ddl) for spec in SPECS})  # listed twice, counted once
+    finished = tables.finished(spark)
+    handler(messages(spark, [event(), event()]), 1)
+    assert [tables.read(spark, spec.name, spec.ddl, finished=finished).first()["click_count"] for spec in SPECS] == [1, 1]
+    assert clicks(tables, spark) == [3, 3]
+
+
+def test_report_store_holds_the_batch_reports(spark, small_dir, monkeypatch):
+    lookups, finished = [], ParquetBatchTables.finished
+    monkeypatch.setattr(ParquetBatchTables, "finished", lambda self, spark: lookups.append(self) or finished(self, spark))
     stored = streams.json_report_store(spark, small_dir).toPandas()
+    assert len(lookups) == 1  # for all five reports
     for spec in R.JSON_HOURLY_REPORTS:
         own = stored[stored["report"] == spec.name][spec.columns]
         assert_same_rows(own.astype({m: "int64" for m in spec.measures}), getattr(reports, spec.name)(spark, small_dir).toPandas())
